@@ -1,18 +1,26 @@
 """Named jobs over a folder of raw source tables.
 
 Each job takes a ``SparkSession`` and the folder holding the five raw tables
-(``businesses``, ``checkins``, ``users``, ``reviews``, ``tips``, as
-``<name>.parquet``), and returns a DataFrame. Jobs that report on the warehouse
-build the tables they need lazily from the raw lines, so Spark prunes everything
-else; jobs that must write put their files under ``spark.checkpoint.dir``.
+(``businesses``, ``checkins``, ``users``, ``reviews``, ``tips``, each stored as
+``<name>.parquet``) and returns a DataFrame. Report jobs build the warehouse
+tables they need lazily from the raw lines, so Spark prunes everything else.
+Jobs that must write put their files under ``spark.checkpoint.dir``: a folder
+named after the source folder for tables that a rerun replaces, a fresh folder
+per run for anything else.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmart.plans import locations, marts
-from reviewmart.plans.warehouse import Warehouse
+from reviewmart.plans import businesses as biz
+from reviewmart.plans import loads, locations, marts, quality, reviews, social
+from reviewmart.plans.staging import read_staged
+from reviewmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from reviewmart.session import checkpoint_root, new_work_dir
+from reviewmart.sources.files import read_source, read_sources
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -23,7 +31,48 @@ def _review_mart(wh: Warehouse, view: str | None = None) -> DataFrame:
     return marts.review_datamart(wh.fact_review, wh.businesses, wh.dim_user, view=view)
 
 
-# Warehouse tables ----------------------------------------------------------------
+def _stable_dir(spark: SparkSession, purpose: str, source_dir: str) -> str:
+    """A folder under the checkpoint root that is the same for every run over the
+    same source folder, so a rerun replaces what the previous run wrote."""
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/reviewmart/{purpose}/{digest}"
+
+
+# Sources ---------------------------------------------------------------------------
+
+
+def scan_tip_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tips written as headerless CSV and read back by position."""
+    tips = read_source(spark, source_dir, "tips")
+    return loads.tip_csv_round_trip(spark, tips, new_work_dir(spark, "tips-csv"))
+
+
+# Staging ---------------------------------------------------------------------------
+
+
+def stage_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).staged["staged_users"]
+
+
+def stage_friends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).staged["staged_friends"]
+
+
+def stage_elite(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).staged["staged_elite"]
+
+
+def stage_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).staged["staged_reviews"]
+
+
+def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the four staged tables (replacing a previous run's) and counts them."""
+    src = read_sources(spark, source_dir)
+    return loads.stage_sources(spark, src["users"], src["reviews"], _stable_dir(spark, "staged", source_dir))
+
+
+# Warehouse tables ------------------------------------------------------------------
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,25 +83,288 @@ def dim_business(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).dim_business
 
 
+def business_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans.warehouse import business_key_map as key_map
+
+    return key_map(read_source(spark, source_dir, "businesses"))
+
+
+def dense_business_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.operators.keys import dense_keys
+
+    return dense_keys(read_source(spark, source_dir, "businesses"), "business_id", "business_key")
+
+
+def dim_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_attributes
+
+
 def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).dim_user
 
 
-def fact_review(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).fact_review
+def dim_elite_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_elite_year
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_date
+
+
+def dim_date_all_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_date_all_facts
 
 
 def fact_checkin(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).fact_checkin
 
 
-def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_date
+def fact_checkin_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).fact_checkin_events
+
+
+def fact_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).fact_review
+
+
+def fact_review_with_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).fact_review_with_text
+
+
+def fact_tip(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).fact_tip
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stages users and reviews to Parquet, builds the six warehouse tables from the
+    raw businesses and check-ins and the staged tables, and counts their rows."""
+    src = read_sources(spark, source_dir)
+    target = _stable_dir(spark, "staged", source_dir)
+    from reviewmart.plans.staging import write_staged
+
+    staged = read_staged(spark, write_staged(src["users"], src["reviews"], target))
+    wh = Warehouse(src, staged)
+    return loads.table_row_counts(wh.tables(WAREHOUSE_TABLES))
+
+
+def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the six warehouse tables to Parquet folders, replacing earlier loads."""
+    wh = _wh(spark, source_dir)
+    return loads.load_warehouse(spark, wh.tables(WAREHOUSE_TABLES), _stable_dir(spark, "warehouse", source_dir))
+
+
+# Loads and validation ----------------------------------------------------------------
+
+
+def incremental_review_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir)
+    target = new_work_dir(spark, "review-load")
+    return loads.incremental_review_load(spark, src["reviews"], src["businesses"], src["users"], target)
+
+
+def quarantine_bad_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir)
+    base = _stable_dir(spark, "validated", source_dir)
+    return loads.quarantine_bad_reviews(
+        spark, src["reviews"], src["businesses"], src["users"], f"{base}/valid_reviews", f"{base}/quarantine"
+    )
 
 
 # Location questions --------------------------------------------------------------
 
 
+def businesses_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    return locations.businesses_per_location(read_source(spark, source_dir, "businesses"))
+
+
+def open_share_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return locations.open_share_per_city(read_source(spark, source_dir, "businesses"))
+
+
+def parking_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    return locations.parking_per_location(read_source(spark, source_dir, "businesses"))
+
+
+def categories_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    return locations.categories_per_location(read_source(spark, source_dir, "businesses"))
+
+
 def top_businesses_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return locations.top_businesses_per_location(wh.fact_review, wh.businesses)
+
+
+def visitors_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return locations.visitors_per_location(wh.fact_checkin, wh.fact_review, wh.businesses)
+
+
+def top_reviewers_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return locations.top_reviewers_per_city(_review_mart(_wh(spark, source_dir)))
+
+
+def monthly_reviews_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return locations.monthly_reviews_per_city(_review_mart(_wh(spark, source_dir)))
+
+
+def approx_distinct_reviewers_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return locations.approx_distinct_reviewers_per_city(_review_mart(_wh(spark, source_dir)))
+
+
+def approx_median_stars_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return locations.approx_median_stars_per_city(_review_mart(_wh(spark, source_dir)))
+
+
+# Datamarts and cubes -------------------------------------------------------------
+
+
+def review_datamart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _review_mart(_wh(spark, source_dir), view=marts.REVIEW_MART_VIEW)
+
+
+def checkin_datamart(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return marts.checkin_datamart(wh.fact_checkin, wh.businesses)
+
+
+def review_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.review_cube(_review_mart(_wh(spark, source_dir)))
+
+
+def review_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.review_rollup(_review_mart(_wh(spark, source_dir)))
+
+
+def checkin_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return marts.checkin_cube(marts.checkin_datamart(wh.fact_checkin, wh.businesses, view=None))
+
+
+# Reviews, tips and check-ins -------------------------------------------------------
+
+
+def review_length_by_stars(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.review_length_by_stars(read_source(spark, source_dir, "reviews"))
+
+
+def approx_review_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.approx_review_length_quantiles(read_source(spark, source_dir, "reviews"))
+
+
+def reactions_per_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.reactions_per_business(_wh(spark, source_dir).fact_review)
+
+
+def star_histogram_per_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.star_histogram_per_business(_wh(spark, source_dir).fact_review)
+
+
+def user_review_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.user_review_span(_wh(spark, source_dir).fact_review)
+
+
+def review_gaps_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.review_gaps_per_user(_wh(spark, source_dir).fact_review)
+
+
+def business_rating_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.business_rating_rolling(_wh(spark, source_dir).fact_review)
+
+
+def elite_vs_regular_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return reviews.elite_vs_regular_ratings(wh.fact_review, wh.staged["staged_elite"])
+
+
+def tips_per_business_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.tips_per_business_month(_wh(spark, source_dir).fact_tip)
+
+
+def checkins_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.checkins_by_weekday_hour(_wh(spark, source_dir).fact_checkin_events)
+
+
+def busiest_checkin_day_per_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews.busiest_checkin_day_per_business(_wh(spark, source_dir).fact_checkin)
+
+
+# Businesses --------------------------------------------------------------------------
+
+
+def businesses_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return biz.businesses_per_category(read_source(spark, source_dir, "businesses"))
+
+
+def top_categories_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return biz.top_categories_per_state(read_source(spark, source_dir, "businesses"))
+
+
+def business_weekly_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    return biz.business_weekly_hours(read_source(spark, source_dir, "businesses"))
+
+
+def attribute_value_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return biz.attribute_value_domains(read_source(spark, source_dir, "businesses"))
+
+
+# Friend graph and elite years ----------------------------------------------------------
+
+
+def friend_degree_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return social.friend_degree_distribution(wh.users, wh.staged["staged_friends"])
+
+
+def reciprocal_friend_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return social.reciprocal_friend_pairs(_wh(spark, source_dir).staged["staged_friends"])
+
+
+def audit_friend_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return social.audit_friend_edges(wh.staged["staged_friends"], wh.users)
+
+
+def friend_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return social.friend_components(wh.users, wh.staged["staged_friends"])
+
+
+def elite_users_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return social.elite_users_per_year(_wh(spark, source_dir).staged["staged_elite"])
+
+
+# Quality ---------------------------------------------------------------------------
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_primary_keys(read_sources(spark, source_dir))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return quality.check_foreign_keys(wh.sources, wh.staged["staged_friends"])
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_not_null_report(_wh(spark, source_dir).tables(WAREHOUSE_TABLES))
+
+
+def check_column_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_column_limits_report(_wh(spark, source_dir).tables(WAREHOUSE_TABLES))
+
+
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.profile_sources(read_sources(spark, source_dir))
+
+
+def source_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.source_duplicate_lines(read_sources(spark, source_dir))
+
+
+def warehouse_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return quality.warehouse_control_totals(wh.sources, wh.fact_checkin, wh.fact_review)
+
+
+def preview_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.preview_reviews(read_source(spark, source_dir, "reviews"))

@@ -62,10 +62,12 @@ def categories_per_location(businesses: DataFrame, by=LOCATION) -> DataFrame:
 
 
 def _null_safe_left(left: DataFrame, right: DataFrame, keys, value: str, default=0) -> DataFrame:
-    """Left join on keys that may be NULL, matching NULL to NULL."""
+    """Left join on keys that may be NULL, matching NULL to NULL: every column of
+    ``left`` plus ``value`` from ``right``, ``default`` where nothing matched."""
     cond = [left[k].eqNullSafe(right[k]) for k in keys]
     joined = left.join(right, cond, "left")
-    return joined.select(*[left[k] for k in keys], F.coalesce(right[value], F.lit(default)).alias(value))
+    rest = [left[c] for c in left.columns]
+    return joined.select(*rest, F.coalesce(right[value], F.lit(default)).alias(value))
 
 
 def top_businesses_per_location(
