@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from reviewmart.schemas import SOURCE_SCHEMAS
 
@@ -39,37 +40,51 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 # CSV dialect of the tips file: every field in double quotes, quotes inside doubled,
-# NULL as an empty unquoted field, records free to span lines.
+# NULL as an empty unquoted field, records free to span lines. Spark's CSV reader
+# turns an empty quoted field into its ``emptyValue``; a marker that cannot occur in
+# text keeps it apart from NULL until it is mapped back to the empty string.
+_EMPTY_MARKER = "\u0000"
 _CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": None,
-    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": _EMPTY_MARKER,
     "mode": "PERMISSIVE",
 }
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
     """Headerless CSV whose fields are named and typed by position from ``schema``.
-    Quoted commas, doubled quotes and line breaks inside a field are kept; an
-    unquoted empty field is NULL and an empty quoted field an empty string."""
+    Quoted commas, doubled quotes, white space and line breaks inside a field are
+    kept; an unquoted empty field is NULL and an empty quoted field an empty string."""
     reader = spark.read.schema(schema)
     for key, value in _CSV_OPTIONS.items():
-        if value is not None:
-            reader = reader.option(key, value)
-    return reader.option("header", str(header).lower()).csv(path)
+        reader = reader.option(key, value)
+    df = reader.option("header", str(header).lower()).csv(path)
+    restored = {
+        f.name: F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))
+        for f in schema.fields
+        if isinstance(f.dataType, StringType)
+    }
+    return df.withColumns(restored)
+
+
+def csv_line(cols) -> Column:
+    """One CSV record of the dialect above: each value quoted with inner quotes doubled,
+    NULL as an empty unquoted field, values joined with commas."""
+    quoted = [
+        F.coalesce(F.concat(F.lit('"'), F.replace(F.col(c).cast("string"), F.lit('"'), F.lit('""')), F.lit('"')),
+                   F.lit(""))
+        for c in cols
+    ]
+    return F.concat_ws(",", *quoted)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Writes headerless CSV in the dialect :func:`scan_csv` reads."""
-    (
-        df.write.mode(mode)
-        .option("header", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("quoteAll", "true")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    """Writes headerless CSV in the dialect :func:`scan_csv` reads. Records are built
+    with column expressions and written as text, because Spark's CSV writer cannot
+    quote every field while leaving NULL unquoted."""
+    df.select(csv_line(df.columns).alias("value")).write.mode(mode).text(path)
