@@ -368,3 +368,58 @@ def warehouse_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.preview_reviews(read_source(spark, source_dir, "reviews"))
+
+
+# Streams ---------------------------------------------------------------------------
+# Each run consumes the source lines that have landed and stops; its checkpoint and
+# output folders are fresh, so the result covers the whole source.
+
+
+def _stream_source(source_dir: str, name: str) -> str:
+    """A glob naming ``<name>.parquet`` in the source folder, whether it is one file or
+    a folder of files; a file stream source takes folders and globs, not single files."""
+    return f"{source_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = new_work_dir(spark, purpose)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def stream_review_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.streaming import review_ingest
+
+    target, checkpoint = _stream_dirs(spark, "review-ingest")
+    return review_ingest(spark, _stream_source(source_dir, "reviews"), target, checkpoint)
+
+
+def stream_daily_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.streaming import daily_review_counts
+
+    target, checkpoint = _stream_dirs(spark, "daily-review-counts")
+    return daily_review_counts(spark, _stream_source(source_dir, "reviews"), target, checkpoint)
+
+
+def stream_checkin_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.streaming import checkin_daily_counts
+
+    target, checkpoint = _stream_dirs(spark, "checkin-daily-counts")
+    businesses = read_source(spark, source_dir, "businesses")
+    return checkin_daily_counts(spark, _stream_source(source_dir, "checkins"), businesses, target, checkpoint)
+
+
+def stream_business_running_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.streaming import business_running_rating
+
+    target, checkpoint = _stream_dirs(spark, "business-running-rating")
+    src = read_sources(spark, source_dir)
+    return business_running_rating(
+        spark, _stream_source(source_dir, "reviews"), src["businesses"], src["users"], target, checkpoint
+    )
+
+
+def stream_late_review_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.streaming import late_review_report
+
+    target, checkpoint = _stream_dirs(spark, "late-review-report")
+    return late_review_report(spark, _stream_source(source_dir, "reviews"), target, checkpoint)
