@@ -423,3 +423,18 @@ def stream_late_review_report(spark: SparkSession, source_dir: str) -> DataFrame
 
     target, checkpoint = _stream_dirs(spark, "late-review-report")
     return late_review_report(spark, _stream_source(source_dir, "reviews"), target, checkpoint)
+
+
+# Learned models ----------------------------------------------------------------------
+
+
+def review_star_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans.learning import review_star_predictor as predict
+
+    return predict(_wh(spark, source_dir).fact_review_with_text)
+
+
+def business_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    from reviewmart.plans.learning import business_recommendations as recommend
+
+    return recommend(_wh(spark, source_dir).fact_review)

@@ -20,7 +20,14 @@ from reviewmart.operators.columns import (
     project_columns,
     rename_columns,
 )
-from reviewmart.operators.joins import attach_counts, keep_known, lookup_key_inner, lookup_key_left, null_unknown
+from reviewmart.operators.joins import (
+    attach_counts,
+    join_checked_small,
+    keep_known,
+    lookup_key_inner,
+    lookup_key_left,
+    null_unknown,
+)
 from reviewmart.operators.keys import dense_keys, key_map, surrogate_key
 
 __all__ = [
@@ -36,6 +43,7 @@ __all__ = [
     "filter_sentinel",
     "flatten_struct",
     "keep_known",
+    "join_checked_small",
     "key_map",
     "lookup_key_inner",
     "lookup_key_left",

@@ -42,3 +42,13 @@ def null_unknown(df: DataFrame, col: str, known: DataFrame, known_col: str | Non
     ref = known.select(F.col(known_col or col).alias(col)).distinct().withColumn(flag, F.lit(True))
     joined = df.join(ref, col, "left")
     return joined.withColumn(col, F.when(F.col(flag), F.col(col))).drop(flag)
+
+
+def join_checked_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                       max_rows: int = 2_000_000) -> DataFrame:
+    """Joins ``small`` into ``big``, broadcasting it only after counting it: at most
+    ``max_rows`` rows go to every task, anything larger is shuffled and joined by key
+    (where adaptive execution splits partitions that hot keys make oversized)."""
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
