@@ -64,43 +64,53 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target_dir
     return table_row_counts(written)
 
 
-def review_batches(reviews: DataFrame, split_year: int = 2020) -> tuple[DataFrame, DataFrame]:
-    """Splits reviews into lines dated before ``split_year`` (or undated) and the rest."""
+def review_batches(reviews: DataFrame, split_year: int = 2020) -> dict[str, DataFrame]:
+    """Reviews dated before ``split_year`` (or undated), then the rest, by batch name."""
     year = F.year(parse_day("date"))
     early = year.isNull() | (year < split_year)
-    return reviews.where(early), reviews.where(~early)
+    return {"early": reviews.where(early), "late": reviews.where(~early)}
 
 
 def load_review_batch(spark: SparkSession, batch: DataFrame, businesses: DataFrame, users: DataFrame,
-                      target_dir: str) -> None:
-    """Appends the batch's reviews whose business and user exist and whose review id
-    the target lacks. Loading the same batch again adds nothing."""
+                      target_dir: str, batch_name: str) -> None:
+    """Loads one batch into ``<target_dir>/batch=<batch_name>``: its distinct reviews
+    whose business and user exist and whose id no other batch folder holds.
+
+    Each batch owns its folder and replaces it on every run, so loading a batch
+    again, or again after a stop part way (including one that left uncommitted
+    files behind), leaves the same rows, and no review id is stored twice."""
     rows = staging.distinct_reviews(batch)
     rows = rows.join(business_ids(businesses), "business_id", "left_semi")
     rows = rows.join(user_ids(users), "user_id", "left_semi")
     rows = rows.select("review_id", "business_id", "user_id", "stars", parse_day("date").alias("review_date"))
-    existing = _existing_ids(spark, target_dir)
-    if existing is not None:
-        rows = rows.join(existing, "review_id", "left_anti")
-    rows.write.mode("append").parquet(target_dir)
+    loaded = _loaded_ids(spark, target_dir, batch_name)
+    if loaded is not None:
+        rows = rows.join(loaded, "review_id", "left_anti")
+    rows.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/batch={batch_name}")
 
 
-def _existing_ids(spark: SparkSession, target_dir: str):
+def _loaded_ids(spark: SparkSession, target_dir: str, batch_name: str):
+    """Review ids held by the other batches' folders, or None before the first load."""
     try:
-        return spark.read.parquet(target_dir).select("review_id")
+        table = spark.read.parquet(target_dir)
     except Exception as err:  # a target that does not exist yet holds no ids
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+    return table.where(F.col("batch") != batch_name).select("review_id")
+
+
+def read_review_table(spark: SparkSession, target_dir: str) -> DataFrame:
+    return spark.read.parquet(target_dir).drop("batch")
 
 
 def incremental_review_load(spark: SparkSession, reviews: DataFrame, businesses: DataFrame, users: DataFrame,
                             target_dir: str) -> DataFrame:
     """Loads the early batch, then the late one, adding only unseen review ids, and
     returns the target table."""
-    for batch in review_batches(reviews):
-        load_review_batch(spark, batch, businesses, users, target_dir)
-    return spark.read.parquet(target_dir)
+    for name, batch in review_batches(reviews).items():
+        load_review_batch(spark, batch, businesses, users, target_dir, name)
+    return read_review_table(spark, target_dir)
 
 
 def classify_reviews(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
