@@ -44,7 +44,7 @@ def open_minutes(day) -> F.Column:
 
 def business_weekly_hours(businesses: DataFrame) -> DataFrame:
     """Days with parsed opening hours and total weekly open minutes per business."""
-    b = distinct_businesses(businesses).where(F.col("hours").isNotNull())
+    b = distinct_businesses(businesses, ["business_id", "hours"]).where(F.col("hours").isNotNull())
     minutes = [open_minutes(F.col(f"hours.{d}")) for d in WEEKDAYS]
     open_days = sum((m.isNotNull().cast("int") for m in minutes[1:]), minutes[0].isNotNull().cast("int"))
     weekly = sum((F.coalesce(m, F.lit(0)).cast("bigint") for m in minutes[1:]),
@@ -55,5 +55,6 @@ def business_weekly_hours(businesses: DataFrame) -> DataFrame:
 def attribute_value_domains(businesses: DataFrame) -> DataFrame:
     """Every distinct raw value of each attribute over distinct business lines, NULL
     included, with the lines holding it, in one unpivot and one aggregation."""
-    attrs = distinct_businesses(businesses).select(*[F.col(f"attributes.{a}").alias(a) for a in ATTRIBUTES])
+    lines = distinct_businesses(businesses, ["business_id", "attributes"])
+    attrs = lines.select(*[F.col(f"attributes.{a}").alias(a) for a in ATTRIBUTES])
     return value_domains(attrs, name_col="attribute", value_col="value", count_col="business_count")

@@ -79,7 +79,7 @@ def load_review_batch(spark: SparkSession, batch: DataFrame, businesses: DataFra
     Each batch owns its folder and replaces it on every run, so loading a batch
     again, or again after a stop part way (including one that left uncommitted
     files behind), leaves the same rows, and no review id is stored twice."""
-    rows = staging.distinct_reviews(batch)
+    rows = staging.distinct_reviews(batch, ["review_id", "business_id", "user_id", "stars", "date"])
     rows = rows.join(business_ids(businesses), "business_id", "left_semi")
     rows = rows.join(user_ids(users), "user_id", "left_semi")
     rows = rows.select("review_id", "business_id", "user_id", "stars", parse_day("date").alias("review_date"))

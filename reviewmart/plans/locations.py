@@ -20,17 +20,18 @@ LOCATION = ("state", "city")
 
 def business_locations(businesses: DataFrame) -> DataFrame:
     """``business_id, state, city`` of every distinct business."""
-    return distinct_businesses(businesses).select("business_id", *LOCATION)
+    return distinct_businesses(businesses, ["business_id", *LOCATION])
 
 
 def businesses_per_location(businesses: DataFrame, by=LOCATION) -> DataFrame:
     """Distinct businesses per location."""
-    return distinct_businesses(businesses).groupBy(*by).agg(F.count(F.lit(1)).alias("business_count"))
+    lines = distinct_businesses(businesses, ["business_id", *by])
+    return lines.groupBy(*by).agg(F.count(F.lit(1)).alias("business_count"))
 
 
 def open_share_per_city(businesses: DataFrame, by=LOCATION) -> DataFrame:
     """Businesses, open businesses (``is_open = 1``) and their share per location."""
-    b = distinct_businesses(businesses)
+    b = distinct_businesses(businesses, ["business_id", *by, "is_open"])
     agg = b.groupBy(*by).agg(
         F.count(F.lit(1)).alias("business_count"),
         F.count_if(F.col("is_open") == 1).alias("open_count"),
@@ -40,14 +41,15 @@ def open_share_per_city(businesses: DataFrame, by=LOCATION) -> DataFrame:
 
 def parking_per_location(businesses: DataFrame, by=LOCATION) -> DataFrame:
     """Businesses per location whose cleaned ``BusinessParking`` map holds a true entry."""
-    parking = has_true_entry(clean_flag_map(F.col("attributes.BusinessParking")))
-    return distinct_businesses(businesses).groupBy(*by).agg(F.count_if(parking).alias("parking_count"))
+    lines = distinct_businesses(businesses, ["business_id", *by, F.col("attributes.BusinessParking").alias("parking")])
+    parking = has_true_entry(clean_flag_map("parking"))
+    return lines.groupBy(*by).agg(F.count_if(parking).alias("parking_count"))
 
 
 def business_categories(businesses: DataFrame) -> DataFrame:
     """``business_id, state, city, category``: one row per distinct category a business
     lists (split at commas, trimmed, empty tokens dropped)."""
-    b = distinct_businesses(businesses)
+    b = distinct_businesses(businesses, ["business_id", *LOCATION, "categories"])
     return b.select(
         "business_id", *LOCATION, F.explode(F.array_distinct(clean_tokens("categories"))).alias("category")
     )
@@ -57,7 +59,7 @@ def categories_per_location(businesses: DataFrame, by=LOCATION) -> DataFrame:
     """Distinct categories per location, 0 for a location whose businesses list none."""
     cats = business_categories(businesses).select(*by, "category").distinct()
     counts = cats.groupBy(*by).agg(F.count(F.lit(1)).alias("category_count"))
-    locations = distinct_businesses(businesses).select(*by).distinct()
+    locations = businesses.select(*by).distinct()
     return _null_safe_left(locations, counts, by, "category_count")
 
 

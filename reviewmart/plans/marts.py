@@ -27,7 +27,9 @@ def review_datamart(
 ) -> DataFrame:
     """One row per review fact with its business (name, categories, location), author
     first name and calendar parts, registered as a temporary view for SQL."""
-    business = distinct_businesses(businesses).select(
+    business = distinct_businesses(
+        businesses, ["business_id", "name", "categories", "city", "state", "postal_code"]
+    ).select(
         "business_id",
         F.col("name").alias("business_name"),
         "categories",
@@ -64,7 +66,7 @@ def review_datamart(
 def checkin_datamart(fact_checkin: DataFrame, businesses: DataFrame, view: str | None = CHECKIN_MART_VIEW) -> DataFrame:
     """One row per check-in fact row with its business name and location (NULL for
     unknown businesses) and calendar parts, registered as a temporary view."""
-    business = distinct_businesses(businesses).select(
+    business = distinct_businesses(businesses, ["business_id", "name", "city", "state"]).select(
         "business_id", F.col("name").alias("business_name"), "city", "state"
     )
     mart = fact_checkin.join(business, "business_id", "left").select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewmart.operators.aggregates import preview_rows, profile_table
 from reviewmart.operators.quality import check_column_limits, check_foreign_key, check_not_null, check_primary_key
-from reviewmart.plans.staging import distinct_reviews
+from reviewmart.plans.staging import distinct_lines, distinct_reviews
 from reviewmart.schemas import INT_RANGE_COLUMNS, NATURAL_KEYS, TEXT_LENGTH_LIMITS
 
 
@@ -27,8 +27,8 @@ def check_foreign_keys(sources: dict[str, DataFrame], friends: DataFrame) -> Dat
     counting distinct source lines (friend edges for ``users.friends``)."""
     businesses = sources["businesses"].select("business_id")
     users = sources["users"].select("user_id")
-    reviews = distinct_reviews(sources["reviews"])
-    checkins = sources["checkins"].dropDuplicates(["business_id"])
+    reviews = distinct_reviews(sources["reviews"], ["review_id", "business_id", "user_id"])
+    checkins = distinct_lines(sources["checkins"])
     tips = sources["tips"].distinct()
     return _union(
         [
@@ -95,8 +95,8 @@ def warehouse_control_totals(sources: dict[str, DataFrame], fact_checkin: DataFr
                              fact_review: DataFrame) -> DataFrame:
     """Totals that reconcile the facts with their sources: check-in tokens against
     summed visits, and distinct reviews against kept plus orphaned reviews."""
-    checkin_lines = sources["checkins"].dropDuplicates(["business_id"])
-    reviews = distinct_reviews(sources["reviews"])
+    checkin_lines = distinct_lines(sources["checkins"])
+    reviews = distinct_reviews(sources["reviews"], ["review_id"])
 
     def count(df):
         return df.agg(F.count(F.lit(1)))

@@ -19,7 +19,7 @@ from reviewmart.plans.staging import distinct_reviews
 def review_length_by_stars(reviews: DataFrame) -> DataFrame:
     """Per stars value (NULL included): distinct reviews, reviews with text, and the
     mean and maximum text length in code points."""
-    r = distinct_reviews(reviews).select("stars", F.length("text").alias("length"))
+    r = distinct_reviews(reviews, ["review_id", "stars", "text"]).select("stars", F.length("text").alias("length"))
     return r.groupBy("stars").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.count("length").alias("text_count"),
@@ -31,7 +31,8 @@ def review_length_by_stars(reviews: DataFrame) -> DataFrame:
 def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact count and approximate 50th, 90th and 99th percentiles of text length per
     stars value, from one mergeable quantile sketch per group and task."""
-    r = distinct_reviews(reviews).where(F.col("text").isNotNull()).select("stars", F.length("text").alias("length"))
+    r = distinct_reviews(reviews, ["review_id", "stars", "text"]).where(F.col("text").isNotNull())
+    r = r.select("stars", F.length("text").alias("length"))
     agg = r.groupBy("stars").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy).alias("q"),

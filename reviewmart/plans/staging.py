@@ -15,19 +15,29 @@ from reviewmart.functions import clean_tokens, parse_int, parse_staged_date
 STAGED_TABLES = ("staged_users", "staged_friends", "staged_elite", "staged_reviews")
 
 
-def distinct_users(users: DataFrame) -> DataFrame:
-    return users.dropDuplicates(["user_id"])
+def distinct_lines(df: DataFrame, cols=None) -> DataFrame:
+    """Distinct lines over ``cols`` (all columns by default).
 
+    Lines that share a natural key are exact copies, so projecting the columns a
+    job needs, key included, and then taking distinct rows keeps exactly one row
+    per key. The hash aggregation behind ``distinct`` removes copies inside each
+    task before the shuffle and hashes only the projected bytes."""
+    return (df.select(*cols) if cols else df).distinct()
 
-def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    return reviews.dropDuplicates(["review_id"])
+
+def distinct_users(users: DataFrame, cols=None) -> DataFrame:
+    return distinct_lines(users, cols)
+
+
+def distinct_reviews(reviews: DataFrame, cols=None) -> DataFrame:
+    return distinct_lines(reviews, cols)
 
 
 def stage_users(users: DataFrame) -> DataFrame:
     """One row per user without the packed lists; ``member_since`` typed as a date
     (a bare year gives 1 January, anything unparseable NULL)."""
     cols = [c for c in users.columns if c not in ("friends", "elite")]
-    staged = distinct_users(users).select(*cols)
+    staged = distinct_users(users, cols)
     return staged.withColumn("member_since", parse_staged_date("member_since", bare_year=True))
 
 
@@ -35,13 +45,14 @@ def stage_friends(users: DataFrame) -> DataFrame:
     """One directed ``(user_id, friend_id)`` edge per listed friend; tokens are trimmed,
     empty tokens and the word ``None`` dropped, repeats, self edges and unknown ids kept."""
     tokens = clean_tokens("friends", drop=("None",))
-    return distinct_users(users).select("user_id", F.explode(tokens).alias("friend_id"))
+    return distinct_users(users, ["user_id", "friends"]).select("user_id", F.explode(tokens).alias("friend_id"))
 
 
 def stage_elite(users: DataFrame) -> DataFrame:
     """One ``(user_id, year)`` row per listed elite year; a token that is not an integer
     gives a NULL year. Split years such as ``20,20`` stay two tokens."""
-    tokens = distinct_users(users).select("user_id", F.explode(clean_tokens("elite")).alias("token"))
+    lines = distinct_users(users, ["user_id", "elite"])
+    tokens = lines.select("user_id", F.explode(clean_tokens("elite")).alias("token"))
     return tokens.select("user_id", parse_int("token", "int").alias("year"))
 
 

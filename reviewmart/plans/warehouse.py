@@ -47,8 +47,9 @@ WAREHOUSE_TABLES = ("dim_location", "dim_business", "dim_user", "dim_date", "fac
 DIMENSIONS = ("dim_location", "dim_business", "dim_user", "dim_date", "dim_attributes", "dim_elite_year")
 
 
-def distinct_businesses(businesses: DataFrame) -> DataFrame:
-    return businesses.dropDuplicates(["business_id"])
+def distinct_businesses(businesses: DataFrame, cols=None) -> DataFrame:
+    """Distinct business lines over ``cols`` (which must include ``business_id``)."""
+    return staging.distinct_lines(businesses, cols)
 
 
 def business_ids(businesses: DataFrame) -> DataFrame:
@@ -65,14 +66,14 @@ def user_ids(users: DataFrame) -> DataFrame:
 def dim_location(businesses: DataFrame) -> DataFrame:
     """One row per business with its address fields as given; shared addresses are
     not merged. ``location_key`` equals the business key."""
-    return distinct_businesses(businesses).select(
-        hash_key("business_id").alias("location_key"), "business_id", "address", "postal_code", "city", "state"
-    )
+    cols = ["business_id", "address", "postal_code", "city", "state"]
+    return distinct_businesses(businesses, cols).select(hash_key("business_id").alias("location_key"), *cols)
 
 
 def dim_business(businesses: DataFrame) -> DataFrame:
     """One row per business with its location key, name, packed categories and stars."""
-    return distinct_businesses(businesses).select(
+    cols = ["business_id", "name", "categories", "stars"]
+    return distinct_businesses(businesses, cols).select(
         hash_key("business_id").alias("business_key"),
         hash_key("business_id").alias("location_key"),
         "business_id",
@@ -102,7 +103,8 @@ def dim_attributes(businesses: DataFrame) -> DataFrame:
         else:
             cleaned = clean_price_range(raw)
         cols.append(cleaned.alias(name))
-    return distinct_businesses(businesses).select(hash_key("business_id").alias("business_key"), "business_id", *cols)
+    lines = distinct_businesses(businesses, ["business_id", "attributes"])
+    return lines.select(hash_key("business_id").alias("business_key"), "business_id", *cols)
 
 
 def dim_user(staged_users: DataFrame, friends: DataFrame, elite: DataFrame) -> DataFrame:
@@ -175,7 +177,7 @@ def checkin_visits(checkins: DataFrame, businesses: DataFrame) -> DataFrame:
     """One row per check-in token of the distinct check-in lines: the business id when
     it is known (else NULL) and the raw token. The business is looked up once per
     line, before the list is exploded."""
-    lines = checkins.dropDuplicates(["business_id"])
+    lines = staging.distinct_lines(checkins, ["business_id", "date"])
     lines = null_unknown(lines, "business_id", business_ids(businesses))
     return lines.select("business_id", F.explode(split_tokens("date")).alias("token"))
 
@@ -203,9 +205,12 @@ def fact_checkin_events(checkins: DataFrame, businesses: DataFrame) -> DataFrame
     )
 
 
-def known_reviews(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
-    """Distinct reviews whose business and user both exist."""
-    r = staging.distinct_reviews(reviews)
+REVIEW_FACT_SOURCE_COLUMNS = ["review_id", "business_id", "user_id", "stars", "useful", "funny", "cool", "date"]
+
+
+def known_reviews(reviews: DataFrame, businesses: DataFrame, users: DataFrame, cols=None) -> DataFrame:
+    """Distinct reviews (over ``cols``) whose business and user both exist."""
+    r = staging.distinct_reviews(reviews, cols)
     r = keep_known(r, "business_id", business_ids(businesses))
     return keep_known(r, "user_id", user_ids(users))
 
@@ -226,9 +231,11 @@ def fact_review(reviews: DataFrame, businesses: DataFrame, users: DataFrame, kee
         "funny",
         parse_int("useful").alias("useful"),
     ]
+    source_cols = list(REVIEW_FACT_SOURCE_COLUMNS)
     if keep_text:
         cols.append("text")
-    return known_reviews(reviews, businesses, users).select(*cols)
+        source_cols.append("text")
+    return known_reviews(reviews, businesses, users, source_cols).select(*cols)
 
 
 def fact_tip(tips: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
