@@ -23,10 +23,11 @@ def _calendar_columns(date_key_col: str = "date_key") -> list:
 
 
 def review_datamart(
-    fact_review: DataFrame, businesses: DataFrame, dim_user: DataFrame, view: str | None = REVIEW_MART_VIEW
+    fact_review: DataFrame, businesses: DataFrame, user_names: DataFrame, view: str | None = REVIEW_MART_VIEW
 ) -> DataFrame:
     """One row per review fact with its business (name, categories, location), author
-    first name and calendar parts, registered as a temporary view for SQL."""
+    first name (``user_names`` holds ``user_id, first_name``, for example the user
+    dimension) and calendar parts, registered as a temporary view for SQL."""
     business = distinct_businesses(
         businesses, ["business_id", "name", "categories", "city", "state", "postal_code"]
     ).select(
@@ -37,7 +38,7 @@ def review_datamart(
         "state",
         "postal_code",
     )
-    users = dim_user.select("user_id", "first_name")
+    users = user_names.select("user_id", "first_name")
     mart = (
         fact_review.join(business, "business_id", "left")
         .join(users, "user_id", "left")

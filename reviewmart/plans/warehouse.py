@@ -290,6 +290,13 @@ class Warehouse:
         """User ids (distinct) that references must match."""
         return self.staged["staged_users"].select("user_id")
 
+    @cached_property
+    def user_names(self) -> DataFrame:
+        """``user_id, first_name`` of every user: the narrow slice of the user
+        dimension that datamarts need, without its counters."""
+        users = self._staged["staged_users"] if self._staged is not None else self.sources["users"]
+        return staging.distinct_lines(users, ["user_id", "name"]).withColumnRenamed("name", "first_name")
+
     @cached_property
     def dim_location(self) -> DataFrame:
         return dim_location(self.businesses)
