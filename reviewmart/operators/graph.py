@@ -45,17 +45,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
             .withColumnRenamed("src", "id")
         )
         step = labels.join(neighbour_min, "id", "left").select(
-            "id", F.least("label", F.coalesce("nmin", "label")).alias("label")
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("nmin", "label")).alias("label")
         )
         # Pointer jumping: take the label of the vertex named by the label.
         parent = step.select(F.col("id").alias("label"), F.col("label").alias("plabel"))
         jumped = step.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("plabel", "label")).alias("label")
+            "id", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     else:

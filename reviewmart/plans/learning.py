@@ -10,6 +10,7 @@ aggregations and one quantile sketch; prediction is two joins.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +30,10 @@ def held_out(review_id) -> F.Column:
     return F.substring(col, -1, 1).isin(*HELD_OUT_SUFFIXES)
 
 
-def review_words(reviews: DataFrame) -> DataFrame:
-    """``(review_id, word)`` for each distinct lower-cased word of a review's text."""
+def review_words(reviews: DataFrame, keep=()) -> DataFrame:
+    """``(review_id, *keep, word)`` for each distinct lower-cased word of a review's text."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
-    return reviews.select("review_id", F.explode(words).alias("word"))
+    return reviews.select("review_id", *keep, F.explode(words).alias("word"))
 
 
 class StarModel:
@@ -66,7 +67,7 @@ def _bands(scored: DataFrame, splits: list[float]) -> DataFrame:
 def fit_star_model(train: DataFrame, shrinkage: float = 5.0, bands: int = 20) -> StarModel:
     """Fits the lexicon and calibration on ``(review_id, text, stars)`` rows."""
     mean, median = train.agg(F.avg("stars"), F.percentile_approx("stars", 0.5, 10000)).first()
-    words = review_words(train).join(train.select("review_id", "stars"), "review_id")
+    words = review_words(train, keep=["stars"])
     lexicon = (
         words.groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total"))
@@ -74,7 +75,9 @@ def fit_star_model(train: DataFrame, shrinkage: float = 5.0, bands: int = 20) ->
         .persist()
     )
     model = StarModel(lexicon, None, [], float(median))
-    scored = model.scores(train).join(train.select("review_id", "stars"), "review_id")
+    scored = model.scores(train).join(train.select("review_id", "stars"), "review_id").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     probabilities = [i / bands for i in range(1, bands)]
     # ``bands - 1`` band edges from a quantile sketch: a fixed, small number of values.
     splits = sorted(set(scored.approxQuantile("score", probabilities, 0.001)))
@@ -82,15 +85,20 @@ def fit_star_model(train: DataFrame, shrinkage: float = 5.0, bands: int = 20) ->
         _bands(scored, splits)
         .groupBy("band")
         .agg(F.percentile_approx("stars", 0.5, 10000).alias("median_stars"))
+        .persist()
     )
+    calibration.count()
+    scored.unpersist()
     return StarModel(lexicon, calibration, splits, float(median))
 
 
 def review_star_predictor(reviews_with_text: DataFrame) -> DataFrame:
     """Trains on rated reviews with text whose id does not end in A..H and predicts
     stars for those that do."""
-    rows = reviews_with_text.where(F.col("stars").isNotNull() & F.col("text").isNotNull()).select(
-        "review_id", "text", F.col("stars").cast("double").alias("stars")
+    rows = (
+        reviews_with_text.where(F.col("stars").isNotNull() & F.col("text").isNotNull())
+        .select("review_id", "text", F.col("stars").cast("double").alias("stars"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     model = fit_star_model(rows.where(~held_out("review_id")))
     return model.predict(rows.where(held_out("review_id")))

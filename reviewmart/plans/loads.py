@@ -16,6 +16,7 @@ from reviewmart.functions import parse_day
 from reviewmart.plans import staging
 from reviewmart.plans.staging import table_row_counts
 from reviewmart.plans.warehouse import WAREHOUSE_TABLES, business_ids, user_ids
+from reviewmart.plans.writes import write_parquet_tables
 from reviewmart.sources.files import scan_csv, write_csv
 from reviewmart.schemas import TIP_SCHEMA
 
@@ -55,13 +56,14 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target_dir
     unknown = set(chosen) - set(tables)
     if unknown:
         raise ValueError(f"unknown tables: {sorted(unknown)}")
+    paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in chosen}
+    # Every chosen dimension is written (concurrently) before any fact starts.
+    dims = {name: tables[name] for name in chosen if not name.startswith("fact_")}
+    facts = {name: tables[name] for name in chosen if name.startswith("fact_")}
+    write_parquet_tables(dims, paths, mode)
+    write_parquet_tables(facts, paths, mode)
     order = [t for t in LOAD_ORDER if t in chosen] + [t for t in chosen if t not in LOAD_ORDER]
-    written = {}
-    for name in order:
-        path = f"{target_dir.rstrip('/')}/{name}"
-        tables[name].write.mode(mode).parquet(path)
-        written[name] = spark.read.parquet(path)
-    return table_row_counts(written)
+    return table_row_counts({name: spark.read.parquet(paths[name]) for name in order})
 
 
 def review_batches(reviews: DataFrame, split_year: int = 2020) -> dict[str, DataFrame]:

@@ -72,13 +72,13 @@ def staged_tables(users: DataFrame, reviews: DataFrame) -> dict[str, DataFrame]:
 
 def write_staged(users: DataFrame, reviews: DataFrame, target_dir: str) -> dict[str, str]:
     """Writes the four staged tables as Parquet folders under ``target_dir``, each
-    replacing what an earlier run left, and returns their paths. Users and reviews
-    are read once per table; each write is one job whose tasks can be retried."""
-    paths = {}
-    for name, df in staged_tables(users, reviews).items():
-        path = f"{target_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+    replacing what an earlier run left, and returns their paths. The four writes are
+    independent jobs submitted together; each job's tasks can be retried."""
+    from reviewmart.plans.writes import write_parquet_tables
+
+    tables = staged_tables(users, reviews)
+    paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in tables}
+    write_parquet_tables(tables, paths, "overwrite")
     return paths
 
 
