@@ -438,3 +438,15 @@ def business_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     from reviewmart.plans.learning import business_recommendations as recommend
 
     return recommend(_wh(spark, source_dir).fact_review)
+
+
+# Further reports ---------------------------------------------------------------------
+
+
+def category_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return biz.category_ratings(wh.businesses, wh.fact_review)
+
+
+def user_signup_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return social.user_signup_cohorts(_wh(spark, source_dir).dim_user)

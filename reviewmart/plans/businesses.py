@@ -58,3 +58,21 @@ def attribute_value_domains(businesses: DataFrame) -> DataFrame:
     lines = distinct_businesses(businesses, ["business_id", "attributes"])
     attrs = lines.select(*[F.col(f"attributes.{a}").alias(a) for a in ATTRIBUTES])
     return value_domains(attrs, name_col="attribute", value_col="value", count_col="business_count")
+
+
+def category_ratings(businesses: DataFrame, fact_review: DataFrame) -> DataFrame:
+    """Per category: businesses listing it, their reviews and the mean of those reviews'
+    non-NULL stars. Reviews are summed per business first, so the fan-out to each
+    business's categories multiplies one row per business, not every review."""
+    per_business = fact_review.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum("stars").alias("stars_sum"),
+        F.count("stars").alias("stars_n"),
+    )
+    cats = business_categories(businesses).select("business_id", "category")
+    joined = cats.join(per_business, "business_id", "left")
+    return joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("business_count"),
+        F.coalesce(F.sum("reviews"), F.lit(0)).cast("bigint").alias("review_count"),
+        (F.sum("stars_sum") / F.sum("stars_n")).alias("avg_stars"),
+    )

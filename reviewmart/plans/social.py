@@ -87,3 +87,14 @@ def elite_users_per_year(elite: DataFrame) -> DataFrame:
         .groupBy("year")
         .agg(F.count_distinct("user_id").alias("user_count"))
     )
+
+
+def user_signup_cohorts(dim_user: DataFrame) -> DataFrame:
+    """Per sign-up year (NULL for an unknown date): members, their mean review count,
+    mean friend-list length and the share with at least one elite year."""
+    return dim_user.groupBy(F.year("created_date").cast("int").alias("signup_year")).agg(
+        F.count(F.lit(1)).alias("user_count"),
+        F.avg("review_count").alias("avg_review_count"),
+        F.avg("friend_count").alias("avg_friend_count"),
+        (F.count_if(F.col("elite_year_count") > 0) / F.count(F.lit(1))).alias("elite_share"),
+    )
