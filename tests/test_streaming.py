@@ -118,3 +118,22 @@ def test_late_review_report_matches_brute_force(spark, work, odd):
         expected |= set(rows["review_id"])
     assert set(out["review_id"]) == expected
     assert len(expected) > 0
+
+
+def test_streams_run_with_scale_settings(spark, work, odd):
+    from reviewmart.session import SCALE_SETTINGS, tune_for_scale
+
+    saved = {k: spark.conf.get(k, None) for k in list(SCALE_SETTINGS) + ["spark.sql.shuffle.partitions"]}
+    try:
+        tune_for_scale(spark, shuffle_partitions=8)
+        reviews = read_source(spark, odd, "reviews")
+        landing, target, ckpt = (os.path.join(work, d) for d in ("landing", "target", "ckpt"))
+        land(spark, reviews, landing, 2)
+        out = review_ingest(spark, landing, target, ckpt)
+        assert out.count() == reviews.select("review_id").distinct().count()
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
