@@ -450,3 +450,252 @@ def category_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_signup_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return social.user_signup_cohorts(_wh(spark, source_dir).dim_user)
+
+
+# Generic operators on the source tables ----------------------------------------------
+# Each job applies one operator of reviewmart.operators or reviewmart.functions to the
+# raw tables the way the warehouse builders use it, so the operator can be run and
+# inspected on its own.
+
+
+def project_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Business address fields selected under the warehouse's location names."""
+    from reviewmart.operators import project_columns as project
+
+    mapping = {"business_id": "business_id", "address": "street_address", "postal_code": "postal_code",
+               "city": "city", "state": "state"}
+    return project(read_source(spark, source_dir, "businesses"), mapping)
+
+
+def rename_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users with the warehouse's names for the member fields."""
+    from reviewmart.operators import rename_columns as rename
+
+    return rename(read_source(spark, source_dir, "users"),
+                  {"name": "first_name", "fans": "follower_count", "member_since": "created"})
+
+
+def drop_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews without their text, as the review fact carries them."""
+    from reviewmart.operators import drop_columns as drop
+
+    return drop(read_source(spark, source_dir, "reviews"), ["text", "no_such_column"])
+
+
+def derive_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review keys with their day and integer useful count computed from the text fields."""
+    from reviewmart.functions import parse_day, parse_int
+    from reviewmart.operators import derive_columns as derive
+
+    reviews = read_source(spark, source_dir, "reviews").select("review_id", "date", "useful")
+    return derive(reviews, {"review_day": parse_day("date"), "useful_count": parse_int("useful")})
+
+
+def filter_sentinel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Friend-list tokens without the sentinels ``None`` and ``""``."""
+    from reviewmart.operators import explode_delimited, filter_sentinel as keep_real
+
+    users = read_source(spark, source_dir, "users").select("user_id", "friends")
+    return keep_real(explode_delimited(users, "friends", "friend_id"), "friend_id", ["None", ""])
+
+
+def fill_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users' compliment counters with NULL read as 0."""
+    from reviewmart.operators import fill_nulls as fill
+    from reviewmart.schemas import COMPLIMENT_COLUMNS
+
+    users = read_source(spark, source_dir, "users").select("user_id", *COMPLIMENT_COLUMNS)
+    return fill(users, COMPLIMENT_COLUMNS, 0)
+
+
+def explode_delimited(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per visit token of each check-in line (a NULL list gives none)."""
+    from reviewmart.operators import explode_delimited as explode
+
+    return explode(read_source(spark, source_dir, "checkins"), "date", "visit")
+
+
+def flatten_struct(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Businesses with their 39 raw attributes as top-level columns."""
+    from reviewmart.operators import flatten_struct as flatten
+
+    return flatten(read_source(spark, source_dir, "businesses"), "attributes", ["business_id"])
+
+
+def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct user ids with their hashed surrogate key."""
+    from reviewmart.operators import surrogate_key as with_key
+
+    return with_key(read_source(spark, source_dir, "users").select("user_id").distinct(), ["user_id"], "user_key")
+
+
+def key_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The user natural-key to surrogate-key map of the user dimension."""
+    from reviewmart.operators import key_map as keys
+
+    return keys(_wh(spark, source_dir).dim_user, "user_id", "user_key")
+
+
+def attach_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct user with the number of review lines naming them, 0 when none."""
+    from reviewmart.operators import attach_counts as attach
+
+    users = read_source(spark, source_dir, "users").select("user_id").distinct()
+    return attach(users, read_source(spark, source_dir, "reviews"), "user_id", "review_lines")
+
+
+def lookup_key_left(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check-in lines with their business key, NULL for unknown businesses."""
+    from reviewmart.operators import lookup_key_left as lookup
+    from reviewmart.plans.warehouse import business_key_map as key_table
+
+    businesses = read_source(spark, source_dir, "businesses")
+    return lookup(read_source(spark, source_dir, "checkins"), key_table(businesses), "business_id")
+
+
+def lookup_key_inner(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review ids with their user key; reviews of unknown users are dropped."""
+    from reviewmart.operators import lookup_key_inner as lookup
+
+    reviews = read_source(spark, source_dir, "reviews").select("review_id", "user_id")
+    return lookup(reviews, key_map(spark, source_dir), "user_id")
+
+
+def count_by(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review lines per business id, repeated lines included."""
+    from reviewmart.operators import count_by as counts
+
+    return counts(read_source(spark, source_dir, "reviews"), ["business_id"], "review_lines")
+
+
+def daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review lines per business and review day (NULL day its own group)."""
+    from reviewmart.functions import parse_day
+    from reviewmart.operators import daily_counts as per_day
+
+    return per_day(read_source(spark, source_dir, "reviews"), "business_id", parse_day("date"), "review_lines")
+
+
+def distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct (state, city) pairs of the business lines."""
+    from reviewmart.operators import distinct_rows as distinct
+
+    return distinct(read_source(spark, source_dir, "businesses"), ["state", "city"])
+
+
+def value_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct opening-hours value of each weekday, NULL included, with its lines."""
+    from reviewmart.operators import flatten_struct as flatten, value_domains as domains
+
+    hours = flatten(read_source(spark, source_dir, "businesses"), "hours", ["business_id"])
+    return domains(hours, exclude=["business_id"])
+
+
+def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the review lines with its type, the line count and its NULLs."""
+    from reviewmart.operators import profile_table as profile
+
+    return profile(read_source(spark, source_dir, "reviews"), "reviews")
+
+
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 business lines with the smallest ids (then the other columns)."""
+    from reviewmart.operators import preview_rows as preview
+
+    businesses = read_source(spark, source_dir, "businesses").drop("attributes", "hours")
+    return preview(businesses, 20, order_by=businesses.columns)
+
+
+def union_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct business id that reviews, check-ins or tips refer to."""
+    from reviewmart.operators import union_distinct as union
+
+    frames = [read_source(spark, source_dir, t).select("business_id") for t in ("reviews", "checkins", "tips")]
+    return union(frames)
+
+
+def union_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review and tip lines as one typed list of dated events, repeats kept."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from reviewmart.functions import parse_day
+    from reviewmart.operators import union_all as union
+
+    schema = T.StructType([T.StructField("source", T.StringType()), T.StructField("business_id", T.StringType()),
+                           T.StructField("user_id", T.StringType()), T.StructField("day", T.DateType())])
+    frames = [
+        read_source(spark, source_dir, t).select(F.lit(t).alias("source"), "business_id", "user_id",
+                                                 parse_day("date").alias("day"))
+        for t in ("reviews", "tips")
+    ]
+    return union(frames, schema)
+
+
+def parse_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each review line's date text and the day read from it."""
+    from reviewmart.functions import parse_day as day
+
+    return read_source(spark, source_dir, "reviews").select("review_id", "date", day("date").alias("day"))
+
+
+def lenient_cast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each tip's compliment count text cast to an integer, NULL where it is not one."""
+    from reviewmart.functions import lenient_cast as cast
+
+    tips = read_source(spark, source_dir, "tips")
+    return tips.select("business_id", "user_id", "compliment_count",
+                       cast("compliment_count", "bigint").alias("compliment_number"))
+
+
+def date_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct review day with its calendar parts and ISO week."""
+    from reviewmart.functions import parse_day as day
+    from reviewmart.plans.warehouse import calendar
+
+    days = read_source(spark, source_dir, "reviews").select(day("date").alias("date"))
+    return calendar(days)
+
+
+def row_sum(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user line's reactions, cool + funny + useful (NULL if any is NULL)."""
+    from reviewmart.functions import row_sum as total
+
+    users = read_source(spark, source_dir, "users")
+    return users.select("user_id", total(["cool", "funny", "useful"]).alias("reactions"))
+
+
+def clean_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each business's raw and cleaned credit-card flag."""
+    from pyspark.sql import functions as F
+
+    from reviewmart.functions import clean_flag as flag
+
+    raw = F.col("attributes.BusinessAcceptsCreditCards")
+    return read_source(spark, source_dir, "businesses").select(
+        "business_id", raw.alias("raw"), flag(raw).alias("accepts_credit_cards"))
+
+
+def clean_enum(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each business's raw and cleaned WiFi value (``no`` reads as NULL)."""
+    from pyspark.sql import functions as F
+
+    from reviewmart.functions import clean_enum as enum
+    from reviewmart.schemas import ENUM_NULL_TOKENS
+
+    raw = F.col("attributes.WiFi")
+    return read_source(spark, source_dir, "businesses").select(
+        "business_id", raw.alias("raw"), enum(raw, ENUM_NULL_TOKENS["WiFi"]).alias("wifi"))
+
+
+def clean_flag_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each business's raw parking literal and the parking kinds it marks true."""
+    from pyspark.sql import functions as F
+
+    from reviewmart.functions import clean_flag_map as flag_map
+
+    raw = F.col("attributes.BusinessParking")
+    parking = flag_map(raw)
+    kinds = F.array_sort(F.map_keys(F.map_filter(parking, lambda k, v: F.coalesce(v, F.lit(False)))))
+    return read_source(spark, source_dir, "businesses").select(
+        "business_id", raw.alias("raw"), F.array_join(kinds, ",").alias("true_kinds"))
