@@ -27,6 +27,7 @@ from reviewmart.operators.joins import (
     lookup_key_inner,
     lookup_key_left,
     null_unknown,
+    skew_safe_join,
 )
 from reviewmart.operators.keys import dense_keys, key_map, surrogate_key
 
@@ -52,6 +53,7 @@ __all__ = [
     "profile_table",
     "project_columns",
     "rename_columns",
+    "skew_safe_join",
     "surrogate_key",
     "union_all",
     "union_distinct",

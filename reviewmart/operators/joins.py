@@ -29,18 +29,51 @@ def lookup_key_inner(fact: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return fact.join(keys, on, "inner")
 
 
+def hot_keys(df: DataFrame, col: str, share: float = 0.01, fraction: float = 0.05, seed: int = 17,
+             min_sample: int = 1000) -> list:
+    """Values of ``col`` that hold at least ``share`` of a sample of ``df``'s rows.
+
+    At most ``1/share`` values can qualify, so the list is small whatever the data
+    size. A sample with fewer than ``min_sample`` rows says nothing reliable and
+    yields no hot key (the join then simply runs unsplit)."""
+    sample = df.select(col).where(F.col(col).isNotNull()).sample(fraction=fraction, seed=seed)
+    total = sample.count()
+    if total < min_sample:
+        return []
+    counts = sample.groupBy(col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= share * total)
+    return [row[0] for row in counts.select(col).collect()]
+
+
+def skew_safe_join(big: DataFrame, keyed: DataFrame, on: str, how: str = "inner", hot=None) -> DataFrame:
+    """Joins ``keyed`` (at most one row per key, such as a dimension or a key set) into
+    ``big``, splitting off hot keys.
+
+    Rows of ``big`` whose key is hot are joined against a broadcast of only the hot
+    keys' rows of ``keyed`` (at most one row per hot key, so the broadcast is as small
+    as the hot list); all other rows take the ordinary shuffled join. A key that holds
+    a third of ``big`` therefore never lands in one task, whatever the session's
+    adaptive settings."""
+    hot = hot_keys(big, on) if hot is None else list(hot)
+    if not hot:
+        return big.join(keyed, on, how)
+    is_hot = F.col(on).isin(hot)
+    hot_rows = big.where(is_hot).join(F.broadcast(keyed.where(is_hot)), on, how)
+    cold_rows = big.where(~is_hot | F.col(on).isNull()).join(keyed.where(~is_hot), on, how)
+    return hot_rows.unionByName(cold_rows)
+
+
 def keep_known(df: DataFrame, col: str, known: DataFrame, known_col: str | None = None) -> DataFrame:
     """Keeps rows whose ``col`` occurs in ``known`` (a semi join; duplicates in
-    ``known`` never multiply rows)."""
+    ``known`` never multiply rows). Hot keys are split off (:func:`skew_safe_join`)."""
     ref = known.select(F.col(known_col or col).alias(col))
-    return df.join(ref, col, "left_semi")
+    return skew_safe_join(df, ref, col, "left_semi")
 
 
 def null_unknown(df: DataFrame, col: str, known: DataFrame, known_col: str | None = None) -> DataFrame:
     """Replaces ``col`` with NULL where its value does not occur in ``known``."""
     flag = "_known"
     ref = known.select(F.col(known_col or col).alias(col)).distinct().withColumn(flag, F.lit(True))
-    joined = df.join(ref, col, "left")
+    joined = skew_safe_join(df, ref, col, "left")
     return joined.withColumn(col, F.when(F.col(flag), F.col(col))).drop(flag)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.functions import date_key_to_date, date_parts
+from reviewmart.operators.joins import skew_safe_join
 from reviewmart.plans.warehouse import distinct_businesses
 
 REVIEW_MART_VIEW = "review_mart"
@@ -40,8 +41,7 @@ def review_datamart(
     )
     users = user_names.select("user_id", "first_name")
     mart = (
-        fact_review.join(business, "business_id", "left")
-        .join(users, "user_id", "left")
+        skew_safe_join(skew_safe_join(fact_review, business, "business_id", "left"), users, "user_id", "left")
         .select(
             "review_id",
             "stars",
@@ -70,7 +70,7 @@ def checkin_datamart(fact_checkin: DataFrame, businesses: DataFrame, view: str |
     business = distinct_businesses(businesses, ["business_id", "name", "city", "state"]).select(
         "business_id", F.col("name").alias("business_name"), "city", "state"
     )
-    mart = fact_checkin.join(business, "business_id", "left").select(
+    mart = skew_safe_join(fact_checkin, business, "business_id", "left").select(
         "business_id", "visit_count", "business_name", "city", "state", *_calendar_columns()
     )
     if view:

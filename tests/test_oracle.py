@@ -24,3 +24,20 @@ def test_matches_reference_sql(spark, dataset, name):
     folder, con = dataset
     df = getattr(jobs, name)(spark, folder)
     assert_same(df, con, QUERIES[name], name)
+
+
+# At the largest scale the hot-key split of the fact-to-dimension joins takes effect.
+SPLIT_JOIN_QUERIES = ["fact_review", "fact_tip", "fact_checkin", "review_datamart", "checkin_datamart",
+                      "top_businesses_per_location", "visitors_per_location"]
+
+
+@pytest.fixture(scope="module")
+def largest():
+    folder = data_dir("sf0.1")
+    return folder, duckdb_connection(folder)
+
+
+@pytest.mark.parametrize("name", SPLIT_JOIN_QUERIES)
+def test_split_joins_match_reference_sql(spark, largest, name):
+    folder, con = largest
+    assert_same(getattr(jobs, name)(spark, folder), con, QUERIES[name], name)
