@@ -28,7 +28,8 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def _review_mart(wh: Warehouse, view: str | None = None) -> DataFrame:
-    return marts.review_datamart(wh.fact_review, wh.businesses, wh.user_names, view=view)
+    return marts.review_datamart(wh.fact_review, wh.businesses, wh.user_names, view, wh.hot_review_businesses,
+                                 wh.hot_review_users)
 
 
 def _stable_dir(spark: SparkSession, purpose: str, source_dir: str) -> str:

@@ -62,18 +62,19 @@ def skew_safe_join(big: DataFrame, keyed: DataFrame, on: str, how: str = "inner"
     return hot_rows.unionByName(cold_rows)
 
 
-def keep_known(df: DataFrame, col: str, known: DataFrame, known_col: str | None = None) -> DataFrame:
+def keep_known(df: DataFrame, col: str, known: DataFrame, known_col: str | None = None, hot=None) -> DataFrame:
     """Keeps rows whose ``col`` occurs in ``known`` (a semi join; duplicates in
-    ``known`` never multiply rows). Hot keys are split off (:func:`skew_safe_join`)."""
+    ``known`` never multiply rows). Hot keys (given, or found in ``df``) are split
+    off as in :func:`skew_safe_join`."""
     ref = known.select(F.col(known_col or col).alias(col))
-    return skew_safe_join(df, ref, col, "left_semi")
+    return skew_safe_join(df, ref, col, "left_semi", hot)
 
 
-def null_unknown(df: DataFrame, col: str, known: DataFrame, known_col: str | None = None) -> DataFrame:
+def null_unknown(df: DataFrame, col: str, known: DataFrame, known_col: str | None = None, hot=None) -> DataFrame:
     """Replaces ``col`` with NULL where its value does not occur in ``known``."""
     flag = "_known"
     ref = known.select(F.col(known_col or col).alias(col)).distinct().withColumn(flag, F.lit(True))
-    joined = skew_safe_join(df, ref, col, "left")
+    joined = skew_safe_join(df, ref, col, "left", hot)
     return joined.withColumn(col, F.when(F.col(flag), F.col(col))).drop(flag)
 
 

@@ -24,11 +24,13 @@ def _calendar_columns(date_key_col: str = "date_key") -> list:
 
 
 def review_datamart(
-    fact_review: DataFrame, businesses: DataFrame, user_names: DataFrame, view: str | None = REVIEW_MART_VIEW
+    fact_review: DataFrame, businesses: DataFrame, user_names: DataFrame, view: str | None = REVIEW_MART_VIEW,
+    hot_businesses=None, hot_users=None,
 ) -> DataFrame:
     """One row per review fact with its business (name, categories, location), author
     first name (``user_names`` holds ``user_id, first_name``, for example the user
-    dimension) and calendar parts, registered as a temporary view for SQL."""
+    dimension) and calendar parts, registered as a temporary view for SQL. Hot business
+    and user ids (found in ``fact_review`` unless given) are split off the joins."""
     business = distinct_businesses(
         businesses, ["business_id", "name", "categories", "city", "state", "postal_code"]
     ).select(
@@ -41,7 +43,10 @@ def review_datamart(
     )
     users = user_names.select("user_id", "first_name")
     mart = (
-        skew_safe_join(skew_safe_join(fact_review, business, "business_id", "left"), users, "user_id", "left")
+        skew_safe_join(
+            skew_safe_join(fact_review, business, "business_id", "left", hot_businesses),
+            users, "user_id", "left", hot_users,
+        )
         .select(
             "review_id",
             "stars",
@@ -70,7 +75,8 @@ def checkin_datamart(fact_checkin: DataFrame, businesses: DataFrame, view: str |
     business = distinct_businesses(businesses, ["business_id", "name", "city", "state"]).select(
         "business_id", F.col("name").alias("business_name"), "city", "state"
     )
-    mart = skew_safe_join(fact_checkin, business, "business_id", "left").select(
+    # A business has at most one check-in fact row per day, so no key is hot here.
+    mart = fact_checkin.join(business, "business_id", "left").select(
         "business_id", "visit_count", "business_name", "city", "state", *_calendar_columns()
     )
     if view:

@@ -31,7 +31,7 @@ from reviewmart.functions import (
     row_sum,
     split_tokens,
 )
-from reviewmart.operators.joins import attach_counts, keep_known, null_unknown
+from reviewmart.operators.joins import attach_counts, hot_keys, keep_known, null_unknown
 from reviewmart.plans import staging
 from reviewmart.schemas import (
     ATTRIBUTES,
@@ -177,8 +177,9 @@ def checkin_visits(checkins: DataFrame, businesses: DataFrame) -> DataFrame:
     """One row per check-in token of the distinct check-in lines: the business id when
     it is known (else NULL) and the raw token. The business is looked up once per
     line, before the list is exploded."""
+    # After de-duplication a business has one line, so no key can be hot here.
     lines = staging.distinct_lines(checkins, ["business_id", "date"])
-    lines = null_unknown(lines, "business_id", business_ids(businesses))
+    lines = null_unknown(lines, "business_id", business_ids(businesses), hot=[])
     return lines.select("business_id", F.explode(split_tokens("date")).alias("token"))
 
 
@@ -208,14 +209,21 @@ def fact_checkin_events(checkins: DataFrame, businesses: DataFrame) -> DataFrame
 REVIEW_FACT_SOURCE_COLUMNS = ["review_id", "business_id", "user_id", "stars", "useful", "funny", "cool", "date"]
 
 
-def known_reviews(reviews: DataFrame, businesses: DataFrame, users: DataFrame, cols=None) -> DataFrame:
-    """Distinct reviews (over ``cols``) whose business and user both exist."""
+def known_reviews(reviews: DataFrame, businesses: DataFrame, users: DataFrame, cols=None,
+                  hot_businesses=None, hot_users=None) -> DataFrame:
+    """Distinct reviews (over ``cols``) whose business and user both exist. Hot
+    business and user ids are found in a sample of the raw ``reviews`` unless given."""
+    if hot_businesses is None:
+        hot_businesses = hot_keys(reviews, "business_id")
+    if hot_users is None:
+        hot_users = hot_keys(reviews, "user_id")
     r = staging.distinct_reviews(reviews, cols)
-    r = keep_known(r, "business_id", business_ids(businesses))
-    return keep_known(r, "user_id", user_ids(users))
+    r = keep_known(r, "business_id", business_ids(businesses), hot=hot_businesses)
+    return keep_known(r, "user_id", user_ids(users), hot=hot_users)
 
 
-def fact_review(reviews: DataFrame, businesses: DataFrame, users: DataFrame, keep_text: bool = False) -> DataFrame:
+def fact_review(reviews: DataFrame, businesses: DataFrame, users: DataFrame, keep_text: bool = False,
+                hot_businesses=None, hot_users=None) -> DataFrame:
     """One row per review whose business and user exist: keys, day key, stars and
     reactions (``useful`` read as an integer); the text only with ``keep_text``."""
     cols = [
@@ -235,15 +243,16 @@ def fact_review(reviews: DataFrame, businesses: DataFrame, users: DataFrame, kee
     if keep_text:
         cols.append("text")
         source_cols.append("text")
-    return known_reviews(reviews, businesses, users, source_cols).select(*cols)
+    return known_reviews(reviews, businesses, users, source_cols, hot_businesses, hot_users).select(*cols)
 
 
 def fact_tip(tips: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
     """One row per distinct tip line whose business and user exist. Tips have no id,
     so ``tip_key`` hashes the whole line."""
+    hot_businesses, hot_users = hot_keys(tips, "business_id"), hot_keys(tips, "user_id")
     t = tips.distinct()
-    t = keep_known(t, "business_id", business_ids(businesses))
-    t = keep_known(t, "user_id", user_ids(users))
+    t = keep_known(t, "business_id", business_ids(businesses), hot=hot_businesses)
+    t = keep_known(t, "user_id", user_ids(users), hot=hot_users)
     return t.select(
         hash_key(encode_parts(["business_id", "compliment_count", "date", "text", "user_id"])).alias("tip_key"),
         "business_id",
@@ -331,13 +340,25 @@ class Warehouse:
             return self.sources["reviews"]
         return self.staged["staged_reviews"].withColumn("date", F.date_format("date", "yyyy-MM-dd"))
 
+    @cached_property
+    def hot_review_businesses(self) -> list:
+        """Business ids holding a large share of the review lines (a short list)."""
+        return hot_keys(self._reviews(), "business_id")
+
+    @cached_property
+    def hot_review_users(self) -> list:
+        """User ids holding a large share of the review lines (a short list)."""
+        return hot_keys(self._reviews(), "user_id")
+
     @cached_property
     def fact_review(self) -> DataFrame:
-        return fact_review(self._reviews(), self.businesses, self.users)
+        return fact_review(self._reviews(), self.businesses, self.users, False, self.hot_review_businesses,
+                           self.hot_review_users)
 
     @cached_property
     def fact_review_with_text(self) -> DataFrame:
-        return fact_review(self._reviews(), self.businesses, self.users, keep_text=True)
+        return fact_review(self._reviews(), self.businesses, self.users, True, self.hot_review_businesses,
+                           self.hot_review_users)
 
     @cached_property
     def fact_tip(self) -> DataFrame:
