@@ -36,12 +36,24 @@ def hot_keys(df: DataFrame, col: str, share: float = 0.01, fraction: float = 0.0
     At most ``1/share`` values can qualify, so the list is small whatever the data
     size. A sample with fewer than ``min_sample`` rows says nothing reliable and
     yields no hot key (the join then simply runs unsplit)."""
-    sample = df.select(col).where(F.col(col).isNotNull()).sample(fraction=fraction, seed=seed)
+    return hot_keys_by_column(df, [col], share, fraction, seed, min_sample)[col]
+
+
+def hot_keys_by_column(df: DataFrame, cols, share: float = 0.01, fraction: float = 0.05, seed: int = 17,
+                       min_sample: int = 1000) -> dict[str, list]:
+    """:func:`hot_keys` of several columns from one sample: the sampled columns are
+    unpivoted into (column, value) pairs and counted in a single aggregation."""
+    cols = list(cols)
+    sample = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).sample(fraction=fraction, seed=seed)
     total = sample.count()
+    out = {c: [] for c in cols}
     if total < min_sample:
-        return []
-    counts = sample.groupBy(col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= share * total)
-    return [row[0] for row in counts.select(col).collect()]
+        return out
+    pairs = sample.unpivot([], cols, "column", "value").where(F.col("value").isNotNull())
+    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= share * total)
+    for row in counts.select("column", "value").collect():
+        out[row[0]].append(row[1])
+    return out
 
 
 def skew_safe_join(big: DataFrame, keyed: DataFrame, on: str, how: str = "inner", hot=None) -> DataFrame:

@@ -31,7 +31,7 @@ from reviewmart.functions import (
     row_sum,
     split_tokens,
 )
-from reviewmart.operators.joins import attach_counts, hot_keys, keep_known, null_unknown
+from reviewmart.operators.joins import attach_counts, hot_keys_by_column, keep_known, null_unknown
 from reviewmart.plans import staging
 from reviewmart.schemas import (
     ATTRIBUTES,
@@ -213,10 +213,10 @@ def known_reviews(reviews: DataFrame, businesses: DataFrame, users: DataFrame, c
                   hot_businesses=None, hot_users=None) -> DataFrame:
     """Distinct reviews (over ``cols``) whose business and user both exist. Hot
     business and user ids are found in a sample of the raw ``reviews`` unless given."""
-    if hot_businesses is None:
-        hot_businesses = hot_keys(reviews, "business_id")
-    if hot_users is None:
-        hot_users = hot_keys(reviews, "user_id")
+    if hot_businesses is None or hot_users is None:
+        hot = hot_keys_by_column(reviews, ["business_id", "user_id"])
+        hot_businesses = hot["business_id"] if hot_businesses is None else hot_businesses
+        hot_users = hot["user_id"] if hot_users is None else hot_users
     r = staging.distinct_reviews(reviews, cols)
     r = keep_known(r, "business_id", business_ids(businesses), hot=hot_businesses)
     return keep_known(r, "user_id", user_ids(users), hot=hot_users)
@@ -249,7 +249,8 @@ def fact_review(reviews: DataFrame, businesses: DataFrame, users: DataFrame, kee
 def fact_tip(tips: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
     """One row per distinct tip line whose business and user exist. Tips have no id,
     so ``tip_key`` hashes the whole line."""
-    hot_businesses, hot_users = hot_keys(tips, "business_id"), hot_keys(tips, "user_id")
+    hot = hot_keys_by_column(tips, ["business_id", "user_id"])
+    hot_businesses, hot_users = hot["business_id"], hot["user_id"]
     t = tips.distinct()
     t = keep_known(t, "business_id", business_ids(businesses), hot=hot_businesses)
     t = keep_known(t, "user_id", user_ids(users), hot=hot_users)
@@ -341,14 +342,18 @@ class Warehouse:
         return self.staged["staged_reviews"].withColumn("date", F.date_format("date", "yyyy-MM-dd"))
 
     @cached_property
+    def _hot_review_keys(self) -> dict[str, list]:
+        return hot_keys_by_column(self._reviews(), ["business_id", "user_id"])
+
+    @property
     def hot_review_businesses(self) -> list:
         """Business ids holding a large share of the review lines (a short list)."""
-        return hot_keys(self._reviews(), "business_id")
+        return self._hot_review_keys["business_id"]
 
-    @cached_property
+    @property
     def hot_review_users(self) -> list:
         """User ids holding a large share of the review lines (a short list)."""
-        return hot_keys(self._reviews(), "user_id")
+        return self._hot_review_keys["user_id"]
 
     @cached_property
     def fact_review(self) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reviewmart.functions import date_key, parse_day, parse_staged_date, split_tokens
 from reviewmart.schemas import CHECKIN_SCHEMA, REVIEW_SCHEMA
@@ -109,17 +110,32 @@ def business_running_rating(spark: SparkSession, source: str, businesses: DataFr
 
 def late_review_report(spark: SparkSession, source: str, target: str, checkpoint: str, delay_days: int = 30,
                        max_files_per_trigger: int | None = 1, trigger_interval: str | None = None) -> DataFrame:
-    """Flags reviews that arrive behind the event-time watermark: the newest review
-    time seen in earlier micro-batches minus ``delay_days``. Each batch records its
-    newest time in a one-row progress entry; the flagged reviews of a batch and its
-    progress entry are written under the batch id, so a re-run batch replaces its
-    own output. Returns every flagged review with how many days behind the newest
-    earlier review it arrived."""
-    reviews = read_stream(spark, source, REVIEW_SCHEMA, max_files_per_trigger).dropDuplicates(["review_id"])
-    timed = reviews.select(
-        "review_id", "business_id", "user_id", "date",
-        F.try_to_timestamp(F.trim("date"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("event_time"),
-    ).where(F.col("event_time").isNotNull())
+    """Flags reviews that arrive more than ``delay_days`` behind the newest review that
+    arrived before them: an event-time watermark that advances with every line.
+
+    Arrival order is the order in which files landed (modification time, then path)
+    and, within a file, the row order, read from the file source's ``_metadata``
+    column. The newest earlier time of a line is the greatest of (a) the newest time
+    of all earlier batches, kept as a one-row progress entry per batch, (b) the
+    newest time of the batch's earlier files, from a table with one row per file,
+    and (c) a running maximum over the earlier rows of its own file. Each batch's flagged reviews and progress entry are written under the
+    batch id, so a re-run batch replaces its own output. Returns every flagged review
+    with how many days behind it arrived."""
+    reviews = read_stream(spark, source, REVIEW_SCHEMA, max_files_per_trigger)
+    arrived = reviews.select(
+        "*",
+        F.col("_metadata.file_modification_time").alias("_landed"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_pos"),
+    )
+    timed = (
+        arrived.dropDuplicates(["review_id"])
+        .select(
+            "review_id", "business_id", "user_id", "_landed", "_file", "_pos",
+            F.try_to_timestamp(F.trim("date"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("event_time"),
+        )
+        .where(F.col("event_time").isNotNull())
+    )
     progress_dir = f"{target.rstrip('/')}/progress"
     late_dir = f"{target.rstrip('/')}/late"
 
@@ -129,26 +145,27 @@ def late_review_report(spark: SparkSession, source: str, target: str, checkpoint
         try:
             earlier = session.read.parquet(progress_dir).where(F.col("batch_id") < batch_id)
             newest_before = earlier.agg(F.max("max_event_time")).first()[0]
-        except Exception as err:  # no progress written yet: no watermark
+        except Exception as err:  # no progress written yet: nothing arrived before
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-        if newest_before is not None:
-            watermark = F.lit(newest_before) - F.expr(f"INTERVAL {delay_days} DAYS")
-            late = batch.where(F.col("event_time") < watermark).select(
-                "review_id",
-                "business_id",
-                "user_id",
-                "event_time",
-                F.lit(newest_before).alias("newest_earlier_time"),
-                F.datediff(F.lit(newest_before), "event_time").alias("days_behind"),
+        # One row per file of the batch: bounded by the files a trigger admits.
+        file_max = batch.groupBy("_landed", "_file").agg(F.max("event_time").alias("file_max"))
+        earlier_files = Window.orderBy("_landed", "_file").rowsBetween(Window.unboundedPreceding, -1)
+        before_file = file_max.select("_file", F.max("file_max").over(earlier_files).alias("before_file"))
+        earlier_rows = Window.partitionBy("_file").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+        newest = F.greatest(
+            F.lit(newest_before).cast("timestamp"), F.col("before_file"), F.max("event_time").over(earlier_rows)
+        )
+        flagged = (
+            batch.join(F.broadcast(before_file), "_file")
+            .withColumn("newest_earlier_time", newest)
+            .where(F.col("event_time") < F.col("newest_earlier_time") - F.expr(f"INTERVAL {delay_days} DAYS"))
+            .select(
+                "review_id", "business_id", "user_id", "event_time", "newest_earlier_time",
+                F.datediff("newest_earlier_time", "event_time").alias("days_behind"),
             )
-        else:
-            late = batch.select(
-                "review_id", "business_id", "user_id", "event_time",
-                F.lit(None).cast("timestamp").alias("newest_earlier_time"),
-                F.lit(None).cast("int").alias("days_behind"),
-            ).where(F.lit(False))
-        late.write.mode("overwrite").parquet(f"{late_dir}/batch_id={batch_id}")
+        )
+        flagged.write.mode("overwrite").parquet(f"{late_dir}/batch_id={batch_id}")
         batch.agg(F.max("event_time").alias("max_event_time")).write.mode("overwrite").parquet(
             f"{progress_dir}/batch_id={batch_id}"
         )

@@ -104,20 +104,24 @@ def test_late_review_report_matches_brute_force(spark, work, odd):
     land(spark, reviews, landing, PARTS)
     out = late_review_report(spark, landing, target, ckpt, delay_days=30).toPandas()
 
-    # Brute force: a review is late when its time is more than 30 days before the
-    # newest time of all earlier parts; a repeat of an earlier line is not re-flagged.
-    pdf = reviews.withColumn("_pos", F.monotonically_increasing_id()).toPandas()
-    pdf["part"] = pd.qcut(pdf["_pos"].rank(method="first"), PARTS, labels=False)
+    # Brute force: lines in arrival order; a review (first arrival only) is late when
+    # its time is more than 30 days before the newest time of all earlier lines.
+    pdf = reviews.withColumn("_pos", F.monotonically_increasing_id()).toPandas().sort_values("_pos")
     pdf["t"] = pd.to_datetime(pdf["date"].str.strip(), format="%Y-%m-%d %H:%M:%S", errors="coerce")
-    pdf = pdf.sort_values("_pos").drop_duplicates("review_id")
-    pdf = pdf[pdf["t"].notna()]
-    expected = set()
-    for part in range(1, PARTS):
-        newest = pdf[pdf["part"] < part]["t"].max()
-        rows = pdf[(pdf["part"] == part) & (pdf["t"] < newest - pd.Timedelta(days=30))]
-        expected |= set(rows["review_id"])
+    newest_before = pdf["t"].cummax().ffill().shift(1)
+    pdf["late"] = pdf["t"] < newest_before - pd.Timedelta(days=30)
+    first = pdf.drop_duplicates("review_id")
+    expected = set(first[first["late"] & first["t"].notna()]["review_id"])
     assert set(out["review_id"]) == expected
     assert len(expected) > 0
+    assert (out["days_behind"] > 30).all()
+
+
+def test_late_reviews_found_in_a_single_batch(spark, work, odd):
+    reviews = read_source(spark, odd, "reviews")
+    landing, target, ckpt = (os.path.join(work, d) for d in ("landing", "target", "ckpt"))
+    land(spark, reviews, landing, 1)
+    assert late_review_report(spark, landing, target, ckpt).count() > 0
 
 
 def test_streams_run_with_scale_settings(spark, work, odd):
