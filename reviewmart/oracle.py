@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose result SQL can state, for testing.
+"""Expected-result SQL of the queries whose result SQL can state, for testing.
 
 Each query's SQL lives in a ``.sql`` file named after the query, beside the plan
 module that implements it. The SQL is written for DuckDB over the raw source

@@ -1,4 +1,4 @@
-"""Streaming versions of the review and check-in pipelines.
+"""Streaming versions of the review and check-in jobs.
 
 Sources are folders (or files) of raw lines in Parquet, read with their explicit
 schemas as files arrive. ``trigger`` defaults to ``availableNow``: consume what

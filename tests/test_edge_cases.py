@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
-from reviewmart.plans import locations, staging
+from reviewmart.plans import locations
 from reviewmart.plans.warehouse import Warehouse
 from reviewmart.schemas import ATTRIBUTES, BUSINESS_SCHEMA, CHECKIN_SCHEMA, COMPLIMENT_COLUMNS, REVIEW_SCHEMA, TIP_SCHEMA
 from reviewmart.schemas import USER_SCHEMA

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly the SQL's rows, at two scales
+"""Every query that has expected-result SQL returns exactly the SQL's rows, at two scales
 and on the deliberately dirty copy of the tables."""
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ def dataset(request):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, dataset, name):
+def test_matches_expected_sql(spark, dataset, name):
     folder, con = dataset
     df = getattr(jobs, name)(spark, folder)
     assert_same(df, con, QUERIES[name], name)
@@ -38,6 +38,6 @@ def largest():
 
 
 @pytest.mark.parametrize("name", SPLIT_JOIN_QUERIES)
-def test_split_joins_match_reference_sql(spark, largest, name):
+def test_split_joins_match_expected_sql(spark, largest, name):
     folder, con = largest
     assert_same(getattr(jobs, name)(spark, folder), con, QUERIES[name], name)
