@@ -164,3 +164,21 @@ __all__ = [
     "stage_sources",
     "tip_csv_round_trip",
 ]
+
+
+def load_warehouse_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None,
+                        only=None, mode: str = "append", table_names: dict[str, str] | None = None) -> None:
+    """Writes the chosen warehouse tables into database tables, every dimension before
+    any fact, by batched inserts from all partitions. ``append`` adds rows (a rerun
+    repeats keys, which the database's primary keys reject); ``overwrite`` truncates
+    each table first and keeps its definition."""
+    from reviewmart.sources.jdbc import append_jdbc, overwrite_jdbc
+
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be 'overwrite' or 'append'")
+    chosen = list(only) if only is not None else list(tables)
+    names = table_names or {}
+    write = append_jdbc if mode == "append" else overwrite_jdbc
+    for group in ([t for t in chosen if not t.startswith("fact_")], [t for t in chosen if t.startswith("fact_")]):
+        for name in group:
+            write(tables[name], url, names.get(name, name), properties)

@@ -97,3 +97,19 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def scan_jdbc_staging(spark, url: str, properties: dict[str, str] | None = None, parts: int = 16,
+                      table_names: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Reads the four staged tables from a database, each split into ``parts`` parallel
+    reads by ranges of its user or review id, as the warehouse build's input."""
+    from reviewmart.sources.jdbc import id_range_predicates, scan_jdbc
+
+    names = table_names or {}
+    keys = {"staged_users": "user_id", "staged_friends": "user_id", "staged_elite": "user_id",
+            "staged_reviews": "review_id"}
+    return {
+        table: scan_jdbc(spark, url, names.get(table, table), properties,
+                         predicates=id_range_predicates(key, parts))
+        for table, key in keys.items()
+    }
