@@ -700,3 +700,15 @@ def clean_flag_map(spark: SparkSession, source_dir: str) -> DataFrame:
     kinds = F.array_sort(F.map_keys(F.map_filter(parking, lambda k, v: F.coalesce(v, F.lit(False)))))
     return read_source(spark, source_dir, "businesses").select(
         "business_id", raw.alias("raw"), F.array_join(kinds, ",").alias("true_kinds"))
+
+
+def tip_datamart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tips joined to their business, author and calendar, registered as ``tip_mart``."""
+    wh = _wh(spark, source_dir)
+    return marts.tip_datamart(wh.fact_tip, wh.businesses, wh.user_names, marts.TIP_MART_VIEW,
+                              wh.hot_tip_keys["business_id"], wh.hot_tip_keys["user_id"])
+
+
+def flag_share_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """True, false and unknown counts of every flag attribute per location."""
+    return locations.flag_share_per_location(read_source(spark, source_dir, "businesses"))

@@ -151,3 +151,21 @@ def approx_median_stars_per_city(review_mart: DataFrame, accuracy: int = 10000,
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("stars", 0.5, accuracy).alias("median_stars"),
     )
+
+
+def flag_share_per_location(businesses: DataFrame, by=LOCATION) -> DataFrame:
+    """For each location and flag attribute (cleaned to true, false or unknown): the
+    distinct businesses and how many say true, false or nothing. The 24 flags are
+    unpivoted into rows and counted in one aggregation."""
+    from reviewmart.functions import clean_flag
+    from reviewmart.schemas import FLAG_ATTRIBUTES
+
+    lines = distinct_businesses(businesses, ["business_id", *by, "attributes"])
+    flags = lines.select(*by, *[clean_flag(F.col(f"attributes.{a}")).alias(a) for a in FLAG_ATTRIBUTES])
+    long = flags.unpivot(list(by), list(FLAG_ATTRIBUTES), "attribute", "flag")
+    return long.groupBy(*by, "attribute").agg(
+        F.count(F.lit(1)).alias("business_count"),
+        F.count_if(F.col("flag")).alias("true_count"),
+        F.count_if(~F.col("flag")).alias("false_count"),
+        F.count_if(F.col("flag").isNull()).alias("unknown_count"),
+    )

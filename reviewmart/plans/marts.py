@@ -84,6 +84,29 @@ def checkin_datamart(fact_checkin: DataFrame, businesses: DataFrame, view: str |
     return mart
 
 
+TIP_MART_VIEW = "tip_mart"
+
+
+def tip_datamart(fact_tip: DataFrame, businesses: DataFrame, user_names: DataFrame, view: str | None = TIP_MART_VIEW,
+                 hot_businesses=None, hot_users=None) -> DataFrame:
+    """One row per tip fact with its business name and location, author first name
+    and calendar parts, registered as a temporary view for SQL."""
+    business = distinct_businesses(businesses, ["business_id", "name", "city", "state"]).select(
+        "business_id", F.col("name").alias("business_name"), "city", "state"
+    )
+    users = user_names.select("user_id", "first_name")
+    mart = skew_safe_join(
+        skew_safe_join(fact_tip, business, "business_id", "left", hot_businesses),
+        users, "user_id", "left", hot_users,
+    ).select(
+        "business_id", "user_id", "compliment_count", "text", "business_name", "city", "state", "first_name",
+        *_calendar_columns(),
+    )
+    if view:
+        mart.createOrReplaceTempView(view)
+    return mart
+
+
 def olap_cube(mart: DataFrame, dims, measures: dict, mode: str = "cube") -> DataFrame:
     """Aggregates ``measures`` (name -> aggregate column) over every subset of ``dims``
     (``cube``) or every prefix of them (``rollup``). ``grouping_level`` is a bitmask

@@ -246,10 +246,11 @@ def fact_review(reviews: DataFrame, businesses: DataFrame, users: DataFrame, kee
     return known_reviews(reviews, businesses, users, source_cols, hot_businesses, hot_users).select(*cols)
 
 
-def fact_tip(tips: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
+def fact_tip(tips: DataFrame, businesses: DataFrame, users: DataFrame, hot: dict | None = None) -> DataFrame:
     """One row per distinct tip line whose business and user exist. Tips have no id,
-    so ``tip_key`` hashes the whole line."""
-    hot = hot_keys_by_column(tips, ["business_id", "user_id"])
+    so ``tip_key`` hashes the whole line. ``hot`` holds the hot business and user ids
+    of the raw tips (found from a sample unless given)."""
+    hot = hot if hot is not None else hot_keys_by_column(tips, ["business_id", "user_id"])
     hot_businesses, hot_users = hot["business_id"], hot["user_id"]
     t = tips.distinct()
     t = keep_known(t, "business_id", business_ids(businesses), hot=hot_businesses)
@@ -365,9 +366,14 @@ class Warehouse:
         return fact_review(self._reviews(), self.businesses, self.users, True, self.hot_review_businesses,
                            self.hot_review_users)
 
+    @cached_property
+    def hot_tip_keys(self) -> dict[str, list]:
+        """Business and user ids holding a large share of the tip lines."""
+        return hot_keys_by_column(self.sources["tips"], ["business_id", "user_id"])
+
     @cached_property
     def fact_tip(self) -> DataFrame:
-        return fact_tip(self.sources["tips"], self.businesses, self.users)
+        return fact_tip(self.sources["tips"], self.businesses, self.users, self.hot_tip_keys)
 
     @cached_property
     def dim_date(self) -> DataFrame:
