@@ -298,8 +298,10 @@ class Warehouse:
 
     @cached_property
     def users(self) -> DataFrame:
-        """User ids (distinct) that references must match."""
-        return self.staged["staged_users"].select("user_id")
+        """User ids (distinct) that references must match, read from the id column alone."""
+        if self._staged is not None:
+            return self._staged["staged_users"].select("user_id")
+        return staging.distinct_lines(self.sources["users"], ["user_id"])
 
     @cached_property
     def user_names(self) -> DataFrame:
