@@ -12,7 +12,9 @@ per run for anything else.
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.plans import businesses as biz
@@ -145,13 +147,29 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
     staged = read_staged(spark, write_staged(src["users"], src["reviews"], target))
     wh = Warehouse(src, staged)
-    return loads.table_row_counts(wh.tables(WAREHOUSE_TABLES))
+    with _facts_cached(wh):
+        rows = loads.table_row_counts(wh.tables(WAREHOUSE_TABLES)).collect()
+    # Six counts, one per table.
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the six warehouse tables to Parquet folders, replacing earlier loads."""
     wh = _wh(spark, source_dir)
-    return loads.load_warehouse(spark, wh.tables(WAREHOUSE_TABLES), _stable_dir(spark, "warehouse", source_dir))
+    with _facts_cached(wh):
+        return loads.load_warehouse(spark, wh.tables(WAREHOUSE_TABLES), _stable_dir(spark, "warehouse", source_dir))
+
+
+@contextmanager
+def _facts_cached(wh: Warehouse):
+    """Keeps the check-in and review facts cached while an action uses each of them
+    twice (for the calendar and for themselves), and releases them afterwards."""
+    facts = [wh.fact_checkin.persist(StorageLevel.MEMORY_AND_DISK), wh.fact_review.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        yield
+    finally:
+        for fact in facts:
+            fact.unpersist()
 
 
 # Loads and validation ----------------------------------------------------------------
