@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.session import checkpointed as _checkpointed
 from reviewmart.session import ensure_checkpoint_dir
 
 
@@ -34,8 +35,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
     of its connected component. ``edges`` holds ``(src, dst)`` pairs between vertices
     of ``vertices``; direction is ignored."""
     ensure_checkpoint_dir(vertices.sparkSession)
-    adj = undirected_edges(edges).checkpoint()
-    labels = vertices.select(F.col(vertex).alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
+    adj = _checkpointed(undirected_edges(edges))
+    labels = _checkpointed(vertices.select(F.col(vertex).alias("id")).distinct().withColumn("label", F.col("id")))
     for _ in range(max_rounds):
         # Smallest label among each vertex's neighbours.
         neighbour_min = (
@@ -49,9 +50,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
         )
         # Pointer jumping: take the label of the vertex named by the label.
         parent = step.select(F.col("id").alias("label"), F.col("label").alias("plabel"))
-        jumped = step.join(parent, "label", "left").select(
+        jumped = _checkpointed(step.join(parent, "label", "left").select(
             "id", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
-        ).checkpoint()
+        ))
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.drop("old")
         if changed == 0:

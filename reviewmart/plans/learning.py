@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from reviewmart.operators.joins import join_checked_small
 from reviewmart.operators.keys import dense_keys
-from reviewmart.session import ensure_checkpoint_dir
+from reviewmart.session import checkpointed
 
 # Held-out reviews: those whose id ends in one of these characters.
 HELD_OUT_SUFFIXES = "ABCDEFGH"
@@ -104,8 +104,7 @@ def review_star_predictor(reviews_with_text: DataFrame) -> DataFrame:
     model = fit_star_model(rows.where(~held_out("review_id")))
     # The predictions are written to the checkpoint folder, so the cached training
     # rows and model tables can be released before returning.
-    ensure_checkpoint_dir(rows.sparkSession)
-    predicted = model.predict(rows.where(held_out("review_id"))).checkpoint()
+    predicted = checkpointed(model.predict(rows.where(held_out("review_id"))))
     for cached in (rows, model.lexicon, model.calibration):
         cached.unpersist()
     return predicted
@@ -150,9 +149,8 @@ def business_recommendations(fact_review: DataFrame, k: int = 10, rank: int = 10
     named = unseen.join(users, "user").join(items, "item")
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("business_id"))
     ranked = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    ensure_checkpoint_dir(fact_review.sparkSession)
-    out = ranked.select(
+    out = checkpointed(ranked.select(
         "user_id", "rank", "business_id", F.col("score").cast("double").alias("predicted_stars")
-    ).checkpoint()
+    ))
     matrix.unpersist()
     return out

@@ -35,6 +35,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, which cuts its lineage. It is
+    cached while it is written, because a reliable checkpoint otherwise computes its
+    input twice (once to count it, once to write it)."""
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint()
+    cached.unpersist()
+    return saved
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
