@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.operators.joins import hot_keys, skew_safe_join
 from reviewmart.session import checkpointed as _checkpointed
 from reviewmart.session import ensure_checkpoint_dir
 
@@ -36,11 +37,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
     of ``vertices``; direction is ignored."""
     ensure_checkpoint_dir(vertices.sparkSession)
     adj = _checkpointed(undirected_edges(edges))
+    # A vertex with a huge number of neighbours would put all its edges in one task of
+    # the label lookup; such vertices are split off (at most 100, from a sample).
+    hot = hot_keys(adj, "dst")
     labels = _checkpointed(vertices.select(F.col(vertex).alias("id")).distinct().withColumn("label", F.col("id")))
     for _ in range(max_rounds):
         # Smallest label among each vertex's neighbours.
+        neighbour_labels = labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nlabel")
         neighbour_min = (
-            adj.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nlabel"), "dst")
+            skew_safe_join(adj, neighbour_labels, "dst", "inner", hot)
             .groupBy("src")
             .agg(F.min("nlabel").alias("nmin"))
             .withColumnRenamed("src", "id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.operators.joins import skew_safe_join
 from reviewmart.schemas import INT32_MAX, INT32_MIN
 
 
@@ -21,12 +22,14 @@ def check_primary_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
                       "line_count")
 
 
-def check_foreign_key(child: DataFrame, col: str, parent: DataFrame, parent_col: str, relation: str) -> DataFrame:
+def check_foreign_key(child: DataFrame, col: str, parent: DataFrame, parent_col: str, relation: str,
+                      hot=None) -> DataFrame:
     """Referenced values missing from the parent, with the child rows referring to
-    each. NULL references pass, as in SQL."""
+    each. NULL references pass, as in SQL. Hot referenced values (given, or found in
+    ``child``) are split off the anti join."""
     refs = child.where(F.col(col).isNotNull()).select(F.col(col).alias("missing_id"))
-    keys = parent.select(F.col(parent_col).alias("missing_id"))
-    missing = refs.join(keys, "missing_id", "left_anti")
+    keys = parent.select(F.col(parent_col).alias("missing_id")).distinct()
+    missing = skew_safe_join(refs, keys, "missing_id", "left_anti", hot)
     return missing.groupBy("missing_id").agg(F.count(F.lit(1)).alias("ref_count")).select(
         F.lit(relation).alias("relation"), "missing_id", "ref_count"
     )

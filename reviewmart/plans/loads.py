@@ -16,6 +16,7 @@ from reviewmart.functions import parse_day
 from reviewmart.plans import staging
 from reviewmart.plans.staging import table_row_counts
 from reviewmart.plans.warehouse import WAREHOUSE_TABLES, business_ids, user_ids
+from reviewmart.operators.joins import hot_keys_by_column, keep_known, skew_safe_join
 from reviewmart.plans.writes import write_parquet_tables
 from reviewmart.sources.files import scan_csv, write_csv
 from reviewmart.schemas import TIP_SCHEMA
@@ -81,9 +82,10 @@ def load_review_batch(spark: SparkSession, batch: DataFrame, businesses: DataFra
     Each batch owns its folder and replaces it on every run, so loading a batch
     again, or again after a stop part way (including one that left uncommitted
     files behind), leaves the same rows, and no review id is stored twice."""
+    hot = hot_keys_by_column(batch, ["business_id", "user_id"])
     rows = staging.distinct_reviews(batch, ["review_id", "business_id", "user_id", "stars", "date"])
-    rows = rows.join(business_ids(businesses), "business_id", "left_semi")
-    rows = rows.join(user_ids(users), "user_id", "left_semi")
+    rows = keep_known(rows, "business_id", business_ids(businesses), hot=hot["business_id"])
+    rows = keep_known(rows, "user_id", user_ids(users), hot=hot["user_id"])
     rows = rows.select("review_id", "business_id", "user_id", "stars", parse_day("date").alias("review_date"))
     loaded = _loaded_ids(spark, target_dir, batch_name)
     if loaded is not None:
@@ -120,7 +122,9 @@ def classify_reviews(reviews: DataFrame, businesses: DataFrame, users: DataFrame
     bad_stars, unknown_business and unknown_user, or NULL for a valid review."""
     known_b = business_ids(businesses).withColumn("_b", F.lit(True))
     known_u = user_ids(users).withColumn("_u", F.lit(True))
-    r = staging.distinct_reviews(reviews).join(known_b, "business_id", "left").join(known_u, "user_id", "left")
+    hot = hot_keys_by_column(reviews, ["business_id", "user_id"])
+    r = skew_safe_join(staging.distinct_reviews(reviews), known_b, "business_id", "left", hot["business_id"])
+    r = skew_safe_join(r, known_u, "user_id", "left", hot["user_id"])
     reason = (
         F.when(parse_day("date").isNull(), F.lit("bad_date"))
         .when(F.col("stars").isNull() | ~F.col("stars").between(1, 5), F.lit("bad_stars"))

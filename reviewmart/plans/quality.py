@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.operators.aggregates import preview_rows, profile_table
+from reviewmart.operators.joins import hot_keys_by_column
 from reviewmart.operators.quality import check_column_limits, check_foreign_key, check_not_null, check_primary_key
 from reviewmart.plans.staging import distinct_lines, distinct_reviews
 from reviewmart.schemas import INT_RANGE_COLUMNS, NATURAL_KEYS, TEXT_LENGTH_LIMITS
@@ -30,14 +31,20 @@ def check_foreign_keys(sources: dict[str, DataFrame], friends: DataFrame) -> Dat
     reviews = distinct_reviews(sources["reviews"], ["review_id", "business_id", "user_id"])
     checkins = distinct_lines(sources["checkins"])
     tips = sources["tips"].distinct()
+    # Hot ids come from samples of the raw columns; a check-in line is unique per business.
+    hot_reviews = hot_keys_by_column(sources["reviews"], ["business_id", "user_id"])
+    hot_tips = hot_keys_by_column(sources["tips"], ["business_id", "user_id"])
+    hot_friends = hot_keys_by_column(friends, ["friend_id"])["friend_id"]
     return _union(
         [
-            check_foreign_key(reviews, "business_id", businesses, "business_id", "reviews.business_id"),
-            check_foreign_key(checkins, "business_id", businesses, "business_id", "checkins.business_id"),
-            check_foreign_key(tips, "business_id", businesses, "business_id", "tips.business_id"),
-            check_foreign_key(reviews, "user_id", users, "user_id", "reviews.user_id"),
-            check_foreign_key(tips, "user_id", users, "user_id", "tips.user_id"),
-            check_foreign_key(friends, "friend_id", users, "user_id", "users.friends"),
+            check_foreign_key(reviews, "business_id", businesses, "business_id", "reviews.business_id",
+                              hot_reviews["business_id"]),
+            check_foreign_key(checkins, "business_id", businesses, "business_id", "checkins.business_id", []),
+            check_foreign_key(tips, "business_id", businesses, "business_id", "tips.business_id",
+                              hot_tips["business_id"]),
+            check_foreign_key(reviews, "user_id", users, "user_id", "reviews.user_id", hot_reviews["user_id"]),
+            check_foreign_key(tips, "user_id", users, "user_id", "tips.user_id", hot_tips["user_id"]),
+            check_foreign_key(friends, "friend_id", users, "user_id", "users.friends", hot_friends),
         ]
     )
 

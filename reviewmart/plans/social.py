@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.operators.graph import connected_components
-from reviewmart.operators.joins import attach_counts
+from reviewmart.operators.joins import attach_counts, hot_keys, skew_safe_join
 
 
 def _pairs(edges: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def audit_friend_edges(edges: DataFrame, user_ids: DataFrame) -> DataFrame:
     reciprocal and one-way unordered pairs, and distinct edges to unknown users."""
     directed = edges.groupBy("user_id", "friend_id").agg(F.count(F.lit(1)).alias("mult"))
     known = user_ids.select(F.col("user_id").alias("friend_id")).distinct().withColumn("_known", F.lit(True))
-    directed = directed.join(known, "friend_id", "left")
+    # A popular member is the friend of very many users: split it off the lookup.
+    directed = skew_safe_join(directed, known, "friend_id", "left", hot_keys(edges, "friend_id"))
     edge_stats = directed.agg(
         F.sum("mult").cast("bigint").alias("edge_rows"),
         F.count(F.lit(1)).alias("distinct_edges"),
@@ -72,7 +73,7 @@ def friend_components(user_ids: DataFrame, edges: DataFrame) -> DataFrame:
     users = user_ids.select(F.col("user_id").alias("id")).distinct()
     e = edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst"))
     e = e.join(users.withColumnRenamed("id", "src"), "src", "left_semi")
-    e = e.join(users.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    e = skew_safe_join(e, users.withColumnRenamed("id", "dst"), "dst", "left_semi", hot_keys(e, "dst"))
     comp = connected_components(users, e)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(

@@ -28,7 +28,8 @@ def test_matches_expected_sql(spark, dataset, name):
 
 # At the largest scale the hot-key split of the fact-to-dimension joins takes effect.
 SPLIT_JOIN_QUERIES = ["fact_review", "fact_tip", "fact_checkin", "review_datamart", "checkin_datamart",
-                      "top_businesses_per_location", "visitors_per_location"]
+                      "tip_datamart", "top_businesses_per_location", "visitors_per_location", "check_foreign_keys",
+                      "audit_friend_edges", "quarantine_bad_reviews", "incremental_review_load"]
 
 
 @pytest.fixture(scope="module")

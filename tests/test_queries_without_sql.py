@@ -91,6 +91,14 @@ def test_friend_components_match_union_find(spark, folder):
     assert got == _union_find_components(users, edges)
 
 
+def test_friend_components_with_split_hot_members(spark):
+    folder = data_dir("sf0.1")
+    got = {r.user_id: (r.component_id, r.component_size) for r in jobs.friend_components(spark, folder).collect()}
+    users = [r.user_id for r in jobs.stage_users(spark, folder).select("user_id").collect()]
+    edges = [(r.user_id, r.friend_id) for r in jobs.stage_friends(spark, folder).collect()]
+    assert got == _union_find_components(users, edges)
+
+
 def test_friend_components_on_a_long_chain(spark):
     # A path of 300 users (made up for the test) needs many propagation rounds
     # without pointer jumping.
