@@ -292,7 +292,7 @@ def business_rating_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def elite_vs_regular_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reviews.elite_vs_regular_ratings(wh.fact_review, wh.staged["staged_elite"])
+    return reviews.elite_vs_regular_ratings(wh.fact_review, wh.staged["staged_elite"], wh.hot_review_users)
 
 
 def tips_per_business_month(spark: SparkSession, source_dir: str) -> DataFrame:

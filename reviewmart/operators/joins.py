@@ -56,7 +56,8 @@ def hot_keys_by_column(df: DataFrame, cols, share: float = 0.01, fraction: float
     return out
 
 
-def skew_safe_join(big: DataFrame, keyed: DataFrame, on: str, how: str = "inner", hot=None) -> DataFrame:
+def skew_safe_join(big: DataFrame, keyed: DataFrame, on, how: str = "inner", hot=None,
+                   split_on: str | None = None) -> DataFrame:
     """Joins ``keyed`` (at most one row per key, such as a dimension or a key set) into
     ``big``, splitting off hot keys.
 
@@ -64,13 +65,16 @@ def skew_safe_join(big: DataFrame, keyed: DataFrame, on: str, how: str = "inner"
     keys' rows of ``keyed`` (at most one row per hot key, so the broadcast is as small
     as the hot list); all other rows take the ordinary shuffled join. A key that holds
     a third of ``big`` therefore never lands in one task, whatever the session's
-    adaptive settings."""
-    hot = hot_keys(big, on) if hot is None else list(hot)
+    adaptive settings. For a join on several columns, ``split_on`` names the column
+    whose hot values are split off (its first column by default); ``keyed`` must then
+    hold a bounded number of rows per value of that column."""
+    column = split_on or (on if isinstance(on, str) else on[0])
+    hot = hot_keys(big, column) if hot is None else list(hot)
     if not hot:
         return big.join(keyed, on, how)
-    is_hot = F.col(on).isin(hot)
+    is_hot = F.col(column).isin(hot)
     hot_rows = big.where(is_hot).join(F.broadcast(keyed.where(is_hot)), on, how)
-    cold_rows = big.where(~is_hot | F.col(on).isNull()).join(keyed.where(~is_hot), on, how)
+    cold_rows = big.where(~is_hot | F.col(column).isNull()).join(keyed.where(~is_hot), on, how)
     return hot_rows.unionByName(cold_rows)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewmart.functions import date_key_to_date
+from reviewmart.operators.joins import skew_safe_join
 from reviewmart.plans.staging import distinct_reviews
 
 
@@ -125,9 +126,10 @@ def business_rating_rolling(fact_review: DataFrame, days: int = 90) -> DataFrame
     )
 
 
-def elite_vs_regular_ratings(fact_review: DataFrame, elite: DataFrame) -> DataFrame:
+def elite_vs_regular_ratings(fact_review: DataFrame, elite: DataFrame, hot_users=None) -> DataFrame:
     """Reviews and mean stars per calendar year, split by whether the author was elite
-    in that year."""
+    in that year. ``hot_users`` are members holding a large share of the reviews
+    (found in ``fact_review`` unless given)."""
     years = (
         elite.where(F.col("year").isNotNull())
         .select("user_id", "year")
@@ -137,7 +139,9 @@ def elite_vs_regular_ratings(fact_review: DataFrame, elite: DataFrame) -> DataFr
     dated = fact_review.where(F.col("date_key").isNotNull()).select(
         "user_id", "stars", F.floor(F.col("date_key") / 10000).cast("int").alias("year")
     )
-    flagged = dated.join(years, ["user_id", "year"], "left").fillna(False, subset=["is_elite"])
+    # A hot member's elite years (a few dozen at most) are broadcast to that member's reviews.
+    flagged = skew_safe_join(dated, years, ["user_id", "year"], "left", hot_users, split_on="user_id")
+    flagged = flagged.fillna(False, subset=["is_elite"])
     return flagged.groupBy("year", "is_elite").agg(
         F.count(F.lit(1)).alias("review_count"), F.avg("stars").alias("avg_stars")
     )

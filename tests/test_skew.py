@@ -38,3 +38,13 @@ def test_split_join_detects_by_itself(skewed):
     assert spark_rows(skew_safe_join(big, keyed, "business_id", "left")) == spark_rows(
         big.join(keyed, "business_id", "left")
     )
+
+
+def test_split_on_one_column_of_a_two_column_key(spark):
+    # Made-up reviews of users by year; u0 is hot, and its years are looked up.
+    rows = [("u0" if i % 3 == 0 else f"u{i % 40}", 2010 + i % 5) for i in range(3000)]
+    big = spark.createDataFrame(rows, "user_id string, year int")
+    years = spark.createDataFrame([("u0", 2011, True), ("u0", 2013, True), ("u5", 2012, True)],
+                                  "user_id string, year int, is_elite boolean")
+    split = skew_safe_join(big, years, ["user_id", "year"], "left", ["u0"], split_on="user_id")
+    assert spark_rows(split) == spark_rows(big.join(years, ["user_id", "year"], "left"))
