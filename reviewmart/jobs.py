@@ -142,7 +142,7 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stages users and reviews to Parquet, builds the six warehouse tables from the
     raw businesses and check-ins and the staged tables, and counts their rows."""
     src = read_sources(spark, source_dir)
-    target = _stable_dir(spark, "staged", source_dir)
+    target = _stable_dir(spark, "build-staged", source_dir)
     from reviewmart.plans.staging import write_staged
 
     staged = read_staged(spark, write_staged(src["users"], src["reviews"], target))
