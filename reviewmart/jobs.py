@@ -330,8 +330,7 @@ def attribute_value_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def friend_degree_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _wh(spark, source_dir)
-    return social.friend_degree_distribution(wh.users, wh.staged["staged_friends"])
+    return social.degree_distribution_from_counts(_wh(spark, source_dir).dim_user)
 
 
 def reciprocal_friend_pairs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,6 +29,12 @@ def friend_degree_distribution(user_ids: DataFrame, edges: DataFrame) -> DataFra
     return degrees.groupBy("degree").agg(F.count(F.lit(1)).alias("user_count"))
 
 
+def degree_distribution_from_counts(dim_user: DataFrame) -> DataFrame:
+    """Users per friend-list length, from the user dimension's ``friend_count`` (which
+    counts the same edges, repeats included): one aggregation over one row per user."""
+    return dim_user.groupBy(F.col("friend_count").alias("degree")).agg(F.count(F.lit(1)).alias("user_count"))
+
+
 def reciprocal_friend_pairs(edges: DataFrame) -> DataFrame:
     """Pairs of users who list each other, ``user_a`` before ``user_b`` by bytes."""
     return _pairs(edges).where(F.col("directions") == 2).select("user_a", "user_b")

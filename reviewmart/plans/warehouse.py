@@ -27,7 +27,9 @@ from reviewmart.functions import (
     hash_key,
     parse_day,
     parse_int,
+    parse_staged_date,
     parse_timestamp,
+    clean_tokens,
     row_sum,
     split_tokens,
 )
@@ -113,6 +115,10 @@ def dim_user(staged_users: DataFrame, friends: DataFrame, elite: DataFrame) -> D
     counter makes its sum NULL. The two counts are aggregated before the join."""
     users = attach_counts(staged_users, friends, "user_id", "friend_count")
     users = attach_counts(users, elite, "user_id", "elite_year_count")
+    return _user_columns(users)
+
+
+def _user_columns(users: DataFrame) -> DataFrame:
     return users.select(
         hash_key("user_id").alias("user_key"),
         "user_id",
@@ -128,6 +134,26 @@ def dim_user(staged_users: DataFrame, friends: DataFrame, elite: DataFrame) -> D
     )
 
 
+def token_count(tokens) -> F.Column:
+    """Number of elements of a token array; 0 for a NULL array."""
+    return F.when(tokens.isNull(), F.lit(0)).otherwise(F.size(tokens)).cast("bigint")
+
+
+def dim_user_from_lines(users: DataFrame) -> DataFrame:
+    """:func:`dim_user` straight from raw user lines. A user's friend and elite-year
+    rows are the valid tokens of its own (distinct) line, so their counts are the
+    sizes of the cleaned token lists: no list is exploded, shuffled or joined back."""
+    cols = [c for c in users.columns if c not in ("friends", "elite")]
+    lines = staging.distinct_users(users, [*cols, "friends", "elite"])
+    staged = lines.select(
+        *[c for c in cols if c != "member_since"],
+        parse_staged_date("member_since", bare_year=True).alias("member_since"),
+        token_count(clean_tokens("friends", drop=("None",))).alias("friend_count"),
+        token_count(clean_tokens("elite")).alias("elite_year_count"),
+    )
+    return _user_columns(staged)
+
+
 def calendar(days: DataFrame, col: str = "date") -> DataFrame:
     """Calendar rows for the distinct non-NULL days of ``days``: date key, date,
     calendar parts, ISO week and ISO week-numbering year."""
@@ -324,6 +350,8 @@ class Warehouse:
 
     @cached_property
     def dim_user(self) -> DataFrame:
+        if self._staged is None:
+            return dim_user_from_lines(self.sources["users"])
         return dim_user(self.staged["staged_users"], self.staged["staged_friends"], self.staged["staged_elite"])
 
     @cached_property

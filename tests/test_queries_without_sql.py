@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewmart import jobs
 from reviewmart.plans.learning import held_out
+from tests.compare import spark_rows
 from tests.conftest import data_dir
 
 
@@ -163,3 +164,10 @@ def test_recommendations_are_unreviewed_and_complete(spark, folder):
     for _, group in recs.groupby("user_id"):
         assert sorted(group["rank"]) == list(range(1, len(group) + 1))
         assert group.sort_values("rank").predicted_stars.is_monotonic_decreasing
+
+
+def test_degree_distribution_from_edges_equals_from_counts(spark, folder):
+    from reviewmart.plans.social import friend_degree_distribution
+
+    by_edges = friend_degree_distribution(jobs.stage_users(spark, folder), jobs.stage_friends(spark, folder))
+    assert spark_rows(by_edges) == spark_rows(jobs.friend_degree_distribution(spark, folder))
