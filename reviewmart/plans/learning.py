@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.window import Window
 
-from reviewmart.operators.joins import join_checked_small
+from reviewmart.operators.joins import skew_safe_join
 from reviewmart.operators.keys import dense_keys
 from reviewmart.session import checkpointed
 
@@ -37,19 +37,31 @@ def review_words(reviews: DataFrame, keep=()) -> DataFrame:
     return reviews.select("review_id", *keep, F.explode(words).alias("word"))
 
 
+# Largest lexicon broadcast to every task; a larger one is joined by shuffling on the word.
+MAX_BROADCAST_WORDS = 2_000_000
+
+
 class StarModel:
     """A fitted lexicon and calibration table (both DataFrames)."""
 
-    def __init__(self, lexicon: DataFrame, calibration: DataFrame, splits: list[float], fallback: float):
+    def __init__(self, lexicon: DataFrame, calibration: DataFrame, splits: list[float], fallback: float,
+                 lexicon_rows: int):
         self.lexicon = lexicon
         self.calibration = calibration
         self.splits = splits
         self.fallback = fallback
+        self.lexicon_rows = lexicon_rows
 
     def scores(self, reviews: DataFrame) -> DataFrame:
-        """``(review_id, score)``; words absent from the lexicon count 0."""
+        """``(review_id, score)``; words absent from the lexicon count 0. A lexicon within
+        :data:`MAX_BROADCAST_WORDS` (counted when it was fitted) is broadcast; a larger
+        one is shuffled, with the most frequent words (found from a sample) split off
+        so that a word used in every review does not land in one task."""
         words = review_words(reviews)
-        valued = join_checked_small(words, self.lexicon, "word", "left")
+        if self.lexicon_rows <= MAX_BROADCAST_WORDS:
+            valued = words.join(F.broadcast(self.lexicon), "word", "left")
+        else:
+            valued = skew_safe_join(words, self.lexicon, "word", "left")
         summed = valued.groupBy("review_id").agg(F.sum(F.coalesce("value", F.lit(0.0))).alias("score"))
         return reviews.select("review_id").join(summed, "review_id", "left").fillna(0.0, subset=["score"])
 
@@ -75,7 +87,7 @@ def fit_star_model(train: DataFrame, shrinkage: float = 5.0, bands: int = 20) ->
         .select("word", ((F.col("total") - F.col("n") * F.lit(mean)) / (F.col("n") + F.lit(shrinkage))).alias("value"))
         .persist()
     )
-    model = StarModel(lexicon, None, [], float(median))
+    model = StarModel(lexicon, None, [], float(median), lexicon.count())
     scored = model.scores(train).join(train.select("review_id", "stars"), "review_id").persist(
         StorageLevel.MEMORY_AND_DISK
     )
@@ -90,7 +102,7 @@ def fit_star_model(train: DataFrame, shrinkage: float = 5.0, bands: int = 20) ->
     )
     calibration.count()
     scored.unpersist()
-    return StarModel(lexicon, calibration, splits, float(median))
+    return StarModel(lexicon, calibration, splits, float(median), model.lexicon_rows)
 
 
 def review_star_predictor(reviews_with_text: DataFrame) -> DataFrame:

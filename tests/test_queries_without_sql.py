@@ -171,3 +171,13 @@ def test_degree_distribution_from_edges_equals_from_counts(spark, folder):
 
     by_edges = friend_degree_distribution(jobs.stage_users(spark, folder), jobs.stage_friends(spark, folder))
     assert spark_rows(by_edges) == spark_rows(jobs.friend_degree_distribution(spark, folder))
+
+
+def test_star_model_shuffled_lexicon_gives_the_same_predictions(spark, monkeypatch):
+    from reviewmart.plans import learning
+
+    facts = jobs.fact_review_with_text(spark, data_dir("odd"))
+    broadcast = {r.review_id: r.predicted_stars for r in learning.review_star_predictor(facts).collect()}
+    monkeypatch.setattr(learning, "MAX_BROADCAST_WORDS", 0)
+    shuffled = {r.review_id: r.predicted_stars for r in learning.review_star_predictor(facts).collect()}
+    assert broadcast == shuffled
