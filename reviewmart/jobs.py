@@ -729,3 +729,9 @@ def tip_datamart(spark: SparkSession, source_dir: str) -> DataFrame:
 def flag_share_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """True, false and unknown counts of every flag attribute per location."""
     return locations.flag_share_per_location(read_source(spark, source_dir, "businesses"))
+
+
+def checkin_heatmap_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check-in visits per location, ISO weekday and hour."""
+    wh = _wh(spark, source_dir)
+    return reviews.checkin_heatmap_per_location(wh.fact_checkin_events, wh.businesses)

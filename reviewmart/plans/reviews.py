@@ -184,3 +184,25 @@ def busiest_checkin_day_per_business(fact_checkin: DataFrame) -> DataFrame:
         F.col("best.v").alias("visit_count"),
         "total_visits",
     )
+
+
+def checkin_heatmap_per_location(fact_checkin_events: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Visits per location, ISO weekday and hour, for known businesses. Visits are first
+    counted per business, weekday and hour (at most 168 rows per business), and only
+    those counts meet the business table."""
+    from reviewmart.plans.locations import business_locations
+
+    t = F.col("visit_time")
+    per_business = (
+        fact_checkin_events.where(t.isNotNull() & F.col("business_id").isNotNull())
+        .groupBy(
+            "business_id",
+            ((F.dayofweek(t) + 5) % 7 + 1).cast("int").alias("weekday"),
+            F.hour(t).cast("int").alias("hour"),
+        )
+        .agg(F.count(F.lit(1)).alias("visits"))
+    )
+    located = per_business.join(business_locations(businesses), "business_id")
+    return located.groupBy("state", "city", "weekday", "hour").agg(
+        F.sum("visits").cast("bigint").alias("visit_count"), F.count(F.lit(1)).alias("business_count")
+    )
