@@ -22,7 +22,6 @@ from reviewmart.operators.columns import (
 )
 from reviewmart.operators.joins import (
     attach_counts,
-    join_checked_small,
     keep_known,
     lookup_key_inner,
     lookup_key_left,
@@ -44,7 +43,6 @@ __all__ = [
     "filter_sentinel",
     "flatten_struct",
     "keep_known",
-    "join_checked_small",
     "key_map",
     "lookup_key_inner",
     "lookup_key_left",

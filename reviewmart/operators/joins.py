@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Hot rows are dealt over this many join keys.
+DEALT_OVER = 9973
+
 
 def attach_counts(parent: DataFrame, child: DataFrame, key: str, out: str, child_key: str | None = None) -> DataFrame:
     """Adds the number of child rows per parent key, 0 when there are none."""
@@ -59,23 +62,37 @@ def hot_keys_by_column(df: DataFrame, cols, share: float = 0.01, fraction: float
 def skew_safe_join(big: DataFrame, keyed: DataFrame, on, how: str = "inner", hot=None,
                    split_on: str | None = None) -> DataFrame:
     """Joins ``keyed`` (at most one row per key, such as a dimension or a key set) into
-    ``big``, splitting off hot keys.
-
-    Rows of ``big`` whose key is hot are joined against a broadcast of only the hot
-    keys' rows of ``keyed`` (at most one row per hot key, so the broadcast is as small
-    as the hot list); all other rows take the ordinary shuffled join. A key that holds
-    a third of ``big`` therefore never lands in one task, whatever the session's
-    adaptive settings. For a join on several columns, ``split_on`` names the column
-    whose hot values are split off (its first column by default); ``keyed`` must then
+    ``big``, reading ``big`` once and keeping hot keys out of any single task.
+
+    The hot keys' rows of ``keyed`` (at most one row per hot key, so as few as the hot
+    list) are broadcast. The shuffled join that serves all other keys then deals the hot
+    rows of ``big``, which need nothing more from it, evenly over its tasks: its second
+    join column is 0 in ``keyed`` and a running number in hot rows. ``how`` is inner,
+    left, left_semi or left_anti. For a join on several columns, ``split_on`` names the
+    column whose hot values are meant (its first column by default); ``keyed`` must then
     hold a bounded number of rows per value of that column."""
-    column = split_on or (on if isinstance(on, str) else on[0])
+    keys = [on] if isinstance(on, str) else list(on)
+    column = split_on or keys[0]
     hot = hot_keys(big, column) if hot is None else list(hot)
     if not hot:
         return big.join(keyed, on, how)
-    is_hot = F.col(column).isin(hot)
-    hot_rows = big.where(is_hot).join(F.broadcast(keyed.where(is_hot)), on, how)
-    cold_rows = big.where(~is_hot | F.col(column).isNull()).join(keyed.where(~is_hot), on, how)
-    return hot_rows.unionByName(cold_rows)
+    semi = how in ("left_semi", "left_anti")
+    carried = [] if semi else [c for c in keyed.columns if c not in keys]
+    keyed = keyed.select(*keys).distinct() if semi else keyed
+    is_hot = F.coalesce(F.col(column).isin(hot), F.lit(False))
+    row = F.struct(F.lit(True).alias("_found"), *carried)
+    hot_side = keyed.where(is_hot).select(*keys, row.alias("_hot"))
+    cold_side = keyed.where(~is_hot).select(*keys, row.alias("_cold"), F.pmod(F.hash(column), F.lit(1)).alias("_deal"))
+    deal = F.when(is_hot, (F.monotonically_increasing_id() % DEALT_OVER).cast("int") + 1).otherwise(0)
+    joined = big.join(F.broadcast(hot_side), keys, "left").withColumn("_deal", deal).join(
+        cold_side, [*keys, "_deal"], "left")
+    match = F.coalesce("_hot", "_cold")
+    if how == "left_anti":
+        joined = joined.where(match.isNull())
+    elif how != "left":
+        joined = joined.where(match.isNotNull())
+    others = [c for c in big.columns if c not in keys]
+    return joined.select(*keys, *others, *[match[c].alias(c) for c in carried])
 
 
 def keep_known(df: DataFrame, col: str, known: DataFrame, known_col: str | None = None, hot=None) -> DataFrame:
@@ -92,13 +109,3 @@ def null_unknown(df: DataFrame, col: str, known: DataFrame, known_col: str | Non
     ref = known.select(F.col(known_col or col).alias(col)).distinct().withColumn(flag, F.lit(True))
     joined = skew_safe_join(df, ref, col, "left", hot)
     return joined.withColumn(col, F.when(F.col(flag), F.col(col))).drop(flag)
-
-
-def join_checked_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                       max_rows: int = 2_000_000) -> DataFrame:
-    """Joins ``small`` into ``big``, broadcasting it only after counting it: at most
-    ``max_rows`` rows go to every task, anything larger is shuffled and joined by key
-    (where adaptive execution splits partitions that hot keys make oversized)."""
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
