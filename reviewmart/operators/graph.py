@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.joins import hot_keys, skew_safe_join
+from reviewmart.operators.joins import skew_safe_join
 from reviewmart.session import checkpointed as _checkpointed
 from reviewmart.session import ensure_checkpoint_dir
 
@@ -30,18 +30,26 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     return both.distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id",
-                         max_rounds: int = 200) -> DataFrame:
+def _large_groups(df: DataFrame, col: str, share: float = 0.01, at_least: int = 1000) -> list:
+    """Values of ``col`` that hold at least ``share`` of the rows (so at most ``1/share`` of
+    them) and at least ``at_least`` rows."""
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= at_least)
+    total = df.count() if counts.limit(1).count() else 0
+    return [r[0] for r in counts.where(F.col("n") >= share * total).select(col).collect()] if total else []
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id") -> DataFrame:
     """``(id, component)`` for every vertex, ``component`` being the smallest vertex id
     of its connected component. ``edges`` holds ``(src, dst)`` pairs between vertices
     of ``vertices``; direction is ignored."""
     ensure_checkpoint_dir(vertices.sparkSession)
     adj = _checkpointed(undirected_edges(edges))
     # A vertex with a huge number of neighbours would put all its edges in one task of
-    # the label lookup; such vertices are split off (at most 100, from a sample).
-    hot = hot_keys(adj, "dst")
+    # the label lookup, and a label that most vertices share all of these in one task of the
+    # jump; both are joined through broadcasts of at most 100 rows.
+    hot = _large_groups(adj, "dst")
     labels = _checkpointed(vertices.select(F.col(vertex).alias("id")).distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
+    while True:
         # Smallest label among each vertex's neighbours.
         neighbour_labels = labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nlabel")
         neighbour_min = (
@@ -50,18 +58,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
             .agg(F.min("nlabel").alias("nmin"))
             .withColumnRenamed("src", "id")
         )
-        step = labels.join(neighbour_min, "id", "left").select(
+        step = _checkpointed(labels.join(neighbour_min, "id", "left").select(
             "id", F.col("label").alias("old"), F.least("label", F.coalesce("nmin", "label")).alias("label")
-        )
+        ))
+        if step.where(F.col("label") != F.col("old")).limit(1).count() == 0:
+            break
         # Pointer jumping: take the label of the vertex named by the label.
         parent = step.select(F.col("id").alias("label"), F.col("label").alias("plabel"))
-        jumped = _checkpointed(step.join(parent, "label", "left").select(
-            "id", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
+        labels = _checkpointed(skew_safe_join(step, parent, "label", "left", _large_groups(step, "label")).select(
+            "id", F.least("label", F.coalesce("plabel", "label")).alias("label")
         ))
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.drop("old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return labels.select("id", F.col("label").alias("component"))
