@@ -17,7 +17,6 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +31,8 @@ HOT_SHARE = 0.01
 
 def _digests(batches):
     for batch in batches:
-        texts = pc.ascii_lower(pc.fill_null(batch.column(1).cast(pa.large_string()), ""))
-        digests = [hashlib.sha256(text.as_buffer()).digest() for text in texts]
+        # Lower-casing bytes changes the letters A to Z only.
+        digests = [hashlib.sha256((text or "").encode().lower()).digest() for text in batch.column(1).to_pylist()]
         words = np.frombuffer(b"".join(digests), dtype="<i8").reshape(-1, 4)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([d.hex() for d in digests], pa.string()),
