@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmart.llm.tables import read_table
+from reviewmart.llm.tables import drop_ids, read_table
 from reviewmart.operators.joins import skew_safe_join
 from reviewmart.session import checkpointed
 
@@ -105,3 +105,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def document_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents repeat another document's text, and which copy stays."""
     return exact_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each text, that with the largest id."""
+    return drop_ids(docs, exact_duplicates(docs, id_col, text_col).where(~F.col("kept")), id_col)

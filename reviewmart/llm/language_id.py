@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewmart.llm.tables import read_table
+from reviewmart.llm.tables import drop_ids, read_table
 
 UNDETERMINED = "und"
 N_SLOTS = 1 << 13
@@ -131,7 +131,7 @@ class LanguageModel:
 
     def _decide(self, margins: np.ndarray, letters: np.ndarray) -> tuple[list[str], list[float]]:
         if not self.languages:
-            return [UNDETERMINED] * len(margins), [0.0] * len(margins)
+            return [UNDETERMINED] * len(margins), [1.0 if letter else 0.0 for letter in letters]
         families = list(self.languages)
         of_family = margins[:, :len(families)]
         chance = np.exp(4 * (of_family - of_family.max(axis=1, keepdims=True)))
@@ -156,8 +156,8 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
                          rows_per_language: int = 1500) -> LanguageModel:
     """Learns from at most ``rows_per_language`` rows of each language, those whose ids hash
-    lowest. Rows without a text or language are left out; without any row, the model finds
-    every text undetermined."""
+    lowest. Rows without a text or language are left out; without any row, the model calls
+    every text ``und``, with score 1 if it has a letter."""
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     keys = rows.select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("hash"))
     counts = dict(keys.groupBy("lang").count().collect())
@@ -240,3 +240,11 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents")
     model = train_language_model(docs.where(~is_held_out()))
     return identify_languages(docs, model).select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def keep_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without those whose language can't be told because they hold no letter. The
+    model learns from their own labels, where there are any; without labels, none can be told
+    apart and every document with a letter stays."""
+    found = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
+    return drop_ids(docs, found.where((F.col("lang_pred") == UNDETERMINED) & (F.col("score") == 0.0)))
