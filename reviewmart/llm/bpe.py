@@ -26,6 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from reviewmart.llm.tables import read_table
 
@@ -186,7 +187,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", k
 
     schema = docs.select(*kept).schema
     if keep_ids:
-        schema = schema.add("token_ids", "array<int>")
+        schema = schema.add("token_ids", ArrayType(IntegerType()))
     schema = schema.add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
     return docs.select(*[F.col(f"`{c}`") for c in kept], text_col).mapInArrow(encode, schema)
 
