@@ -31,7 +31,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 from reviewmart.llm.tables import read_table
 
 #: Words, and pieces between white space, that a worker process remembers before it starts anew.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 200_000
 
 # The white space of Unicode's White_Space property.
 _SOLID = re.compile("[^\t-\r \x85\xa0  -     　]+")

@@ -23,7 +23,7 @@ from reviewmart.llm.tables import drop_ids, read_table
 UNDETERMINED = "und"
 N_SLOTS = 1 << 13
 #: Characters handled at a time.
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 #: Families of common languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
