@@ -8,7 +8,7 @@ changed since they were queued are skipped. Decoding joins the vocabulary's stri
 single spaces, as the library does for a file that names no decoder.
 
 White space never belongs to a token, so texts are cut at white space and each distinct
-piece is encoded once per worker process, in a memory of bounded size.
+piece is encoded once per task, in a memory of bounded size.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from reviewmart.llm.tables import read_table
 
-#: Words, and pieces between white space, that a worker process remembers before it starts anew.
-MAX_REMEMBERED = 200_000
+#: Words, and pieces between white space, that a task remembers before it starts anew.
+MAX_REMEMBERED = 300_000
 
 # The white space of Unicode's White_Space property.
 _SOLID = re.compile("[^\t-\r \x85\xa0  -     　]+")
@@ -184,6 +184,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", k
                 values = pa.Array.from_buffers(pa.int32(), sum(counts), [None, pa.py_buffer(b"".join(ids))])
                 columns.insert(0, pa.ListArray.from_arrays(offsets, values))
             yield pa.RecordBatch.from_arrays(batch.columns[:-1] + columns, [*kept, *made[0 if keep_ids else 1:]])
+        own.words.clear()
+        own.pieces.clear()
 
     schema = docs.select(*kept).schema
     if keep_ids:

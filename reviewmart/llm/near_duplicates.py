@@ -22,6 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +38,10 @@ BLOCK = 2000
 
 
 def _send_hashes(n_ranges: int):
-    """Per block of documents and hash range: the hashes that one document of the block has,
-    with its id, then those that several have, without. A further row has what the block
-    knows by itself: each document's set size and how many of its hashes others here share."""
+    """Per block of documents and hash range: how many hashes only one document of the block
+    has, by document, and these hashes in the same order, then those that several have. A
+    further row has what the block knows by itself: its ids, set sizes and how many of each
+    document's hashes others here share. A block is named by its first id."""
     def send(batches):
         for ids, texts in text_blocks(batches):
             ids, sets = ids.to_numpy(), shingle_sets(texts)
@@ -52,9 +54,8 @@ def _send_hashes(n_ranges: int):
             own = np.zeros(len(hashes), dtype=bool)
             own[order[alone]] = True
             known = np.bincount(row[~own], minlength=len(sets))
-            rows = [(int(ids[0]) % n_ranges, ids.tobytes(), known.astype("<i8").tobytes(), sizes.astype("<i8").tobytes())]
-            single, several = hashes[own], ranked[opens & ~alone]
-            owners = ids[row[own]]
+            rows = [(int(ids[0]) % n_ranges, ids.tobytes(), np.stack([sizes, known]).astype("<i8").tobytes())]
+            single, several, owner = hashes[own], ranked[opens & ~alone], row[own]
             target, target_several = single % np.uint64(n_ranges), several % np.uint64(n_ranges)
             by_target, by_several = np.argsort(target, kind="stable"), np.argsort(target_several, kind="stable")
             cuts = np.searchsorted(target[by_target], np.arange(n_ranges + 1))
@@ -63,47 +64,59 @@ def _send_hashes(n_ranges: int):
                 mine, shared = by_target[cuts[n]:cuts[n + 1]], by_several[cuts_several[n]:cuts_several[n + 1]]
                 if len(mine) or len(shared):
                     short = np.concatenate([single[mine], several[shared]]) >> np.uint64(32)
-                    rows.append((n, owners[mine].tobytes(), short.astype("<u4").tobytes(), None))
+                    counts = np.bincount(owner[mine], minlength=len(sets))
+                    rows.append((n, counts.astype("<u4").tobytes(), short.astype("<u4").tobytes()))
+            ranges, firsts, seconds = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                ["range", "ids", "hashes", "sizes"])
+                [pa.array(ranges, pa.int32()), pa.array([int(ids[0])] * len(rows), pa.int64()),
+                 pa.array(firsts, pa.binary()), pa.array(seconds, pa.binary()), pa.array([True] + [False] * (len(rows) - 1))],
+                ["range", "block", "docs", "hashes", "known"])
     return send
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    """Of one hash range: how many hashes of each document another document has too."""
-    ids, sizes, shared, owners, hashes = [], [], [], [], []
-    for own, values, size in zip(*(table[c].to_pylist() for c in ("ids", "hashes", "sizes"))):
-        own = np.frombuffer(own, dtype="<i8")
-        if size is not None:
-            ids.append(own)
-            shared.append(np.frombuffer(values, dtype="<i8"))
-            sizes.append(np.frombuffer(size, dtype="<i8"))
-            continue
-        values = np.frombuffer(values, dtype="<u4")
-        hashes.append(values)
-        owners.append(np.append(own, np.full(len(values) - len(own), -1)))  # those without an owner stand last
-    if hashes:
-        hashes, owners = np.concatenate(hashes), np.concatenate(owners)
-        order = np.argsort(hashes)
-        ranked = hashes[order]
-        same = ranked[1:] == ranked[:-1]
-        repeated = np.append(False, same) | np.append(same, False)
-        found = owners[order[repeated[:len(ranked)]]]
-        docs, counts = np.unique(found[found >= 0], return_counts=True)
-        ids.append(docs)
-        shared.append(counts)
-        sizes.append(np.zeros(len(docs), dtype=np.int64))
-    return pa.table({"id": np.concatenate(ids), "size": np.concatenate(sizes), "shared": np.concatenate(shared)})
+    """Of one hash range: by block, how many hashes of each document another document has too.
+    What a block knows by itself passes through."""
+    known = table.filter(table["known"]).select(["block", "docs", "hashes"])
+    table = table.filter(pc.invert(table["known"]))
+    if not table.num_rows:
+        return known
+    counts = [np.frombuffer(c, dtype="<u4") for c in table["docs"].to_pylist()]
+    hashes = [np.frombuffer(h, dtype="<u4") for h in table["hashes"].to_pylist()]
+    together = np.concatenate(hashes)
+    order = np.argsort(together)
+    ranked = together[order]
+    same = ranked[1:] == ranked[:-1]
+    repeated = np.zeros(len(together), dtype=bool)
+    repeated[order] = np.append(False, same) | np.append(same, False)
+    found, start = [], 0
+    for held, own in zip(counts, hashes):
+        owner = np.repeat(np.arange(len(held)), held)
+        shared = np.bincount(owner[repeated[start:start + len(owner)]], minlength=len(held))
+        found.append(shared.astype("<u4").tobytes())
+        start += len(own)
+    counted = pa.table({"block": table["block"], "docs": pa.nulls(len(found), pa.binary()), "hashes": pa.array(found, pa.binary())})
+    return pa.concat_tables([known, counted.cast(known.schema)])
+
+
+def _sum_block(table: pa.Table) -> pa.Table:
+    """The documents of one block with set size and shared hashes, from all ranges."""
+    known = table.filter(table["docs"].is_valid())
+    ids = np.frombuffer(known["docs"][0].as_py(), dtype="<i8")
+    sizes, shared = np.frombuffer(known["hashes"][0].as_py(), dtype="<i8").reshape(2, -1)
+    shared = shared.copy()
+    for counts in table.filter(table["docs"].is_null())["hashes"].to_pylist():
+        shared += np.frombuffer(counts, dtype="<u4")
+    return pa.table({"id": ids, "size": sizes, "shared": shared})
 
 
 def shared_shingles(docs: DataFrame) -> DataFrame:
     """``(id, size, shared)`` per document of ``(id, text)``: its number of distinct shingles,
     and how many of them other documents have (a few more where short hashes coincide)."""
     n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = docs.mapInArrow(_send_hashes(n_ranges), "range int, ids binary, hashes binary, sizes binary")
-    return sent.groupBy("range").applyInArrow(_count_shared, "id long, size long, shared long").groupBy("id").agg(
-        F.sum("size").alias("size"), F.sum("shared").alias("shared"))
+    sent = docs.mapInArrow(_send_hashes(n_ranges), "range int, block long, docs binary, hashes binary, known boolean")
+    return sent.groupBy("range").applyInArrow(_count_shared, "block long, docs binary, hashes binary").groupBy("block").applyInArrow(
+        _sum_block, "id long, size long, shared long")
 
 
 def _sets(batches):

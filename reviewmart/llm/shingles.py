@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 #: Bytes of text hashed at a time; texts are never cut, their words are.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _SOLID = np.ones(256, dtype=bool)
 _SOLID[[0x20, *range(0x09, 0x0E)]] = False
@@ -83,7 +83,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return sets
 
 
-def text_blocks(batches, most_bytes: int = 4 << 20):
+def text_blocks(batches, most_bytes: int = 2 << 20):
     """``(ids, texts)`` of an (id, text) stream in blocks of about ``most_bytes`` of text."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
