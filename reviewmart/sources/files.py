@@ -49,6 +49,7 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "lineSep": "\n",  # else the first line break found, perhaps inside a text, would set it
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": _EMPTY_MARKER,

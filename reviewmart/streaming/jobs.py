@@ -25,7 +25,7 @@ from reviewmart.schemas import CHECKIN_SCHEMA, REVIEW_SCHEMA
 from reviewmart.streaming.sinks import changelog_writer, latest_values
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -44,7 +44,7 @@ def _run(writer, trigger_interval: str | None) -> None:
 
 
 def review_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
-                  max_files_per_trigger: int | None = 1, trigger_interval: str | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, trigger_interval: str | None = None) -> DataFrame:
     """Appends each review id once to the staged review table at ``target`` (Parquet),
     with its date typed as in staging. The file sink commits each micro-batch in
     its own log, so a batch re-run after a restart is never written twice."""
@@ -56,7 +56,7 @@ def review_ingest(spark: SparkSession, source: str, target: str, checkpoint: str
 
 
 def daily_review_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        max_files_per_trigger: int | None = 1, trigger_interval: str | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, trigger_interval: str | None = None) -> DataFrame:
     """Reviews and summed stars per review day, counting late reviews too. Returns
     the current value of every day."""
     reviews = read_stream(spark, source, REVIEW_SCHEMA, max_files_per_trigger).dropDuplicates(["review_id"])
@@ -73,7 +73,7 @@ def daily_review_counts(spark: SparkSession, source: str, target: str, checkpoin
 
 
 def checkin_daily_counts(spark: SparkSession, source: str, businesses: DataFrame, target: str, checkpoint: str,
-                         max_files_per_trigger: int | None = 1, trigger_interval: str | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, trigger_interval: str | None = None) -> DataFrame:
     """Visits per known business (NULL for unknown ones) and day from check-in lines.
     Each line is matched to the fixed business table once, before it is exploded."""
     lines = read_stream(spark, source, CHECKIN_SCHEMA, max_files_per_trigger).dropDuplicates(["business_id"])
@@ -91,7 +91,7 @@ def checkin_daily_counts(spark: SparkSession, source: str, businesses: DataFrame
 
 
 def business_running_rating(spark: SparkSession, source: str, businesses: DataFrame, users: DataFrame, target: str,
-                            checkpoint: str, max_files_per_trigger: int | None = 1,
+                            checkpoint: str, max_files_per_trigger: int | None = None,
                             trigger_interval: str | None = None) -> DataFrame:
     """Review count and mean stars per business over distinct rated reviews whose
     business and user exist, kept current as reviews arrive."""
@@ -109,7 +109,7 @@ def business_running_rating(spark: SparkSession, source: str, businesses: DataFr
 
 
 def late_review_report(spark: SparkSession, source: str, target: str, checkpoint: str, delay_days: int = 30,
-                       max_files_per_trigger: int | None = 1, trigger_interval: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, trigger_interval: str | None = None) -> DataFrame:
     """Flags reviews that arrive more than ``delay_days`` behind the newest review that
     arrived before them: an event-time watermark that advances with every line.
 
