@@ -153,21 +153,25 @@ def _tree_links(percent: int):
 def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """``(src, dst)`` links that join the similar sets of every group of candidates."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    total = groups.count()
-    hot = [r[0] for r in sizes.where(F.col("members") >= max(BLOCK, total / 100)).select("component").collect()]
-    members = sets.join(groups, "id").select("id", "shingles", "component")
-    # A component's id is that of its first set.
-    firsts = members.where("id = component").select("component", F.col("shingles").alias("first_set")).join(sizes, "component").select(
-        "component", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"),
-        F.when(F.col("members") > BLOCK, F.col("first_set")).alias("first_set"))
-    placed = skew_safe_join(members, firsts, "component", "inner", hot)
+    large = sizes.where(F.col("members") > BLOCK)
+    hot = [r[0] for r in large.where(F.col("members") >= groups.count() / 100).select("component").collect()]
+    blocks = large.select("component", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
+    members = sets.join(skew_safe_join(groups, blocks, "component", "left", hot), "id")
+    whole = members.where("blocks IS NULL").select("id", "component", "shingles", F.lit(False).alias("joined"), F.lit(0).alias("block"))
+
+    # Only groups of several blocks need their first set; a component's id is that of its first set.
+    firsts = keep_ids(sets, large.select(F.col("component").alias("id")), "id").select(
+        F.col("id").alias("component"), F.col("shingles").alias("first_set"))
+    split = skew_safe_join(members.where("blocks IS NOT NULL"), firsts, "component", "inner", hot)
     common = F.size(F.array_intersect("shingles", "first_set"))
-    joined = F.coalesce((100 + percent) * common >= percent * (F.size("shingles") + F.size("first_set")), F.lit(False))
+    joined = (100 + percent) * common >= percent * (F.size("shingles") + F.size("first_set"))
     own_block = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    blocks = F.when(F.col("joined") | (F.col("blocks") == 1), own_block).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = checkpointed(placed.withColumn("joined", joined).select("id", "component", "shingles", "joined", F.explode(blocks).alias("block")))
-    within = placed.groupBy("component", "block").applyInArrow(_tree_links(percent), "src long, dst long")
-    return within.unionByName(placed.where("joined").select(F.col("id").alias("src"), F.col("component").alias("dst"))).where("src != dst")
+    placed = F.when(F.col("joined"), own_block).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
+    split = split.withColumn("joined", joined).select("id", "component", "shingles", "joined", F.explode(placed).alias("block"))
+
+    dealt = checkpointed(whole.unionByName(split))
+    within = dealt.groupBy("component", "block").applyInArrow(_tree_links(percent), "src long, dst long")
+    return within.unionByName(dealt.where("joined").select(F.col("id").alias("src"), F.col("component").alias("dst"))).where("src != dst")
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
