@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewmart.plans import businesses as biz
 from reviewmart.plans import loads, locations, marts, quality, reviews, social
 from reviewmart.plans.staging import read_staged
-from reviewmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from reviewmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse, counted_users
 from reviewmart.session import checkpoint_root, new_work_dir
 from reviewmart.sources.files import read_source, read_sources
 
@@ -29,9 +29,12 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse.from_dir(spark, source_dir)
 
 
-def _review_mart(wh: Warehouse, view: str | None = None) -> DataFrame:
-    return marts.review_datamart(wh.fact_review, wh.businesses, wh.user_names, view, wh.hot_review_businesses,
-                                 wh.hot_review_users)
+def _located_reviews(wh: Warehouse) -> DataFrame:
+    return locations.located_reviews(wh.fact_review, wh.businesses, wh.hot_review_businesses)
+
+
+def _monthly_reviews(wh: Warehouse) -> DataFrame:
+    return marts.monthly_reviews(wh.fact_review, wh.businesses)
 
 
 def _stable_dir(spark: SparkSession, purpose: str, source_dir: str) -> str:
@@ -219,26 +222,28 @@ def visitors_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_reviewers_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return locations.top_reviewers_per_city(_review_mart(_wh(spark, source_dir)))
+    return locations.top_reviewers_per_city(_located_reviews(_wh(spark, source_dir)))
 
 
 def monthly_reviews_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return locations.monthly_reviews_per_city(_review_mart(_wh(spark, source_dir)))
+    return locations.monthly_reviews_per_city(_monthly_reviews(_wh(spark, source_dir)))
 
 
 def approx_distinct_reviewers_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return locations.approx_distinct_reviewers_per_city(_review_mart(_wh(spark, source_dir)))
+    return locations.approx_distinct_reviewers_per_city(_located_reviews(_wh(spark, source_dir)))
 
 
 def approx_median_stars_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return locations.approx_median_stars_per_city(_review_mart(_wh(spark, source_dir)))
+    return locations.approx_median_stars_per_city(_located_reviews(_wh(spark, source_dir)))
 
 
 # Datamarts and cubes -------------------------------------------------------------
 
 
 def review_datamart(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _review_mart(_wh(spark, source_dir), view=marts.REVIEW_MART_VIEW)
+    wh = _wh(spark, source_dir)
+    return marts.review_datamart(wh.fact_review, wh.businesses, wh.user_names, marts.REVIEW_MART_VIEW,
+                                 wh.hot_review_businesses, wh.hot_review_users)
 
 
 def checkin_datamart(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,11 +252,11 @@ def checkin_datamart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.review_cube(_review_mart(_wh(spark, source_dir)))
+    return marts.review_cube(_monthly_reviews(_wh(spark, source_dir)))
 
 
 def review_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.review_rollup(_review_mart(_wh(spark, source_dir)))
+    return marts.review_rollup(_monthly_reviews(_wh(spark, source_dir)))
 
 
 def checkin_cube(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,7 +335,7 @@ def attribute_value_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def friend_degree_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return social.degree_distribution_from_counts(_wh(spark, source_dir).dim_user)
+    return social.degree_distribution_from_counts(counted_users(read_source(spark, source_dir, "users"), ["user_id"]))
 
 
 def reciprocal_friend_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -467,7 +472,8 @@ def category_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_signup_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return social.user_signup_cohorts(_wh(spark, source_dir).dim_user)
+    users = counted_users(read_source(spark, source_dir, "users"), ["user_id", "member_since", "review_count"])
+    return social.user_signup_cohorts(users.withColumnRenamed("member_since", "created_date"))
 
 
 # Generic operators on the source tables ----------------------------------------------
@@ -551,7 +557,7 @@ def key_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """The user natural-key to surrogate-key map of the user dimension."""
     from reviewmart.operators import key_map as keys
 
-    return keys(_wh(spark, source_dir).dim_user, "user_id", "user_key")
+    return keys(surrogate_key(spark, source_dir), "user_id", "user_key")
 
 
 def attach_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -735,3 +741,14 @@ def checkin_heatmap_per_location(spark: SparkSession, source_dir: str) -> DataFr
     """Check-in visits per location, ISO weekday and hour."""
     wh = _wh(spark, source_dir)
     return reviews.checkin_heatmap_per_location(wh.fact_checkin_events, wh.businesses)
+
+
+def reviewer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of the reviewers who started in a year still write in each later year."""
+    return reviews.reviewer_retention(_wh(spark, source_dir).fact_review)
+
+
+def audit_declared_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared review counts and mean stars against those of the delivered reviews."""
+    src = read_sources(spark, source_dir)
+    return quality.audit_declared_ratings(src["businesses"], src["users"], src["reviews"])

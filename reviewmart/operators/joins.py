@@ -27,9 +27,10 @@ def lookup_key_left(fact: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     return fact.join(keys, on, "left")
 
 
-def lookup_key_inner(fact: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Adds the keys of a key map, dropping fact rows that have no match."""
-    return fact.join(keys, on, "inner")
+def lookup_key_inner(fact: DataFrame, keys: DataFrame, on: str, hot=None) -> DataFrame:
+    """Adds the keys of a key map, dropping fact rows that have no match. Hot keys (given,
+    or found in ``fact``) are split off as in :func:`skew_safe_join`."""
+    return skew_safe_join(fact, keys, on, "inner", hot)
 
 
 def hot_keys(df: DataFrame, col: str, share: float = 0.01, fraction: float = 0.05, seed: int = 17,

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewmart.functions import clean_flag_map, clean_tokens, has_true_entry
+from reviewmart.operators.joins import skew_safe_join
+from reviewmart.plans.marts import review_measures
 from reviewmart.plans.warehouse import distinct_businesses
 
 LOCATION = ("state", "city")
@@ -120,33 +122,38 @@ def visitors_per_location(
     return _null_safe_left(out, reviewers, by, "reviewer_count").select(*by, "visit_count", "reviewer_count")
 
 
-def top_reviewers_per_city(review_mart: DataFrame, k: int = 3, by=LOCATION) -> DataFrame:
+def located_reviews(fact_review: DataFrame, businesses: DataFrame, hot_businesses=None) -> DataFrame:
+    """Author, stars and location of every review."""
+    reviews = fact_review.select("business_id", "user_id", "stars")
+    return skew_safe_join(reviews, business_locations(businesses), "business_id", "inner", hot_businesses)
+
+
+def top_reviewers_per_city(reviews: DataFrame, k: int = 3, by=LOCATION) -> DataFrame:
     """The ``k`` users with the most reviews of each location's businesses, ties broken
     by user id. Counts are aggregated per (location, user) before ranking."""
-    per_user = review_mart.groupBy(*by, "user_id").agg(F.count(F.lit(1)).alias("review_count"))
+    per_user = reviews.groupBy(*by, "user_id").agg(F.count(F.lit(1)).alias("review_count"))
     order = Window.partitionBy(*by).orderBy(F.desc("review_count"), F.asc("user_id"))
     ranked = per_user.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select(*by, "rank", "user_id", "review_count")
 
 
-def monthly_reviews_per_city(review_mart: DataFrame, by=LOCATION) -> DataFrame:
-    """Reviews and mean stars per location and calendar month with reviews."""
-    dated = review_mart.where(F.col("date").isNotNull())
-    return dated.groupBy(*by, F.trunc("date", "month").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("review_count"), F.avg("stars").alias("avg_stars")
-    )
+def monthly_reviews_per_city(months: DataFrame, by=LOCATION) -> DataFrame:
+    """Reviews and mean stars per location and calendar month with reviews, from
+    :func:`reviewmart.plans.marts.monthly_reviews`."""
+    measures = [measure.alias(name) for name, measure in review_measures().items()]
+    return months.where(F.col("month_start").isNotNull()).groupBy(*by, "month_start").agg(*measures)
 
 
-def approx_distinct_reviewers_per_city(review_mart: DataFrame, rsd: float = 0.01, by=LOCATION) -> DataFrame:
+def approx_distinct_reviewers_per_city(reviews: DataFrame, rsd: float = 0.01, by=LOCATION) -> DataFrame:
     """HyperLogLog++ estimate of distinct reviewers per location. Each task keeps a
     fixed-size sketch per location, so a hot location costs no more than a cold one."""
-    return review_mart.groupBy(*by).agg(F.approx_count_distinct("user_id", rsd).alias("approx_reviewers"))
+    return reviews.groupBy(*by).agg(F.approx_count_distinct("user_id", rsd).alias("approx_reviewers"))
 
 
-def approx_median_stars_per_city(review_mart: DataFrame, accuracy: int = 10000, by=LOCATION) -> DataFrame:
+def approx_median_stars_per_city(reviews: DataFrame, accuracy: int = 10000, by=LOCATION) -> DataFrame:
     """Exact count and approximate median stars per location; the quantile sketch's
     rank error is at most ``1/accuracy`` of the group size."""
-    rated = review_mart.where(F.col("stars").isNotNull())
+    rated = reviews.where(F.col("stars").isNotNull())
     return rated.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("stars", 0.5, accuracy).alias("median_stars"),

@@ -118,24 +118,39 @@ def olap_cube(mart: DataFrame, dims, measures: dict, mode: str = "cube") -> Data
     return grouped.agg(*aggs).select(*dims, "grouping_level", *measures.keys())
 
 
-def review_cube(review_mart: DataFrame) -> DataFrame:
-    """Review counts and mean stars over every subset of (state, city, year)."""
-    return olap_cube(
-        review_mart,
-        ["state", "city", "year"],
-        {"review_count": F.count(F.lit(1)), "avg_stars": F.avg("stars")},
-        "cube",
+def monthly_reviews(fact_review: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Reviews, rated reviews and summed stars per business and month (NULL for undated
+    reviews), with the business's location. Reviews are summed before they meet the
+    business table, so a business adds at most one row per month to the join."""
+    month = F.trunc(date_key_to_date("date_key"), "month")
+    months = fact_review.groupBy("business_id", month.alias("month_start")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count("stars").alias("rated"), F.sum("stars").alias("stars_sum")
+    )
+    parts = date_parts(F.col("month_start"))
+    return months.join(distinct_businesses(businesses, ["business_id", "city", "state"]), "business_id").select(
+        "state", "city", "month_start", parts["year"].alias("year"), parts["month"].alias("month"),
+        "reviews", "rated", "stars_sum",
     )
 
 
-def review_rollup(review_mart: DataFrame) -> DataFrame:
-    """Review counts and mean stars along state > city > year > month."""
-    return olap_cube(
-        review_mart,
-        ["state", "city", "year", "month"],
-        {"review_count": F.count(F.lit(1)), "avg_stars": F.avg("stars")},
-        "rollup",
-    )
+def review_measures() -> dict:
+    """Review count and mean stars over rows of :func:`monthly_reviews`."""
+    return {
+        "review_count": F.sum("reviews").cast("bigint"),
+        "avg_stars": F.try_divide(F.sum("stars_sum"), F.sum("rated")),
+    }
+
+
+def review_cube(months: DataFrame) -> DataFrame:
+    """Review counts and mean stars over every subset of (state, city, year), from
+    :func:`monthly_reviews`."""
+    return olap_cube(months, ["state", "city", "year"], review_measures(), "cube")
+
+
+def review_rollup(months: DataFrame) -> DataFrame:
+    """Review counts and mean stars along state > city > year > month, from
+    :func:`monthly_reviews`."""
+    return olap_cube(months, ["state", "city", "year", "month"], review_measures(), "rollup")
 
 
 def checkin_cube(checkin_mart: DataFrame) -> DataFrame:

@@ -71,16 +71,17 @@ def profile_sources(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def source_duplicate_lines(sources: dict[str, DataFrame]) -> DataFrame:
-    """Lines, distinct lines and repeated lines per source table."""
+    """Lines, distinct lines and repeated lines per source table. Lines are compared by a
+    digest of all their columns, so no text or list is shuffled."""
     frames = []
     for name, df in sources.items():
-        lines = df.agg(F.count(F.lit(1)).alias("line_count"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_line_count"))
-        both = lines.unionByName(distinct, allowMissingColumns=True).agg(
-            F.max("line_count").alias("line_count"), F.max("distinct_line_count").alias("distinct_line_count")
+        digests = df.select(F.md5(F.to_json(F.struct("*"))).alias("digest"))
+        copies = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"))
+        counts = copies.agg(
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("line_count"), F.count(F.lit(1)).alias("distinct_line_count")
         )
         frames.append(
-            both.select(
+            counts.select(
                 F.lit(name).alias("table_name"),
                 "line_count",
                 "distinct_line_count",
@@ -128,6 +129,25 @@ def warehouse_control_totals(sources: dict[str, DataFrame], fact_checkin: DataFr
     )
 
 
+def audit_declared_ratings(businesses: DataFrame, users: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The review count and mean stars that each business and member declares, next to
+    those of the delivered reviews naming it, whether or not the review's other party is
+    known. Reviews are summed per id before they meet the declarations."""
+    declared = distinct_lines(businesses, ["business_id", "review_count", "stars"]).select(
+        F.lit("business").alias("entity"), F.col("business_id").alias("id"),
+        F.col("review_count").alias("declared_count"), F.col("stars").alias("declared_stars"),
+    ).union(distinct_lines(users, ["user_id", "review_count", "average_stars"]).select(F.lit("user"), "*"))
+    delivered = distinct_reviews(reviews, ["review_id", "business_id", "user_id", "stars"])
+    named = F.create_map(F.lit("business"), F.col("business_id"), F.lit("user"), F.col("user_id"))
+    actual = delivered.select("stars", F.explode(named).alias("entity", "id")).groupBy("entity", "id").agg(
+        F.count(F.lit(1)).alias("actual_count"), F.avg("stars").alias("actual_stars")
+    )
+    return declared.join(actual, ["entity", "id"], "left").fillna(0, subset=["actual_count"])
+
+
 def preview_reviews(reviews: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` distinct review lines with the smallest review ids (byte order)."""
-    return preview_rows(distinct_reviews(reviews), n, order_by=["review_id"])
+    """The ``n`` distinct review lines with the smallest review ids (byte order). The ids
+    are found first; only their ``n`` reviews' lines are then fetched whole."""
+    first = preview_rows(reviews.select(F.col("review_id").alias("first_id")).distinct(), n)
+    lines = reviews.join(F.broadcast(first), F.col("review_id").eqNullSafe(F.col("first_id")), "left_semi")
+    return preview_rows(distinct_reviews(lines), n, order_by=["review_id"])

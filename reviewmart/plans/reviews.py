@@ -20,7 +20,7 @@ from reviewmart.plans.staging import distinct_reviews
 def review_length_by_stars(reviews: DataFrame) -> DataFrame:
     """Per stars value (NULL included): distinct reviews, reviews with text, and the
     mean and maximum text length in code points."""
-    r = distinct_reviews(reviews, ["review_id", "stars", "text"]).select("stars", F.length("text").alias("length"))
+    r = distinct_reviews(reviews, ["review_id", "stars", F.length("text").alias("length")])
     return r.groupBy("stars").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.count("length").alias("text_count"),
@@ -32,8 +32,7 @@ def review_length_by_stars(reviews: DataFrame) -> DataFrame:
 def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact count and approximate 50th, 90th and 99th percentiles of text length per
     stars value, from one mergeable quantile sketch per group and task."""
-    r = distinct_reviews(reviews, ["review_id", "stars", "text"]).where(F.col("text").isNotNull())
-    r = r.select("stars", F.length("text").alias("length"))
+    r = distinct_reviews(reviews, ["review_id", "stars", F.length("text").alias("length")]).where(F.col("length").isNotNull())
     agg = r.groupBy("stars").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("length", [0.5, 0.9, 0.99], accuracy).alias("q"),
@@ -206,3 +205,22 @@ def checkin_heatmap_per_location(fact_checkin_events: DataFrame, businesses: Dat
     return located.groupBy("state", "city", "weekday", "hour").agg(
         F.sum("visits").cast("bigint").alias("visit_count"), F.count(F.lit(1)).alias("business_count")
     )
+
+
+def reviewer_retention(fact_review: DataFrame) -> DataFrame:
+    """Per year in which reviewers started and number of years since: how many of them
+    there are, and how many wrote a review in that later year."""
+    years = (
+        fact_review.where(F.col("date_key").isNotNull())
+        .select("user_id", F.floor(F.col("date_key") / 10000).cast("int").alias("year"))
+        .distinct()
+    )
+    started = years.withColumn("cohort_year", F.min("year").over(Window.partitionBy("user_id")))
+    active = started.groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_after")).agg(
+        F.count(F.lit(1)).alias("active_count")
+    )
+    # Everyone is active in the year of their first review, so that row holds the cohort's size.
+    size = F.max(F.when(F.col("years_after") == 0, F.col("active_count"))).over(Window.partitionBy("cohort_year"))
+    return active.select("cohort_year", "years_after", size.alias("cohort_size"), "active_count").withColumn(
+        "active_share", F.col("active_count") / F.col("cohort_size")
+    )

@@ -143,15 +143,21 @@ def dim_user_from_lines(users: DataFrame) -> DataFrame:
     """:func:`dim_user` straight from raw user lines. A user's friend and elite-year
     rows are the valid tokens of its own (distinct) line, so their counts are the
     sizes of the cleaned token lists: no list is exploded, shuffled or joined back."""
-    cols = [c for c in users.columns if c not in ("friends", "elite")]
-    lines = staging.distinct_users(users, [*cols, "friends", "elite"])
-    staged = lines.select(
-        *[c for c in cols if c != "member_since"],
-        parse_staged_date("member_since", bare_year=True).alias("member_since"),
+    return _user_columns(counted_users(users, [c for c in users.columns if c not in ("friends", "elite")]))
+
+
+def counted_users(users: DataFrame, cols) -> DataFrame:
+    """One row per user with the given columns (``user_id`` among them), ``friend_count``
+    and ``elite_year_count``. The lists are counted before repeated lines are dropped, so
+    the shuffle carries two numbers in their place."""
+    lines = staging.distinct_users(users, [
+        *cols,
         token_count(clean_tokens("friends", drop=("None",))).alias("friend_count"),
         token_count(clean_tokens("elite")).alias("elite_year_count"),
-    )
-    return _user_columns(staged)
+    ])
+    if "member_since" in cols:
+        lines = lines.withColumn("member_since", parse_staged_date("member_since", bare_year=True))
+    return lines
 
 
 def calendar(days: DataFrame, col: str = "date") -> DataFrame:
