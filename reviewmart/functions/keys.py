@@ -3,8 +3,8 @@
 A key is the first 15 hexadecimal digits (60 bits) of the MD5 of the natural key,
 read as a non-negative bigint. It depends on the natural key alone, so it is the
 same in every run, partitioning and input order, needs no shuffle, and survives
-appends. At a billion keys a collision becomes likely, which the primary-key
-check reports; the dense keys in :mod:`reviewmart.operators.keys` cannot collide.
+appends. At a billion keys a collision becomes likely, and nothing reports it; the
+dense keys in :mod:`reviewmart.operators.keys` cannot collide.
 """
 
 from __future__ import annotations
