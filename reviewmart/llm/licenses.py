@@ -2,10 +2,10 @@
 
 Notices are found line by line. A line and a licence template are compared by the cosine of
 their TF-IDF vectors, with document frequencies taken over the templates. Only lines with a
-telling word are compared: without the fewest words that hold enough of a template's weight,
-a line can't reach the threshold. A file without a notice takes the licence that a licence
-file (``LICENSE``, ``LICENCE``, ``COPYING`` or ``NOTICE``) states in its directory or the
-nearest one above.
+telling word are compared, and of these only lines whose words hold enough of a template's
+weight to reach the threshold; both are decided within a file's row. A file without a notice
+takes the licence that a licence file (``LICENSE``, ``LICENCE``, ``COPYING`` or ``NOTICE``)
+states in its directory or the nearest one above.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.operators.joins import hot_keys, skew_safe_join
@@ -46,11 +48,12 @@ def _template_weights(templates) -> tuple[dict[str, float], list[tuple[str, str,
 
 
 def _telling_words(weights: list[tuple[str, str, float]], threshold: float) -> set[str]:
-    """Words one of which occurs in every line that reaches the threshold with a template."""
+    """Words one of which occurs in every line that reaches the threshold with a template.
+    Long words are taken first, since fewer lines hold them."""
     telling = set()
     for name in {n for n, *_ in weights}:
         left = 1.0
-        for _, word, weight in sorted((w for w in weights if w[0] == name), key=lambda w: (-w[2], w[1])):
+        for _, word, weight in sorted((w for w in weights if w[0] == name), key=lambda w: (-len(w[1]), w[1])):
             if left < threshold**2:
                 break
             telling.add(word)
@@ -58,16 +61,28 @@ def _telling_words(weights: list[tuple[str, str, float]], threshold: float) -> s
     return telling
 
 
+def _can_reach(weights: list[tuple[str, str, float]], threshold: float) -> Column:
+    """True for ``words`` that hold enough of some template's weight: a line's cosine with a
+    template is at most the root of the squared weights of the words they share."""
+    shared = {}
+    for name, word, weight in weights:
+        held = F.when(F.array_contains("words", word), weight**2).otherwise(0.0)
+        shared[name] = shared[name] + held if name in shared else held
+    return reduce(or_, [total >= threshold**2 - 1e-9 for total in shared.values()])
+
+
 def own_licenses(files: DataFrame, templates=TEMPLATES, threshold: float = 0.7) -> DataFrame:
     """``(path, license, similarity)`` of files with a line like a template; of several the most
     similar, then the first by name."""
     spark = files.sparkSession
     idf, weights = _template_weights(templates)
     telling = "|".join(sorted(map(re.escape, _telling_words(weights, threshold))))
-    has_telling = F.rlike("line", F.lit(rf"(?<![a-z0-9])(?:{telling})(?![a-z0-9])"))
-    lines = files.select("path", F.posexplode(F.split(F.lower("text"), r"[\n\r]+|(?<=[.;]) ")).alias("number", "line")).where(has_telling)
-    words = lines.select("path", "number", F.explode(F.regexp_extract_all("line", F.lit(f"({_WORD})"))).alias("word")).groupBy(
-        "path", "number", "word").count()
+    has_telling = F.lit(rf"(?<![a-z0-9])(?:{telling})(?![a-z0-9])")
+    likely = F.filter(F.split(F.lower("text"), r"[\n\r]+|(?<=[.;]) "), lambda line: F.rlike(line, has_telling))
+    # The outer form, because Spark filters the plain one by the array's size and so makes each array twice.
+    lines = files.select("path", F.posexplode_outer(F.transform(
+        likely, lambda line: F.regexp_extract_all(line, F.lit(f"({_WORD})")))).alias("number", "words")).where(_can_reach(weights, threshold))
+    words = lines.select("path", "number", F.explode("words").alias("word")).groupBy("path", "number", "word").count()
     frequency = F.broadcast(spark.createDataFrame(list(idf.items()), "word string, idf double"))
     rare = 1 + math.log(len(templates))
     weighted = words.join(frequency, "word", "left").withColumn("weight", F.col("count") * F.coalesce("idf", F.lit(rare)))
