@@ -178,10 +178,13 @@ def _facts_cached(wh: Warehouse):
 # Loads and validation ----------------------------------------------------------------
 
 
-def incremental_review_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_review_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Adds the source folder's new reviews to the table at ``target_dir``, by default a
+    fresh one. Loading the same folder again changes nothing."""
     src = read_sources(spark, source_dir)
-    target = new_work_dir(spark, "review-load")
-    return loads.incremental_review_load(spark, src["reviews"], src["businesses"], src["users"], target)
+    target = target_dir or new_work_dir(spark, "review-load")
+    delivery = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return loads.incremental_review_load(spark, src["reviews"], src["businesses"], src["users"], target, delivery)
 
 
 def quarantine_bad_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -394,8 +397,9 @@ def preview_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Streams ---------------------------------------------------------------------------
-# Each run consumes the source lines that have landed and stops; its checkpoint and
-# output folders are fresh, so the result covers the whole source.
+# Each run consumes the source lines that have landed and stops. With a ``work_dir``,
+# a run goes on from where the last one with that folder stopped; without, it starts
+# afresh and covers the whole source.
 
 
 def _stream_source(source_dir: str, name: str) -> str:
@@ -404,47 +408,47 @@ def _stream_source(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    base = new_work_dir(spark, purpose)
+def _stream_dirs(spark: SparkSession, purpose: str, work_dir: str | None) -> tuple[str, str]:
+    base = work_dir.rstrip("/") if work_dir else new_work_dir(spark, purpose)
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def stream_review_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_review_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     from reviewmart.streaming import review_ingest
 
-    target, checkpoint = _stream_dirs(spark, "review-ingest")
+    target, checkpoint = _stream_dirs(spark, "review-ingest", work_dir)
     return review_ingest(spark, _stream_source(source_dir, "reviews"), target, checkpoint)
 
 
-def stream_daily_review_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_review_counts(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     from reviewmart.streaming import daily_review_counts
 
-    target, checkpoint = _stream_dirs(spark, "daily-review-counts")
+    target, checkpoint = _stream_dirs(spark, "daily-review-counts", work_dir)
     return daily_review_counts(spark, _stream_source(source_dir, "reviews"), target, checkpoint)
 
 
-def stream_checkin_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_checkin_daily_counts(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     from reviewmart.streaming import checkin_daily_counts
 
-    target, checkpoint = _stream_dirs(spark, "checkin-daily-counts")
+    target, checkpoint = _stream_dirs(spark, "checkin-daily-counts", work_dir)
     businesses = read_source(spark, source_dir, "businesses")
     return checkin_daily_counts(spark, _stream_source(source_dir, "checkins"), businesses, target, checkpoint)
 
 
-def stream_business_running_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_business_running_rating(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     from reviewmart.streaming import business_running_rating
 
-    target, checkpoint = _stream_dirs(spark, "business-running-rating")
+    target, checkpoint = _stream_dirs(spark, "business-running-rating", work_dir)
     src = read_sources(spark, source_dir)
     return business_running_rating(
         spark, _stream_source(source_dir, "reviews"), src["businesses"], src["users"], target, checkpoint
     )
 
 
-def stream_late_review_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_late_review_report(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     from reviewmart.streaming import late_review_report
 
-    target, checkpoint = _stream_dirs(spark, "late-review-report")
+    target, checkpoint = _stream_dirs(spark, "late-review-report", work_dir)
     return late_review_report(spark, _stream_source(source_dir, "reviews"), target, checkpoint)
 
 

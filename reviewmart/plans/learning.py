@@ -66,9 +66,11 @@ class StarModel:
         return reviews.select("review_id").join(summed, "review_id", "left").fillna(0.0, subset=["score"])
 
     def predict(self, reviews: DataFrame) -> DataFrame:
+        """``(review_id, predicted_stars)``, from 1 to 5 whatever stars the training reviews hold."""
         banded = _bands(self.scores(reviews), self.splits)
+        stars = F.coalesce("median_stars", F.lit(self.fallback)).cast("double")
         return banded.join(F.broadcast(self.calibration), "band", "left").select(
-            "review_id", F.coalesce("median_stars", F.lit(self.fallback)).cast("double").alias("predicted_stars")
+            "review_id", F.greatest(F.lit(1.0), F.least(F.lit(5.0), stars)).alias("predicted_stars")
         )
 
 

@@ -67,11 +67,12 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target_dir
     return table_row_counts({name: spark.read.parquet(paths[name]) for name in order})
 
 
-def review_batches(reviews: DataFrame, split_year: int = 2020) -> dict[str, DataFrame]:
-    """Reviews dated before ``split_year`` (or undated), then the rest, by batch name."""
+def review_batches(reviews: DataFrame, delivery: str, split_year: int = 2020) -> dict[str, DataFrame]:
+    """A delivery's reviews dated before ``split_year`` (or undated), then the rest, by a
+    batch name that starts with the delivery's."""
     year = F.year(parse_day("date"))
     early = year.isNull() | (year < split_year)
-    return {"early": reviews.where(early), "late": reviews.where(~early)}
+    return {f"{delivery}-early": reviews.where(early), f"{delivery}-late": reviews.where(~early)}
 
 
 def load_review_batch(spark: SparkSession, batch: DataFrame, businesses: DataFrame, users: DataFrame,
@@ -81,7 +82,8 @@ def load_review_batch(spark: SparkSession, batch: DataFrame, businesses: DataFra
 
     Each batch owns its folder and replaces it on every run, so loading a batch
     again, or again after a stop part way (including one that left uncommitted
-    files behind), leaves the same rows, and no review id is stored twice."""
+    files behind), leaves the same rows, and no review id is stored twice. Different
+    batches therefore need different names."""
     hot = hot_keys_by_column(batch, ["business_id", "user_id"])
     rows = staging.distinct_reviews(batch, ["review_id", "business_id", "user_id", "stars", "date"])
     rows = keep_known(rows, "business_id", business_ids(businesses), hot=hot["business_id"])
@@ -109,10 +111,11 @@ def read_review_table(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def incremental_review_load(spark: SparkSession, reviews: DataFrame, businesses: DataFrame, users: DataFrame,
-                            target_dir: str) -> DataFrame:
-    """Loads the early batch, then the late one, adding only unseen review ids, and
-    returns the target table."""
-    for name, batch in review_batches(reviews).items():
+                            target_dir: str, delivery: str) -> DataFrame:
+    """Loads a delivery's early batch, then its late one, adding only unseen review ids,
+    and returns the target table. ``delivery`` names what is loaded: the same name again
+    reloads that delivery, another name adds to the table."""
+    for name, batch in review_batches(reviews, delivery).items():
         load_review_batch(spark, batch, businesses, users, target_dir, name)
     return read_review_table(spark, target_dir)
 

@@ -16,6 +16,8 @@ incrementally.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -108,6 +110,20 @@ def business_running_rating(spark: SparkSession, source: str, businesses: DataFr
     return latest_values(spark, target, ["business_id"], ["review_count", "avg_stars"])
 
 
+# Lines whose running maximum is taken in one task.
+CHUNK_LINES = 100_000
+
+
+def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What the batches before ``batch_id`` wrote under ``path``, or None before the first."""
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def late_review_report(spark: SparkSession, source: str, target: str, checkpoint: str, delay_days: int = 30,
                        max_files_per_trigger: int | None = None, trigger_interval: str | None = None) -> DataFrame:
     """Flags reviews that arrive more than ``delay_days`` behind the newest review that
@@ -117,59 +133,62 @@ def late_review_report(spark: SparkSession, source: str, target: str, checkpoint
     and, within a file, the row order, read from the file source's ``_metadata``
     column. The newest earlier time of a line is the greatest of (a) the newest time
     of all earlier batches, kept as a one-row progress entry per batch, (b) the
-    newest time of the batch's earlier files, from a table with one row per file,
-    and (c) a running maximum over the earlier rows of its own file. Each batch's flagged reviews and progress entry are written under the
-    batch id, so a re-run batch replaces its own output. Returns every flagged review
-    with how many days behind it arrived."""
+    newest time of the batch's earlier chunks of ``CHUNK_LINES`` lines, and (c) a
+    running maximum over the earlier lines of its own chunk. Only a review's first
+    arrival counts: redelivered copies are never flagged, for which each batch keeps
+    the ids it has seen. Everything a batch writes stands under its batch id, so a
+    re-run batch replaces its own output. Returns every flagged review with how many
+    days behind it arrived."""
     reviews = read_stream(spark, source, REVIEW_SCHEMA, max_files_per_trigger)
     arrived = reviews.select(
-        "*",
+        "review_id", "business_id", "user_id",
         F.col("_metadata.file_modification_time").alias("_landed"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_pos"),
+        F.floor(F.col("_metadata.row_index") / CHUNK_LINES).alias("_chunk"),
+        F.try_to_timestamp(F.trim("date"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("event_time"),
     )
-    timed = (
-        arrived.dropDuplicates(["review_id"])
-        .select(
-            "review_id", "business_id", "user_id", "_landed", "_file", "_pos",
-            F.try_to_timestamp(F.trim("date"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("event_time"),
-        )
-        .where(F.col("event_time").isNotNull())
-    )
-    progress_dir = f"{target.rstrip('/')}/progress"
-    late_dir = f"{target.rstrip('/')}/late"
+    progress_dir, seen_dir, late_dir = (f"{target.rstrip('/')}/{name}" for name in ("progress", "seen", "late"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        newest_before = None
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            earlier = session.read.parquet(progress_dir).where(F.col("batch_id") < batch_id)
-            newest_before = earlier.agg(F.max("max_event_time")).first()[0]
-        except Exception as err:  # no progress written yet: nothing arrived before
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        # One row per file of the batch: bounded by the files a trigger admits.
-        file_max = batch.groupBy("_landed", "_file").agg(F.max("event_time").alias("file_max"))
-        earlier_files = Window.orderBy("_landed", "_file").rowsBetween(Window.unboundedPreceding, -1)
-        before_file = file_max.select("_file", F.max("file_max").over(earlier_files).alias("before_file"))
-        earlier_rows = Window.partitionBy("_file").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+            flag_late(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def flag_late(batch: DataFrame, batch_id: int) -> None:
+        progress = _earlier_batches(batch.sparkSession, progress_dir, batch_id)
+        newest_before = progress.agg(F.max("max_event_time")).first()[0] if progress is not None else None
+        # One row per chunk of lines, so ordering them all in one task stays cheap.
+        chunks = batch.groupBy("_landed", "_file", "_chunk").agg(F.max("event_time").alias("chunk_max"))
+        earlier_chunks = Window.orderBy("_landed", "_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        before_chunk = chunks.select("_file", "_chunk", F.max("chunk_max").over(earlier_chunks).alias("before_chunk"))
+        earlier_lines = Window.partitionBy("_file", "_chunk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
         newest = F.greatest(
-            F.lit(newest_before).cast("timestamp"), F.col("before_file"), F.max("event_time").over(earlier_rows)
+            F.lit(newest_before).cast("timestamp"), F.col("before_chunk"), F.max("event_time").over(earlier_lines)
         )
-        flagged = (
-            batch.join(F.broadcast(before_file), "_file")
+        late = (
+            batch.join(before_chunk, ["_file", "_chunk"])
             .withColumn("newest_earlier_time", newest)
             .where(F.col("event_time") < F.col("newest_earlier_time") - F.expr(f"INTERVAL {delay_days} DAYS"))
-            .select(
-                "review_id", "business_id", "user_id", "event_time", "newest_earlier_time",
-                F.datediff("newest_earlier_time", "event_time").alias("days_behind"),
-            )
+        )
+        arrival = F.struct("_landed", "_file", "_pos")
+        first = batch.groupBy("review_id").agg(F.min(arrival).alias("_first"))
+        flagged = late.join(first, "review_id").where(arrival == F.col("_first"))
+        seen = _earlier_batches(batch.sparkSession, seen_dir, batch_id)
+        if seen is not None:
+            flagged = flagged.join(seen.select("review_id"), "review_id", "left_anti")
+        flagged = flagged.select(
+            "review_id", "business_id", "user_id", "event_time", "newest_earlier_time",
+            F.datediff("newest_earlier_time", "event_time").alias("days_behind"),
         )
         flagged.write.mode("overwrite").parquet(f"{late_dir}/batch_id={batch_id}")
+        first.select("review_id").write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}")
         batch.agg(F.max("event_time").alias("max_event_time")).write.mode("overwrite").parquet(
             f"{progress_dir}/batch_id={batch_id}"
         )
 
-    writer = timed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = arrived.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     _run(writer, trigger_interval)
     return spark.read.parquet(late_dir).drop("batch_id")

@@ -54,30 +54,39 @@ def test_load_order_puts_dimensions_first():
 
 def test_incremental_load_adds_nothing_twice(spark, src):
     target = tempfile.mkdtemp(prefix="review-load-") + "/reviews"
-    batches = loads.review_batches(src["reviews"])
-    loads.load_review_batch(spark, batches["early"], src["businesses"], src["users"], target, "early")
+    batches = loads.review_batches(src["reviews"], "first")
+    loads.load_review_batch(spark, batches["first-early"], src["businesses"], src["users"], target, "first-early")
     after_first = loads.read_review_table(spark, target).count()
-    loads.load_review_batch(spark, batches["early"], src["businesses"], src["users"], target, "early")
+    loads.load_review_batch(spark, batches["first-early"], src["businesses"], src["users"], target, "first-early")
     assert loads.read_review_table(spark, target).count() == after_first
-    out = loads.incremental_review_load(spark, src["reviews"], src["businesses"], src["users"], target)
+    out = loads.incremental_review_load(spark, src["reviews"], src["businesses"], src["users"], target, "first")
     expected = Warehouse(src).fact_review.count()
     assert out.count() == expected == out.select("review_id").distinct().count()
     assert out.columns == ["review_id", "business_id", "user_id", "stars", "review_date"]
 
 
+def test_a_second_delivery_adds_to_the_first(spark, src):
+    target = tempfile.mkdtemp(prefix="review-load-") + "/reviews"
+    half = F.crc32("review_id") % 2 == 0
+    args = (src["businesses"], src["users"], target)
+    first = loads.incremental_review_load(spark, src["reviews"].where(half), *args, "monday").count()
+    both = loads.incremental_review_load(spark, src["reviews"].where(~half), *args, "tuesday").count()
+    assert 0 < first < both == Warehouse(src).fact_review.count()
+
+
 def test_restart_after_a_stop_part_way(spark, src):
     # A stop part way leaves the late batch's folder with some rows and with
     # uncommitted task files; loading the batch again gives the full result.
     target = tempfile.mkdtemp(prefix="review-load-") + "/reviews"
-    batches = loads.review_batches(src["reviews"])
-    loads.load_review_batch(spark, batches["early"], src["businesses"], src["users"], target, "early")
-    partial = batches["late"].limit(5)
-    loads.load_review_batch(spark, partial, src["businesses"], src["users"], target, "late")
-    stale = os.path.join(target, "batch=late", "_temporary", "0", "task_0")
+    batches = loads.review_batches(src["reviews"], "first")
+    loads.load_review_batch(spark, batches["first-early"], src["businesses"], src["users"], target, "first-early")
+    partial = batches["first-late"].limit(5)
+    loads.load_review_batch(spark, partial, src["businesses"], src["users"], target, "first-late")
+    stale = os.path.join(target, "batch=first-late", "_temporary", "0", "task_0")
     os.makedirs(stale, exist_ok=True)
     with open(os.path.join(stale, "part-unfinished.parquet"), "wb") as f:
         f.write(b"unfinished")
-    out = loads.incremental_review_load(spark, src["reviews"], src["businesses"], src["users"], target)
+    out = loads.incremental_review_load(spark, src["reviews"], src["businesses"], src["users"], target, "first")
     assert out.count() == out.select("review_id").distinct().count() == Warehouse(src).fact_review.count()
 
 

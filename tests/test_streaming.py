@@ -117,6 +117,27 @@ def test_late_review_report_matches_brute_force(spark, work, odd):
     assert (out["days_behind"] > 30).all()
 
 
+def test_a_redelivered_review_is_not_late(spark, work):
+    # Made-up reviews: "a" is on time and comes again after newer ones, in the same run
+    # and in a later one; "b" is late when it first arrives.
+    landing, target, ckpt = (os.path.join(work, d) for d in ("landing", "target", "ckpt"))
+
+    def deliver(*lines):
+        rows = [{"review_id": i, "date": f"{day} 10:00:00"} for i, day in lines]
+        spark.createDataFrame(rows, REVIEW_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        return late_review_report(spark, landing, target, ckpt).select("review_id", "days_behind").collect()
+
+    old, new = "2020-01-01", "2020-06-01"
+    assert deliver(("a", old), ("n", new), ("a", old), ("b", old)) == [("b", 152)]
+    assert deliver(("a", old), ("b", old), ("m", new)) == [("b", 152)]
+    assert sorted(deliver(("c", old))) == [("b", 152), ("c", 152)]
+
+
+def test_named_stream_jobs_go_on_from_their_folder(spark, work, odd):
+    first = spark_rows(jobs.stream_review_ingest(spark, odd, work))
+    assert spark_rows(jobs.stream_review_ingest(spark, odd, work)) == first == spark_rows(jobs.stage_reviews(spark, odd))
+
+
 def test_late_reviews_found_in_a_single_batch(spark, work, odd):
     reviews = read_source(spark, odd, "reviews")
     landing, target, ckpt = (os.path.join(work, d) for d in ("landing", "target", "ckpt"))
