@@ -9,8 +9,9 @@
    rarest shingles (all but the threshold's share of each set, plus one); documents with
    such a shingle in common form groups of candidates.
 3. A signature tree finds the links within a group. A group over ``BLOCK`` sets is cut into
-   blocks: the sets similar to the group's first one are joined already and lie in one block
-   each, the others are compared with all blocks.
+   blocks, and each pair of blocks is a task of its own. It gets only the sets whose size and
+   shingles allow a link in the other block; sets similar to the group's first one are joined
+   already and are not compared with each other.
 4. Linked documents form components.
 
 Sets are compared exactly, and no step leaves out a pair that could be linked.
@@ -33,8 +34,10 @@ from reviewmart.operators.graph import connected_components
 from reviewmart.operators.joins import skew_safe_join
 from reviewmart.session import checkpointed
 
-#: Sets compared in one task.
+#: Sets in a block; a task compares two blocks at most.
 BLOCK = 2000
+#: Memory for the bitmaps of all blocks together.
+BITMAP_BYTES = 64 << 20
 
 
 def _send_hashes(n_ranges: int):
@@ -144,34 +147,140 @@ def _tree_links(percent: int):
     def links(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
         sets = [np.sort(s.values.to_numpy().view(np.uint64)) for s in table["shingles"]]
-        label = linked_groups(sets, percent, table["joined"].to_numpy())
+        label = linked_groups(sets, percent)
         _, first, group = np.unique(label, return_index=True, return_inverse=True)
         return pa.table({"src": ids, "dst": ids[first][group]})
     return links
 
 
+def _cut_blocks(most_sets: int):
+    """One row per block: up to ``most_sets`` sets that follow each other in one group, all
+    or none of them joined. A block is named by its first id; its sets lie end to end."""
+    def block(component, joined, held):
+        sizes, shingles = [len(s) for _, s in held], np.concatenate([s for _, s in held])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([held[0][0]], pa.int64()), pa.array([component], pa.int64()), pa.array([joined]),
+             pa.array([[n for n, _ in held]], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int64())), pa.array([shingles], pa.list_(pa.int64()))],
+            ["block", "component", "joined", "ids", "sizes", "shingles"])
+
+    def cut(batches):
+        held, key = [], None
+        for batch in batches:
+            rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), batch.column(3))
+            for component, joined, number, shingles in rows:
+                if held and (key != (component, joined) or len(held) == most_sets):
+                    yield block(*key, held)
+                    held = []
+                key = component, joined
+                held.append((number, shingles.values.to_numpy()))
+        if held:
+            yield block(*key, held)
+    return cut
+
+
+def _bits(shingles: np.ndarray, n_bits: int) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(20)) % np.uint64(n_bits)
+
+
+def _summaries(n_bits: int):
+    """Per block its least and largest set size and a bitmap of all its shingles."""
+    def summarise(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sizes, shingles = (batch.column(k)[row].values.to_numpy() for k in (4, 5))
+                held = np.zeros(n_bits, dtype=bool)
+                held[_bits(shingles, n_bits)] = True
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(k)[row:row + 1] for k in range(3)), pa.array([sizes.min()], pa.int64()), pa.array([sizes.max()], pa.int64()),
+                     pa.array([np.packbits(held).tobytes()], pa.binary())], ["block", "component", "joined", "least", "largest", "bitmap"])
+    return summarise
+
+
+def _may_link(sizes: np.ndarray, common: np.ndarray, least: int, largest: int, percent: int) -> np.ndarray:
+    """Which sets can be similar to one of a block with sizes from ``least`` to ``largest``,
+    if at most ``common`` of their shingles occur in the block."""
+    smallest = np.maximum(least, -(-percent * sizes // 100))
+    return (smallest <= largest) & (100 * sizes >= percent * least) & ((100 + percent) * common >= percent * (sizes + smallest))
+
+
+def _pair_up(blocks: dict[int, list], n_bits: int, percent: int):
+    """For each pair of blocks of a group, the sets of either that can have a link in the other."""
+    def pair(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own, component, joined = (batch.column(k)[row].as_py() for k in range(3))
+                ids, sizes, shingles = (batch.column(k)[row].values.to_numpy() for k in (3, 4, 5))
+                bits, starts = _bits(shingles, n_bits), np.append(0, np.cumsum(sizes)[:-1])
+                byte, bit = bits >> np.uint64(3), (np.uint64(7) - (bits & np.uint64(7))).astype(np.uint8)
+                for other, other_joined, least, largest, bitmap in blocks[component]:
+                    if joined and other_joined:
+                        continue
+                    fits = np.ones(len(ids), dtype=bool)
+                    if other != own:
+                        found = (np.frombuffer(bitmap, dtype=np.uint8)[byte] >> bit) & np.uint8(1)
+                        fits = _may_link(sizes, np.add.reduceat(found, starts, dtype=np.int64), least, largest, percent)
+                    if fits.any():
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([min(own, other)], pa.int64()), pa.array([max(own, other)], pa.int64()), pa.array([joined]),
+                             pa.array([ids[fits]], pa.list_(pa.int64())), pa.array([sizes[fits]], pa.list_(pa.int64())),
+                             pa.array([shingles[np.repeat(fits, sizes)]], pa.list_(pa.int64()))],
+                            ["first", "second", "joined", "ids", "sizes", "shingles"])
+    return pair
+
+
+def _pair_links(percent: int):
+    def links(table: pa.Table) -> pa.Table:
+        ids = np.concatenate([i.values.to_numpy() for i in table["ids"]])
+        if table.num_rows == 1 and table["first"][0] != table["second"][0]:  # nothing fits on the other side
+            ids = ids[:0]
+        if not len(ids):
+            return pa.table({"src": ids, "dst": ids})
+        sets = [np.sort(s.view(np.uint64)) for sizes, shingles in zip(table["sizes"], table["shingles"])
+                for s in np.split(shingles.values.to_numpy(), np.cumsum(sizes.values.to_numpy())[:-1])]
+        joined = np.repeat(table["joined"].to_numpy(), [len(i) for i in table["ids"]])
+        label = linked_groups(sets, percent, joined)
+        _, first, group = np.unique(label, return_index=True, return_inverse=True)
+        return pa.table({"src": ids, "dst": ids[first][group]})
+    return links
+
+
+def _links_in_blocks(members: DataFrame, n_members: int, percent: int) -> DataFrame:
+    """``(src, dst)`` links of groups over ``BLOCK`` sets, from ``(component, joined, id,
+    shingles)``. Each set lies in one block and a task compares two blocks at most. Sets are
+    ordered by their least shingle, so that similar ones mostly share a block and few blocks
+    have much in common."""
+    order = ["component", "joined", F.array_min("shingles"), "id"]
+    ranged = members.select("component", "joined", "id", "shingles").repartitionByRange(-(-n_members // BLOCK), *order).sortWithinPartitions(*order)
+    blocks = checkpointed(ranged.mapInArrow(
+        _cut_blocks(BLOCK), "block long, component long, joined boolean, ids array<long>, sizes array<long>, shingles array<long>"))
+    n_bits = 1 << min(22, max(10, int(np.log2(8 * BITMAP_BYTES / max(blocks.count(), 1)))))
+    known = {}
+    for r in blocks.mapInArrow(_summaries(n_bits), "block long, component long, joined boolean, least long, largest long, bitmap binary").collect():
+        known.setdefault(r.component, []).append((r.block, r.joined, r.least, r.largest, bytes(r.bitmap)))
+    pairs = blocks.mapInArrow(_pair_up(known, n_bits, percent), "first long, second long, joined boolean, ids array<long>, sizes array<long>, shingles array<long>")
+    return pairs.groupBy("first", "second").applyInArrow(_pair_links(percent), "src long, dst long")
+
+
 def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """``(src, dst)`` links that join the similar sets of every group of candidates."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    large = sizes.where(F.col("members") > BLOCK)
+    large = checkpointed(sizes.where(F.col("members") > BLOCK))
+    n_members = large.agg(F.sum("members")).first()[0]
+    if not n_members:
+        return sets.join(groups, "id").groupBy("component").applyInArrow(_tree_links(percent), "src long, dst long").where("src != dst")
     hot = [r[0] for r in large.where(F.col("members") >= groups.count() / 100).select("component").collect()]
-    blocks = large.select("component", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    members = sets.join(skew_safe_join(groups, blocks, "component", "left", hot), "id")
-    whole = members.where("blocks IS NULL").select("id", "component", "shingles", F.lit(False).alias("joined"), F.lit(0).alias("block"))
+    members = sets.join(skew_safe_join(groups, large, "component", "left", hot), "id")
+    within = members.where("members IS NULL").groupBy("component").applyInArrow(_tree_links(percent), "src long, dst long")
 
-    # Only groups of several blocks need their first set; a component's id is that of its first set.
+    # Only large groups need their first set; a component's id is that of its first set.
     firsts = keep_ids(sets, large.select(F.col("component").alias("id")), "id").select(
         F.col("id").alias("component"), F.col("shingles").alias("first_set"))
-    split = skew_safe_join(members.where("blocks IS NOT NULL"), firsts, "component", "inner", hot)
+    split = skew_safe_join(members.where("members IS NOT NULL"), firsts, "component", "inner", hot)
     common = F.size(F.array_intersect("shingles", "first_set"))
     joined = (100 + percent) * common >= percent * (F.size("shingles") + F.size("first_set"))
-    own_block = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    placed = F.when(F.col("joined"), own_block).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
-    split = split.withColumn("joined", joined).select("id", "component", "shingles", "joined", F.explode(placed).alias("block"))
-
-    dealt = checkpointed(whole.unionByName(split))
-    within = dealt.groupBy("component", "block").applyInArrow(_tree_links(percent), "src long, dst long")
-    return within.unionByName(dealt.where("joined").select(F.col("id").alias("src"), F.col("component").alias("dst"))).where("src != dst")
+    split = checkpointed(split.select("component", joined.alias("joined"), "id", "shingles"))
+    to_first = split.where("joined").select(F.col("id").alias("src"), F.col("component").alias("dst"))
+    return within.unionByName(_links_in_blocks(split, n_members, percent)).unionByName(to_first).where("src != dst")
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:

@@ -78,6 +78,32 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert near_duplicates.near_duplicate_components(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_tasks_of_a_large_group_hold_two_blocks_at_most(spark, monkeypatch):
+    """Pairs of near copies in one group, nearly all unlike its first set."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    rng = random.Random(7)
+    texts = []
+    for _ in range(40):
+        words = sentence(rng, 60)
+        texts += [words, words + " end"]
+    sets = near_duplicates.checkpointed(documents(spark, texts).select("doc_id", "text").mapInArrow(
+        near_duplicates._sets, "id long, shingles array<long>, content binary"))
+    groups = sets.selectExpr("id", "0L AS component")
+    compare = near_duplicates._pair_links
+
+    def counted(percent):
+        links, most = compare(percent), 2 * near_duplicates.BLOCK
+
+        def checked(table):
+            assert sum(len(ids) for ids in table["ids"]) <= most
+            return links(table)
+        return checked
+
+    monkeypatch.setattr(near_duplicates, "_pair_links", counted)
+    links = near_duplicates._links(sets, groups, 75).collect()
+    assert {tuple(sorted(link)) for link in links} == {(n, n + 1) for n in range(0, 80, 2)}
+
+
 def test_signature_tree_equals_all_pairs():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.choice(40, size=rng.integers(3, 30)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(150)]
