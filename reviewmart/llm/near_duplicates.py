@@ -38,6 +38,8 @@ from reviewmart.session import checkpointed
 BLOCK = 2000
 #: Memory for the bitmaps of all blocks together.
 BITMAP_BYTES = 64 << 20
+#: Text whose shingle hashes one task holds and sorts, at most.
+RANGE_BYTES = 128 << 20
 
 
 def _send_hashes(n_ranges: int):
@@ -113,11 +115,16 @@ def _sum_block(table: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "size": sizes, "shared": shared})
 
 
+def _hash_ranges(docs: DataFrame) -> int:
+    """Number of hash ranges: it grows with the text, so that a range's size does not."""
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-text_bytes // RANGE_BYTES))
+
+
 def shared_shingles(docs: DataFrame) -> DataFrame:
     """``(id, size, shared)`` per document of ``(id, text)``: its number of distinct shingles,
     and how many of them other documents have (a few more where short hashes coincide)."""
-    n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = docs.mapInArrow(_send_hashes(n_ranges), "range int, block long, docs binary, hashes binary, known boolean")
+    sent = docs.mapInArrow(_send_hashes(_hash_ranges(docs)), "range int, block long, docs binary, hashes binary, known boolean")
     return sent.groupBy("range").applyInArrow(_count_shared, "block long, docs binary, hashes binary").groupBy("block").applyInArrow(
         _sum_block, "id long, size long, shared long")
 

@@ -10,6 +10,7 @@ import struct
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewmart.llm import (
     bpe, chat_format, decontamination, exact_dedup, language_id, licenses, main_text, near_duplicates, token_counts, url_rules,
@@ -104,6 +105,16 @@ def test_tasks_of_a_large_group_hold_two_blocks_at_most(spark, monkeypatch):
     assert {tuple(sorted(link)) for link in links} == {(n, n + 1) for n in range(0, 80, 2)}
 
 
+def test_hash_ranges_grow_with_the_text(spark, monkeypatch):
+    rng = random.Random(8)
+    docs = documents(spark, [sentence(rng, 40) for _ in range(30)] * 2).select(F.col("doc_id").alias("id"), "text")
+    monkeypatch.setattr(near_duplicates, "RANGE_BYTES", 100)
+    ranges = docs.mapInArrow(near_duplicates._send_hashes(near_duplicates._hash_ranges(docs)),
+                             "range int, block long, docs binary, hashes binary, known boolean").select("range").distinct().count()
+    assert ranges > 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(r["size"] == r.shared for r in near_duplicates.shared_shingles(docs).collect())
+
+
 def test_signature_tree_equals_all_pairs():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.choice(40, size=rng.integers(3, 30)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for _ in range(150)]
