@@ -1,24 +1,28 @@
 """Benchmark passages in documents, also with other numbers, names or units.
 
-Texts are turned into templates: numbers, units after a number and capitalised words inside
-a sentence become typed slots, everything else is lower-cased. The templates' windows of
-eight words are joined by hash: all windows of the benchmark, and of the documents every
-fourth, which finds any common run of eleven words. Where a window fits, item and document
-are laid side by side: they must agree in most words, and each slot value of the item must
-stand for one and the same value throughout the document's passage.
+Texts are turned into templates: numbers, units after a number and runs of capitalised words
+inside a sentence become typed slots, everything else is lower-cased. Windows of eight
+words of the templates are joined by hash: all of the benchmark, every fourth of the documents.
+Where a window fits, item and document are laid side by side: they must agree in most words,
+and each slot value of the item must stand for one and the same value throughout the
+document's passage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewmart.llm.tables import drop_ids, keep_ids, read_table
 
 WINDOW = 8
 STRIDE = 4
-#: A window needs so many words that are no slots.
+#: A window of a template needs so many words that are no slots.
 LEAST_LITERALS = 4
+#: Words that may be inserted or missing between two parts of an item.
+MAX_INSERTED = 8
 #: Benchmark windows (of 20 bytes) up to which they are sent to every executor.
 MAX_BROADCAST_WINDOWS = 2_000_000
 
@@ -27,68 +31,113 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "mp
          "meters", "metres", "kilometers", "kilometres", "grams", "kilograms", "liters", "litres", "degrees")
 
 _SEPARATORS = r"[^\p{L}\p{N}]+"
+#: A run of capitalised words inside a sentence, and a number with its separators.
+_NAMES = r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)*(?![\p{L}\p{N}])"
+_NUMBER = r"(?<![\p{L}\p{N}])\p{N}+(?:[.,]\p{N}+)*(?![\p{L}\p{N}])"
+#: Stands before a run of names while a text is cut into words.
+_MARK = "\x01"
+_WORD = rf"{_MARK}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)*(?![\p{{L}}\p{{N}}])|{_NUMBER}|[\p{{L}}\p{{N}}]+"
 
 
 def words(text: Column) -> Column:
-    """The words of a text, in order: runs of letters and digits; none for NULL."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SEPARATORS), "")
+    """The words of a text in lower case, in order; a number with separators and a run of
+    names are one word each. None for NULL."""
+    plain = F.translate(F.coalesce(text, F.lit("")), _MARK, " ")
+    found = F.regexp_extract_all(F.regexp_replace(plain, _NAMES, f"{_MARK}$0"), F.lit(_WORD), F.lit(0))
+    return F.transform(found, lambda word: F.lower(F.ltrim(word, F.lit(_MARK))))
 
 
 def template_words(text: Column) -> Column:
     """:func:`words` with ``slotname``, ``slotnumber`` and ``slotunit`` for what varies."""
-    named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{Ll}+(?![\p{L}\p{N}])", "slotname")
-    numbered = F.regexp_replace(named, r"(?<![\p{L}\p{N}])\p{N}+(?![\p{L}\p{N}])", "slotnumber")
-    return words(F.regexp_replace(F.lower(numbered), rf"(?<=slotnumber )(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "slotunit"))
+    numbered = F.regexp_replace(F.regexp_replace(text, _NAMES, "slotname"), _NUMBER, "slotnumber")
+    slots = F.regexp_replace(F.lower(numbered), rf"(?<=slotnumber )(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "slotunit")
+    return F.array_remove(F.split(F.coalesce(slots, F.lit("")), _SEPARATORS), "")
 
 
-def _windows(template: Column, stride: int) -> Column:
-    """``(at, window)`` for every ``stride``-th window of a template, NULL if it is too short."""
-    starts = F.when(F.size(template) >= WINDOW, F.sequence(F.lit(1), F.size(template) - WINDOW + 1, F.lit(stride)))
-    return F.transform(starts, lambda at: F.struct(at.alias("at"), F.slice(template, at, WINDOW).alias("window")))
+def _windows(of: Column, length: Column) -> Column:
+    """The hashes of all runs of ``length`` words, in order; NULL if there are too few words."""
+    starts = F.when((length > 0) & (F.size(of) >= length), F.sequence(F.lit(1), F.size(of) - length + 1))
+    return F.transform(starts, lambda at: F.xxhash64(F.slice(of, at, length)))
 
 
 def _is_slot(word: Column) -> Column:
     return word.isin("slotname", "slotnumber", "slotunit")
 
 
+def _item_windows(items: DataFrame) -> DataFrame:
+    """``(item, item_at, hash, length, exact)``: the windows by which items are found. Those of
+    an item in which slots leave too few words are made of its own words, not of the template."""
+    length = F.least(F.size("item_template"), F.lit(WINDOW))
+    literal = F.transform(F.sequence(F.lit(1), F.size("item_template") - length + 1), lambda at: F.size(
+        F.filter(F.slice("item_template", at, length), lambda word: ~_is_slot(word))) >= LEAST_LITERALS)
+    told = items.where(F.size("item_template") > 0).select("item", "item_words", "item_template", length.alias("length"), literal.alias("literal")).withColumn(
+        "exact", ~F.array_contains("literal", True))
+    hashes = F.when(F.col("exact"), _windows(F.col("item_words"), F.col("length"))).otherwise(_windows(F.col("item_template"), F.col("length")))
+    return told.select("item", "length", "exact", "literal", F.posexplode(hashes).alias("item_at", "hash")).where(
+        F.col("exact") | F.get("literal", F.col("item_at"))).drop("literal")
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text", least_share: float = 0.5) -> DataFrame:
     """``(id_col, item_col, matched_words, share, changed_slots)``: documents that hold at
     least ``least_share`` of an item's words in place, and how many slots differ.
 
-    Items under eight words say too little and match nothing, like NULL or empty texts.
-    Repeated items are each reported."""
+    Words may be inserted or left out between parts of an item. Items under eight words
+    match nothing, like NULL or empty texts. Repeated items are each reported."""
     items = benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("item_words"),
                              template_words(F.col(item_text_col)).alias("item_template"))
-    literals = F.size(F.filter("found.window", lambda word: ~_is_slot(word)))
-    wanted = items.select("item", F.explode(_windows(F.col("item_template"), 1)).alias("found")).where(
-        literals >= LEAST_LITERALS).select(F.xxhash64("found.window").alias("hash"), "item", F.col("found.at").alias("item_at"))
+    wanted = _item_windows(items).where((F.col("length") == WINDOW) & ~F.col("exact")).persist()
+    kinds = sorted((r.length, r.exact) for r in wanted.select("length", "exact").distinct().collect()) or [(WINDOW, False)]
+    sought = wanted.select("hash", "item", "item_at", "length", "exact")
     if wanted.count() <= MAX_BROADCAST_WINDOWS:
-        wanted = F.broadcast(wanted)
+        sought = F.broadcast(sought)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    held = texts.select("id", template_words(F.col("text")).alias("template")).select(
-        "id", F.explode(_windows(F.col("template"), STRIDE)).alias("found")).select(
-        "id", F.xxhash64("found.window").alias("hash"), F.col("found.at").alias("at"))
-    places = held.join(wanted, "hash").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    cut = texts.select("id", template_words(F.col("text")).alias("template"), *[words(F.col("text")).alias("words")] * any(exact for _, exact in kinds))
+    held = reduce(DataFrame.unionByName, [
+        cut.select("id", F.posexplode(_windows(F.col("words" if exact else "template"), F.lit(length))).alias("at", "hash")).withColumns(
+            {"length": F.lit(length), "exact": F.lit(exact)}) for length, exact in kinds])
+    held = held.where(F.col("at") % STRIDE == 0)
+    places = held.join(sought, ["hash", "length", "exact"]).select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     places = places.persist()
+    # A part too short for a window stands near one that is found.
+    in_order = Window.partitionBy("id", "item").orderBy("shift")
+    apart = F.coalesce((F.col("shift") - F.lag("shift").over(in_order) > 2 * MAX_INSERTED).cast("int"), F.lit(0))
+    shifts = places.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(in_order)).select(
+        "id", "item", "passage", F.col("shift").alias("from"), F.explode(F.sequence(F.col("shift") - MAX_INSERTED, F.col("shift") + MAX_INSERTED)).alias("shift")).groupBy(
+        "id", "item", "passage", "shift").agg(F.max(F.col("shift") == F.col("from")).alias("found"))
 
     # Side by side: the document's words from the place where the item would begin.
     begin, skipped = F.greatest(F.col("shift"), F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     both = keep_ids(texts, places, "id").select("id", words(F.col("text")).alias("words"), template_words(F.col("text")).alias("template")).join(
-        places, "id").join(items, "item")
+        shifts, "id").join(items, "item")
+    n_words = F.size("item_words")
     pairs = F.arrays_zip(
-        F.slice("words", begin + 1, F.size("item_words")).alias("word"), F.slice("template", begin + 1, F.size("item_words")).alias("kind"),
-        F.slice("item_words", skipped + 1, F.size("item_words")).alias("item_word"),
-        F.slice("item_template", skipped + 1, F.size("item_words")).alias("item_kind"))
-    same = F.filter(pairs, lambda p: p["kind"] == p["item_kind"])
-    slots = F.array_distinct(F.transform(F.filter("same", lambda p: _is_slot(p["kind"])), lambda p: F.struct(
-        F.lower(p["item_word"]).alias("item_word"), F.lower(p["word"]).alias("word"))))
-    laid = both.select("id", "item", F.size("item_words").alias("n_words"), same.alias("same")).select(
-        "id", "item", "n_words", F.size("same").alias("matched"), slots.alias("slots"))
+        F.slice("words", begin + 1, n_words - skipped).alias("word"), F.slice("template", begin + 1, n_words - skipped).alias("kind"),
+        F.slice("item_words", skipped + 1, n_words).alias("item_word"), F.slice("item_template", skipped + 1, n_words).alias("item_kind"),
+        F.sequence(skipped + 1, n_words).alias("place"))
+    laid = both.where(skipped < n_words).select("id", "item", "passage", "found", n_words.alias("n_words"), pairs.alias("pairs")).withColumn(
+        "agree", F.transform("pairs", lambda p: p["kind"] == p["item_kind"]))
+
+    def held_words(chosen) -> Column:
+        return F.transform(F.filter("pairs", chosen), lambda p: F.struct(p["place"].alias("place"), F.when(
+            _is_slot(p["kind"]), F.struct(p["item_word"].alias("item_word"), p["word"].alias("word"))).alias("slot")))
+
+    def in_a_run(_, at: Column) -> Column:
+        """Agrees together with two words beside it."""
+        near = [F.get("agree", at + k) for k in range(-2, 3)]
+        return near[2] & (near[0] & near[1] | near[1] & near[3] | near[3] & near[4])
+
+    # Inserted or missing words shift the rest of an item: the parts of one passage are added
+    # up, without words that agree alone, as these may do so by chance.
+    passages = laid.groupBy("id", "item", "passage", "n_words").agg(F.flatten(F.collect_list(held_words(in_a_run))).alias("same"))
+    laid = laid.where("found").select("id", "item", "n_words", held_words(lambda _, at: F.get("agree", at)).alias("same"))
+    found = laid.unionByName(passages.select("id", "item", "n_words", "same")).select(
+        "id", "item", "n_words", F.size(F.array_distinct("same.place")).alias("matched"),
+        F.array_distinct(F.filter("same.slot", lambda slot: slot.isNotNull())).alias("slots"))
     consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.item_word")))
     changed = F.size(F.filter("slots", lambda p: p["item_word"] != p["word"]))
     best = F.max(F.struct("matched", (F.col("matched") / F.col("n_words")).alias("share"), (-changed).alias("unchanged"))).alias("best")
-    return laid.where(consistent & (F.col("matched") >= least_share * F.col("n_words"))).groupBy("id", "item").agg(best).select(
+    return found.where(consistent & (F.col("matched") >= least_share * F.col("n_words"))).groupBy("id", "item").agg(best).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), F.col("best.matched").alias("matched_words"),
         F.col("best.share").alias("share"), (-F.col("best.unchanged")).alias("changed_slots"))
 

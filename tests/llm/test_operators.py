@@ -196,6 +196,16 @@ def test_inconsistent_slots_are_no_match(spark):
     assert [r.doc_id for r in decontamination.benchmark_matches(documents(spark, texts), benchmark).collect()] == [0]
 
 
+def test_benchmark_items_with_longer_slots_and_inserted_words(spark):
+    item = "on monday morning Peter packs 5 red apples for Susan while the old dog sleeps near the warm stove and nobody talks"
+    texts = [item.replace("5", "1,250").replace("Peter", "Juan Carlos").replace("Susan", "Mary Ann Lee"),
+             item.replace("while", "while it is raining hard").replace("stove", "kitchen stove today"), "nothing of the kind happens here on any day"]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = {r.doc_id: r for r in decontamination.benchmark_matches(documents(spark, texts), benchmark).collect()}
+    assert rows.keys() == {0, 1}
+    assert rows[0].share == 1 and rows[0].changed_slots == 3 and rows[1].share > 0.9
+
+
 def test_chat_perspectives(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (2, None, None, "lost"), (1, 3, "ann", "Bye")]
