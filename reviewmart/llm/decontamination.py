@@ -1,8 +1,8 @@
 """Benchmark passages in documents, also with other numbers, names or units.
 
 Texts are turned into templates: numbers, units after a number and runs of capitalised words
-inside a sentence become typed slots, everything else is lower-cased. Windows of eight
-words of the templates are joined by hash: all of the benchmark, every fourth of the documents.
+inside a sentence become typed slots, everything else is lower-cased. All windows of eight
+words of the templates are joined by hash; a shorter item is one window of its own length.
 Where a window fits, item and document are laid side by side: they must agree in most words,
 and each slot value of the item must stand for one and the same value throughout the
 document's passage.
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from reviewmart.llm.tables import drop_ids, keep_ids, read_table
 
 WINDOW = 8
-STRIDE = 4
 #: A window of a template needs so many words that are no slots.
 LEAST_LITERALS = 4
 #: Words that may be inserted or missing between two parts of an item.
@@ -82,11 +81,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """``(id_col, item_col, matched_words, share, changed_slots)``: documents that hold at
     least ``least_share`` of an item's words in place, and how many slots differ.
 
-    Words may be inserted or left out between parts of an item. Items under eight words
-    match nothing, like NULL or empty texts. Repeated items are each reported."""
+    Words may be inserted or left out between parts of an item. NULL or empty texts match
+    nothing. Repeated items are each reported."""
     items = benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("item_words"),
                              template_words(F.col(item_text_col)).alias("item_template"))
-    wanted = _item_windows(items).where((F.col("length") == WINDOW) & ~F.col("exact")).persist()
+    wanted = _item_windows(items).persist()
     kinds = sorted((r.length, r.exact) for r in wanted.select("length", "exact").distinct().collect()) or [(WINDOW, False)]
     sought = wanted.select("hash", "item", "item_at", "length", "exact")
     if wanted.count() <= MAX_BROADCAST_WINDOWS:
@@ -96,7 +95,6 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     held = reduce(DataFrame.unionByName, [
         cut.select("id", F.posexplode(_windows(F.col("words" if exact else "template"), F.lit(length))).alias("at", "hash")).withColumns(
             {"length": F.lit(length), "exact": F.lit(exact)}) for length, exact in kinds])
-    held = held.where(F.col("at") % STRIDE == 0)
     places = held.join(sought, ["hash", "length", "exact"]).select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     places = places.persist()
     # A part too short for a window stands near one that is found.

@@ -206,6 +206,14 @@ def test_benchmark_items_with_longer_slots_and_inserted_words(spark):
     assert rows[0].share == 1 and rows[0].changed_slots == 3 and rows[1].share > 0.9
 
 
+def test_short_benchmark_items_are_found_at_every_place(spark):
+    items = ["which planet has the most known moons today", "who wrote the first novel", "what is 7 times 8"]
+    texts = [" ".join(["so"] * before + [item, "they asked"]) for item in items for before in range(4)] + ["what is 6 times 9", "who wrote the second novel"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.benchmark_matches(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(n, n // 4) for n in range(12)}
+
+
 def test_chat_perspectives(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (2, None, None, "lost"), (1, 3, "ann", "Bye")]
