@@ -6,7 +6,8 @@ length by its number of tags, links' text counting as none. The ratios are smoot
 Gaussian and split into two clusters at a threshold; the densest run of lines above it lies
 in the content, and the element that encloses it (``article`` or ``main`` where the page has
 one) is the region that is kept, short lines included. Menus, headers, footers, sidebars,
-notices, adverts, forms, scripts, styles and comments are left out wherever they stand.
+notices, adverts, forms, scripts, styles and comments are left out wherever they stand; a name
+like ``has-sidebar`` on an element around the text itself leaves nothing out.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ _NAMES = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
 class _Lines(HTMLParser):
-    """Collects lines as ``[text pieces, tags, link characters, path of open elements]``."""
+    """Collects lines as ``[text pieces, tags, path of open elements]``; a piece has its text,
+    whether it is linked, and the open elements that are named like something beside the text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -50,6 +52,7 @@ class _Lines(HTMLParser):
         self.number = 0
         self.fresh = True
         self.regions: dict[int, str] = {}
+        self.named: dict[int, bool] = {}  # elements named by ASIDE_WORDS: does it hold an article or main?
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -66,13 +69,17 @@ class _Lines(HTMLParser):
         aside = bool(self.open and self.open[-1][2]) or tag in LEFT_OUT
         if not aside and tag == "header":
             aside = not any(t in ("article", "main") for t, *_ in self.open)
-        if not aside and tag not in ("html", "body", "article", "main"):
-            for name, value in attrs:
-                if name == "hidden" or name in ("class", "id", "role") and value and any(
-                        word.lower() in ASIDE_WORDS for word in _NAMES.findall(value)):
-                    aside = True
+        named = any(name in ("class", "id", "role") and value and any(word.lower() in ASIDE_WORDS for word in _NAMES.findall(value))
+                    for name, value in attrs)
         if tag in ("article", "main"):
             self.regions[self.number] = tag
+            # An article within another, or named like a comment, is no page's main text.
+            if not aside and not named and not any(t == "article" for t, *_ in self.open):
+                self.named.update((n, True) for _, n, _ in self.open if n in self.named)
+        elif tag not in ("html", "body"):
+            aside = aside or any(name == "hidden" for name, _ in attrs)
+            if named and not aside:
+                self.named[self.number] = False
         self.open.append((tag, self.number, aside))
 
     def handle_endtag(self, tag):
@@ -90,12 +97,29 @@ class _Lines(HTMLParser):
         if self.fresh or not self.lines:
             if not data.strip():
                 return
-            self.lines.append([[], self.tags, 0, tuple(n for t, n, _ in self.open if t in BLOCKS)])
+            self.lines.append([[], self.tags, tuple(n for t, n, _ in self.open if t in BLOCKS)])
             self.fresh = False
-        line = self.lines[-1]
-        line[0].append(data)
-        if any(tag == "a" for tag, *_ in self.open):
-            line[2] += len(data)
+        self.lines[-1][0].append((data, any(tag == "a" for tag, *_ in self.open), tuple(n for _, n, _ in self.open if n in self.named)))
+
+    def kept_lines(self) -> list[tuple[str, int, int, tuple[int, ...]]]:
+        """``(text, tags, link characters, path)`` of the lines with text, without elements named
+        like something beside it. An element counts as such only if it holds no article or main
+        and, on a page without these, not most of the text."""
+        sizes, total = dict.fromkeys(self.named, 0), 0
+        for pieces, *_ in self.lines:
+            for data, _, named in pieces:
+                size = len(data.strip())
+                total += size
+                for number in named:
+                    sizes[number] += size
+        dropped = {n for n, holds in self.named.items() if not holds and (self.regions or 2 * sizes[n] <= total)}
+        lines = []
+        for pieces, tags, path in self.lines:
+            pieces = [(data, linked) for data, linked, named in pieces if dropped.isdisjoint(named)]
+            text = " ".join("".join(data for data, _ in pieces).split())
+            if text:
+                lines.append((text, tags, sum(len(data) for data, linked in pieces if linked), path))
+        return lines
 
 
 def _smoothed(values: list[float]) -> list[float]:
@@ -127,8 +151,7 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    lines = [(" ".join("".join(pieces).split()), tags, linked, path) for pieces, tags, linked, path in parser.lines]
-    lines = [line for line in lines if line[0]]
+    lines = parser.kept_lines()
     if not lines:
         return ""
     before = [0, *[tags for _, tags, _, _ in lines[:-1]]]

@@ -236,6 +236,9 @@ def test_licenses(spark):
     (None, ""), ("", ""), ("<p>", ""), ("plain &amp; simple", "plain & simple"),
     ("<nav><a href='/'>Home</a></nav><article><h1>A  title</h1><p>One<br>two</p><p>Three &lt;4&gt;</p><form>Name</form></article><footer>f</footer>",
      "A title One two Three <4>"),
+    ("<div class='has-sidebar'><article><p>The whole article</p></article><div class='sidebar'>Other things</div></div>", "The whole article"),
+    ("<div class='content no-comments'><p>A long enough text of the page</p></div><div class='comments'>First!</div>",
+     "A long enough text of the page"),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
