@@ -4,8 +4,8 @@ The standard library's parser reports tags and text as they come; blocks (paragr
 headings, list items, table cells and the like) are the lines. A line's ratio is its text
 length by its number of tags, links' text counting as none. The ratios are smoothed with a
 Gaussian and split into two clusters at a threshold; the densest run of lines above it lies
-in the content, and the element that encloses it (``article`` or ``main`` where the page has
-one) is the region that is kept, short lines included. Menus, headers, footers, sidebars,
+in the content. The ``article`` or ``main`` around it is kept, short lines included; without
+one, the element around the run and all beside it that is mostly text and not links. Menus, headers, footers, sidebars,
 notices, adverts, forms, scripts, styles and comments are left out wherever they stand; a name
 like ``has-sidebar`` on an element around the text itself leaves nothing out.
 """
@@ -28,6 +28,8 @@ thead title tr ul""".split())
 LEFT_OUT = frozenset("""aside button datalist dialog footer form head iframe nav noscript object script select style svg
 template textarea title""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that are text even if all of it is a link, as titles often are.
+PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 #: Elements that close an open element of the same kind.
 SIBLINGS = {"p": ("p",), "li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
             "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
@@ -52,6 +54,7 @@ class _Lines(HTMLParser):
         self.number = 0
         self.fresh = True
         self.regions: dict[int, str] = {}
+        self.prose: set[int] = set()
         self.named: dict[int, bool] = {}  # elements named by ASIDE_WORDS: does it hold an article or main?
 
     def handle_starttag(self, tag, attrs):
@@ -66,6 +69,8 @@ class _Lines(HTMLParser):
                     del self.open[-back:]
                     break
         self.number += 1
+        if tag in PROSE:
+            self.prose.add(self.number)
         aside = bool(self.open and self.open[-1][2]) or tag in LEFT_OUT
         if not aside and tag == "header":
             aside = not any(t in ("article", "main") for t, *_ in self.open)
@@ -146,6 +151,21 @@ def _threshold(values: list[float]) -> float:
     return cut
 
 
+def _with_surroundings(lines: list[tuple], common: list[int], prose: set[int]) -> list[str]:
+    """The texts in the innermost of the nested elements ``common``, and of what stands beside
+    it in the outer ones all that is mostly text and not links, like an article's other sections."""
+    parts, sizes = [], {}
+    for at, (text, _, linked, path) in enumerate(lines):
+        depth = next((k for k, number in enumerate(common) if number not in path), len(common))
+        beside = next((number for number in path if number not in common[:depth]), -1 - at)
+        part = common[-1] if depth == len(common) else beside
+        parts.append(part)
+        size = sizes.setdefault(part, [0, 0])
+        size[0] += len(text)
+        size[1] += linked
+    return [line[0] for line, part in zip(lines, parts) if part == common[-1] or part in prose or 2 * sizes[part][1] <= sizes[part][0]]
+
+
 def main_text(html: str | None) -> str:
     """The main text: white space inside a block is one blank, blocks are joined by one."""
     parser = _Lines()
@@ -167,8 +187,9 @@ def main_text(html: str | None) -> str:
     paths = [path for *_, path in lines[first:last + 1]]
     common = [number for number in paths[0] if all(number in path for path in paths)]
     named = [number for number in common if number in parser.regions]
-    region = (named or common or [None])[-1]
-    return " ".join(text for text, _, _, path in lines if region is None or region in path)
+    if named or not common:
+        return " ".join(text for text, _, _, path in lines if not named or named[-1] in path)
+    return " ".join(_with_surroundings(lines, common, parser.prose))
 
 
 def _extract(batches):

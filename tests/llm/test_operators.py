@@ -239,6 +239,9 @@ def test_licenses(spark):
     ("<div class='has-sidebar'><article><p>The whole article</p></article><div class='sidebar'>Other things</div></div>", "The whole article"),
     ("<div class='content no-comments'><p>A long enough text of the page</p></div><div class='comments'>First!</div>",
      "A long enough text of the page"),
+    ("<body><div><a href='/'>Home</a> <a href='/a'>About us</a></div><div><h1><a href='/t'>A title</a></h1><section><p>Short one.</p><p>Short two.</p></section>"
+     f"<section><p>{'long ' * 60}</p><p>{'text ' * 60}</p></section></div></body>", "A title Short one. Short two. " + ("long " * 60 + "text " * 60).strip()),
+    (f"<html><body><h1>Title</h1><p>{'word ' * 50}</p></body></html>", "Title " + ("word " * 50).strip()),
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
