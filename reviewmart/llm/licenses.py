@@ -1,6 +1,7 @@
 """Licences of files: by their own notice, else by the nearest licence file above them.
 
-Notices are found line by line. A line and a licence template are compared by the cosine of
+SPDX lines and the usual headers and texts of licences are looked for in whole files; other
+notices are found line by line. A line and a licence template are compared by the cosine of
 their TF-IDF vectors, with document frequencies taken over the templates. Only lines with a
 telling word are compared, and of these only lines whose words hold enough of a template's
 weight to reach the threshold; both are decided within a file's row. A file without a notice
@@ -14,7 +15,7 @@ import math
 import re
 from collections import Counter
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,34 @@ TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
+_GPL_HEADER = "under the terms of the gnu {} as published by the free software foundation either version {} of the license"
+_BSD = ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer")
+#: Licence and the passages of a usual header or of the licence's text, in lower case without punctuation.
+TEXTS = (
+    ("AGPL-3.0", (_GPL_HEADER.format("affero general public license", 3),)),
+    ("AGPL-3.0", ("gnu affero general public license version 3 19 november 2007",)),
+    ("Apache-2.0", ("licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",)),
+    ("Apache-2.0", ("apache license version 2 0 january 2004",)),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", (*_BSD, "may be used to endorse or promote products derived from this software without specific prior written permission")),
+    ("GPL-2.0", (_GPL_HEADER.format("general public license", 2),)),
+    ("GPL-2.0", ("gnu general public license version 2 june 1991",)),
+    ("GPL-3.0", (_GPL_HEADER.format("general public license", 3),)),
+    ("GPL-3.0", ("gnu general public license version 3 29 june 2007",)),
+    ("ISC", ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",)),
+    ("LGPL-2.1", (_GPL_HEADER.format("lesser general public license", "2 1"),)),
+    ("LGPL-2.1", ("gnu lesser general public license version 2 1 february 1999",)),
+    ("LGPL-3.0", (_GPL_HEADER.format("lesser general public license", 3),)),
+    ("LGPL-3.0", ("gnu lesser general public license version 3 29 june 2007",)),
+    ("MIT", ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software "
+             "to deal in the software without restriction",)),
+    ("MPL-2.0", ("mozilla public license version 2 0 1 definitions",)),
+    ("Unlicense", ("this is free and unencumbered software released into the public domain",)),
+)
+#: A line that only names the MIT licence, whose text has no version to tell it by.
+_MIT_HEADING = r"(?m)^[^a-z0-9\n]*(?:the )?mit licen[sc]e(?: \(mit\))?[^a-z0-9\n]*$"
+_SPDX = r"(?i:spdx-license-identifier:)[ \t]*(\(?[A-Za-z0-9.+-]+\)?(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(?[A-Za-z0-9.+-]+\)?)*)"
 _WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 _LICENCE_FILE = r"(?i)^(LICEN[SC]E|COPYING|NOTICE)(\.[a-z]+)?$"
 
@@ -71,9 +100,25 @@ def _can_reach(weights: list[tuple[str, str, float]], threshold: float) -> Colum
     return reduce(or_, [total >= threshold**2 - 1e-9 for total in shared.values()])
 
 
+def stated_licenses(files: DataFrame, texts=TEXTS) -> DataFrame:
+    """``(path, license, similarity)`` of files with an SPDX line, else with a licence's usual
+    header or text, wherever its lines break and whatever marks them as comments. Of several
+    texts, the one with most words found counts, as some licences contain another's text."""
+    lower = F.lower("text")
+    likely = files.where(reduce(or_, [F.contains(lower, F.lit(word)) for word in ("license", "licence", "permission", "redistribution", "public domain")]))
+    plain = likely.select("path", "text", F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " ").alias("plain"))
+    identifier = F.regexp_replace(F.regexp_extract("text", _SPDX, 1), r"(?:-only|-or-later|\+)(?![A-Za-z0-9.-])", "")
+    found = [F.when(F.rlike(F.lower("text"), F.lit(_MIT_HEADING)), F.struct(F.lit(1).alias("words"), F.lit("MIT").alias("license")))]
+    for name, passages in texts:
+        held = reduce(and_, [F.contains("plain", F.lit(passage)) for passage in passages])
+        found.append(F.when(held, F.struct(F.lit(sum(len(passage.split()) for passage in passages)).alias("words"), F.lit(name).alias("license"))))
+    license = F.when(identifier != "", identifier).otherwise(F.array_max(F.array(*found))["license"])
+    return plain.select("path", license.alias("license"), F.lit(1.0).alias("similarity")).where("license IS NOT NULL")
+
+
 def own_licenses(files: DataFrame, templates=TEMPLATES, threshold: float = 0.7) -> DataFrame:
-    """``(path, license, similarity)`` of files with a line like a template; of several the most
-    similar, then the first by name."""
+    """``(path, license, similarity)`` of files that state a licence, see :func:`stated_licenses`,
+    or else have a line like a template; of several the most similar, then the first by name."""
     spark = files.sparkSession
     idf, weights = _template_weights(templates)
     telling = "|".join(sorted(map(re.escape, _telling_words(weights, threshold))))
@@ -92,8 +137,10 @@ def own_licenses(files: DataFrame, templates=TEMPLATES, threshold: float = 0.7)
     scored = norms.select("path", "number", "norm", F.explode("known").alias("known")).select("path", "number", "norm", "known.*").join(
         template, "word").groupBy("path", "number", "license").agg((F.sum(F.col("weight") * F.col("share")) / F.first("norm")).alias("similarity"))
     best = F.min(F.struct((-F.col("similarity")).alias("low"), "license")).alias("best")
-    return scored.where(F.col("similarity") >= threshold).groupBy("path").agg(best).select(
+    noticed = scored.where(F.col("similarity") >= threshold).groupBy("path").agg(best).select(
         "path", F.col("best.license").alias("license"), (-F.col("best.low")).alias("similarity"))
+    stated = checkpointed(stated_licenses(files))
+    return stated.unionByName(noticed.join(stated, "path", "left_anti"))
 
 
 def file_licenses(files: DataFrame, templates=TEMPLATES, threshold: float = 0.7) -> DataFrame:

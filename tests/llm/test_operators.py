@@ -232,6 +232,26 @@ def test_licenses(spark):
                     "a/b/c/LICENSE": ("GPL-3.0", "a/b/c/LICENSE"), "a/b/c/d/q": ("GPL-3.0", "a/b/c/"), "top": (None, None)}
 
 
+def test_usual_license_texts_and_headers(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+           "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n")
+    files = {
+        "MIT": "MIT License\n\nCopyright (c) 2020 A. Name\n",
+        "MIT ": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
+                "in the Software without restriction, including",
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + "3. Neither the name of the holder nor the names of its contributors may be used to endorse or promote products derived from\n"
+                              "   this software without specific prior written permission.",
+        "GPL-3.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n",
+        "GPL-2.0": "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n",
+        "Apache-2.0": "// SPDX-License-Identifier: Apache-2.0\ncode",
+        "GPL-3.0 ": "/* SPDX-License-Identifier: GPL-3.0-or-later */",
+        "MIT OR Apache-2.0": "# SPDX-License-Identifier: MIT OR Apache-2.0\n",
+    }
+    rows = licenses.own_licenses(spark.createDataFrame(list(files.items()), "path string, text string")).collect()
+    assert {r.path: r.license for r in rows} == {path: path.strip() for path in files}
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p>", ""), ("plain &amp; simple", "plain & simple"),
     ("<nav><a href='/'>Home</a></nav><article><h1>A  title</h1><p>One<br>two</p><p>Three &lt;4&gt;</p><form>Name</form></article><footer>f</footer>",
