@@ -9,7 +9,7 @@ number of children contributes one row to the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Hot rows are dealt over this many join keys.
@@ -60,6 +60,14 @@ def hot_keys_by_column(df: DataFrame, cols, share: float = 0.01, fraction: float
     return out
 
 
+def _deal(df: DataFrame, keys) -> Column:
+    """A number from 1 to ``DEALT_OVER`` for each row, from its columns besides ``keys``. It
+    depends on nothing else, such as the order of rows, so a task that is repeated after a
+    lost executor deals its rows as before. Rows that are equal in all columns stay together."""
+    others = [F.col(f"`{f.name}`") for f in df.schema if f.name not in keys and "map<" not in f.dataType.simpleString()]
+    return (F.pmod(F.xxhash64(*others or [F.lit(0)]), F.lit(DEALT_OVER)) + 1).cast("int")
+
+
 def skew_safe_join(big: DataFrame, keyed: DataFrame, on, how: str = "inner", hot=None,
                    split_on: str | None = None) -> DataFrame:
     """Joins ``keyed`` (at most one row per key, such as a dimension or a key set) into
@@ -68,7 +76,7 @@ def skew_safe_join(big: DataFrame, keyed: DataFrame, on, how: str = "inner", hot
     The hot keys' rows of ``keyed`` (at most one row per hot key, so as few as the hot
     list) are broadcast. The shuffled join that serves all other keys then deals the hot
     rows of ``big``, which need nothing more from it, evenly over its tasks: its second
-    join column is 0 in ``keyed`` and a running number in hot rows. ``how`` is inner,
+    join column is 0 in ``keyed`` and a number made from their other columns in hot rows. ``how`` is inner,
     left, left_semi or left_anti. For a join on several columns, ``split_on`` names the
     column whose hot values are meant (its first column by default); ``keyed`` must then
     hold a bounded number of rows per value of that column."""
@@ -84,7 +92,7 @@ def skew_safe_join(big: DataFrame, keyed: DataFrame, on, how: str = "inner", hot
     row = F.struct(F.lit(True).alias("_found"), *carried)
     hot_side = keyed.where(is_hot).select(*keys, row.alias("_hot"))
     cold_side = keyed.where(~is_hot).select(*keys, row.alias("_cold"), F.pmod(F.hash(column), F.lit(1)).alias("_deal"))
-    deal = F.when(is_hot, (F.monotonically_increasing_id() % DEALT_OVER).cast("int") + 1).otherwise(0)
+    deal = F.when(is_hot, _deal(big, keys)).otherwise(0)
     joined = big.join(F.broadcast(hot_side), keys, "left").withColumn("_deal", deal).join(
         cold_side, [*keys, "_deal"], "left")
     match = F.coalesce("_hot", "_cold")
