@@ -7,7 +7,7 @@ up to the last file there is, and the masks are kept right as they arrive:
 
 1. Each task reduces its documents to one row per text and kind (part and labels), so copies
    of one text meet in few rows.
-2. The state of a text holds the smallest id seen and that document's kind and mask. If a
+2. The state holds for each text the smallest id seen and that document's kind and mask. If a
    smaller id arrives, the earlier document is taken back from the counter of its mask and
    added to that of the mask for repeated texts.
 3. Each micro-batch's changes are summed per counter and written under the batch's number,
@@ -26,7 +26,6 @@ from math import factorial
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +51,8 @@ _LAST_ID = 2**63 - 1
 
 _KIND = ["part", "good", "toxic", "mask"]
 _KIND_TYPE = "part string, good boolean, toxic boolean, mask int"
+#: Of the texts of one key: digest, smallest id, and that document's kind.
+_STATE_TYPE = "digests array<binary>, ids array<bigint>, parts array<string>, good array<boolean>, toxic array<boolean>, masks array<int>"
 
 
 def _judge(batches):
@@ -77,27 +78,28 @@ def _combine(batches):
         yield from groups.combine_chunks().to_batches()
 
 
-def _update_text(key, frames, state):
-    """Changes of the counters when documents with one text arrive."""
+def _update_texts(key, frames, state):
+    """Changes of the counters when documents arrive whose texts share a key of the state."""
+    held = {digest: tuple(first) for digest, *first in zip(*state.get)} if state.exists else {}
     changes = Counter()
-    old = held = state.get if state.exists else None
     for frame in frames:
-        for part, good, toxic, mask, first_id, n in zip(*(frame[c].tolist() for c in (*_KIND, "first_id", "n"))):
+        for digest, part, good, toxic, mask, first_id, n in zip(*(frame[c].tolist() for c in ("digest", *_KIND, "first_id", "n"))):
             changes[part, good, toxic, mask | REPEATED_BIT] += n
-            if held is None or first_id < held[0]:
-                held = first_id, part, good, toxic, mask
-    if held != old:
-        for document, change in ((held, 1), (old, -1)):
-            if document:
-                _, part, good, toxic, mask = document
-                changes[part, good, toxic, mask] += change
-                changes[part, good, toxic, mask | REPEATED_BIT] -= change
-        state.update(held)
-    rows = [(*kind, change) for kind, change in changes.items() if change]
-    yield pd.DataFrame(rows, columns=[*_KIND, "change"])
-
-
-def count_masks(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFrame:
+            old = held.get(digest)
+            if old and old[0] < first_id:
+                continue
+            held[digest] = first_id, part, good, toxic, mask
+            for document, change in ((held[digest], 1), (old, -1)):
+                if document:
+                    _, *kind, mask = document
+                    changes[*kind, mask] += change
+                    changes[*kind, mask | REPEATED_BIT] -= change
+    digests, firsts = held.keys(), held.values()
+    state.update((list(digests), *map(list, zip(*firsts))))
+    yield pd.DataFrame([(*kind, change) for kind, change in changes.items() if change], columns=[*_KIND, "change"])
+
+
+def count_masks(docs: DataFrame, labels: DataFrame, work_dir: str, state_keys: int) -> DataFrame:
     """``(part, good, toxic, mask, n)``: documents of each part and label by the filters that
     they fail, from a stream of ``(doc_id, text, part)`` and the fixed table ``labels``. The
     stream's progress and state stay in ``work_dir``; a later call goes on from there and
@@ -109,8 +111,9 @@ def count_masks(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFrame:
     judged = docs.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("id"), F.coalesce("part", F.lit("")).alias("part"), "text").mapInArrow(
         _judge, "id long, part string, digest binary, mask int")
     judged = judged.join(labels, "id", "left").withColumns({"good": F.coalesce("good", no), "toxic": F.coalesce("toxic", no)})
-    changes = judged.mapInArrow(_combine, f"digest binary, {_KIND_TYPE}, first_id long, n long").groupBy("digest").applyInPandasWithState(
-        _update_text, f"{_KIND_TYPE}, change long", f"first_id long, {_KIND_TYPE}", "update", "NoTimeout")
+    combined = judged.mapInArrow(_combine, f"digest binary, {_KIND_TYPE}, first_id long, n long")
+    changes = combined.withColumn("key", F.pmod(F.xxhash64("digest"), F.lit(state_keys))).groupBy("key").applyInPandasWithState(
+        _update_texts, f"{_KIND_TYPE}, change long", _STATE_TYPE, "update", "NoTimeout")
 
     write = changelog_writer(f"{work_dir}/counts")
     query = changes.writeStream.outputMode("update").option("checkpointLocation", f"{work_dir}/progress").trigger(availableNow=True).foreachBatch(
@@ -148,21 +151,26 @@ def order_effects(counts: DataFrame) -> DataFrame:
 
 
 def audit_filters(spark: SparkSession, documents_path: str, labels: DataFrame, part_col: str = "lang",
-                  work_dir: str | None = None, files_per_batch: int = 1000) -> DataFrame:
+                  work_dir: str | None = None, state_keys: int = 1 << 16, files_per_batch: int = 1000) -> DataFrame:
     """:func:`order_effects` of the documents stored as Parquet at ``documents_path``, per
     value of ``part_col`` (NULL: the empty string).
 
     A NULL text counts as empty, a NULL id as larger than all others; other ids are unique.
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; documents without a label are neither
     good nor toxic. Other columns are ignored. No documents give an empty result. With a
-    ``work_dir``, files that have arrived since the last call are added to its counts."""
+    ``work_dir``, files that have arrived since the last call are added to its counts.
+
+    The state is kept under ``state_keys`` keys, the same number for all calls with one
+    ``work_dir``. Each key is updated by a call of its own, so about a hundred texts a key cost
+    much less than one."""
     folder, _, name = documents_path.rstrip("/").rpartition("/")
     stream = spark.readStream.schema(spark.read.parquet(documents_path).schema).option("maxFilesPerTrigger", files_per_batch).parquet(
         f"{folder}/{{{name}}}")  # a pattern, since a stream can't be given a single file
     docs = stream.select("doc_id", "text", F.col(part_col).alias("part"))
-    return order_effects(count_masks(docs, labels, work_dir or new_work_dir(spark, "filter-audit")))
+    return order_effects(count_masks(docs, labels, work_dir or new_work_dir(spark, "filter-audit"), state_keys))
 
 
 def document_filter_effects(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the five filters act on the documents, per language."""
-    return audit_filters(spark, f"{source_dir}/documents.parquet", read_table(spark, source_dir, "labels"))
+    state_keys = 1 + read_table(spark, source_dir, "documents").count() // 100
+    return audit_filters(spark, f"{source_dir}/documents.parquet", read_table(spark, source_dir, "labels"), state_keys=state_keys)
