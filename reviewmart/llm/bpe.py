@@ -31,7 +31,9 @@ from pyspark.sql.types import ArrayType, IntegerType
 from reviewmart.llm.tables import read_table
 
 #: Words, and pieces between white space, that a task remembers before it starts anew.
-MAX_REMEMBERED = 300_000
+MAX_REMEMBERED = 150_000
+#: Texts whose tokens are held before they are handed on.
+TEXTS_AT_ONCE = 500
 
 # The white space of Unicode's White_Space property.
 _SOLID = re.compile("[^\t-\r \x85\xa0  -     　]+")
@@ -71,7 +73,7 @@ class BpeCodec:
         letters = _byte_letters()
         self.inner = [self.vocab[letter] for letter in letters]
         self.last = [self.vocab[letter + suffix] for letter in letters]
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, tuple[bytes, str]] = {}
         self.pieces: dict[str, tuple[bytes, str]] = {}
 
     def merge(self, word: str) -> list[int]:
@@ -112,19 +114,24 @@ class BpeCodec:
         shape = "".join(["\u0378" if unicodedata.category(c) == "Cn" else c for c in piece])
         return [piece[slice(*match.span())] for match in self.word.finditer(shape)]
 
+    def encode_word(self, word: str) -> tuple[bytes, str]:
+        """Packed ids and decoded text of a word."""
+        found = self.words.get(word)
+        if found is None:
+            if len(self.words) >= MAX_REMEMBERED:
+                self.words.clear()
+            ids = self.merge(word)
+            found = self.words[word] = self.pack(ids), self.decode(ids)
+        return found
+
     def encode_piece(self, piece: str) -> tuple[bytes, str]:
         """Packed ids and decoded text of a piece without white space."""
-        ids: list[int] = []
-        for word in self.split(piece):
-            found = self.words.get(word)
-            if found is None:
-                if len(self.words) >= MAX_REMEMBERED:
-                    self.words.clear()
-                found = self.words[word] = self.merge(word)
-            ids += found
+        found = [self.encode_word(word) for word in self.split(piece)]
         if len(self.pieces) >= MAX_REMEMBERED:
             self.pieces.clear()
-        packed = self.pieces[piece] = self.pack(ids), self.decode(ids)
+        # A piece of one word shares what is remembered of the word.
+        packed = self.pieces[piece] = found[0] if len(found) == 1 else (
+            b"".join([ids for ids, _ in found]), " ".join([text for _, text in found]))
         return packed
 
     @staticmethod
@@ -169,7 +176,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", k
 
     def encode(batches):
         own = codec(content.value)
-        for batch in batches:
+        for batch in (b.slice(start, TEXTS_AT_ONCE) for b in batches for start in range(0, b.num_rows, TEXTS_AT_ONCE)):
             ids, counts, id_hashes, text_hashes = [], [], [], []
             for text in batch.column(len(kept)):
                 packed, decoded = own.encode(text.as_py() or "")

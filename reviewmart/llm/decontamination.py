@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewmart.llm.tables import drop_ids, keep_ids, read_table
+from reviewmart.session import checkpointed
 
 WINDOW = 8
 #: A window of a template needs so many words that are no slots.
@@ -30,6 +31,8 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "mp
          "meters", "metres", "kilometers", "kilometres", "grams", "kilograms", "liters", "litres", "degrees")
 
 _SEPARATORS = r"[^\p{L}\p{N}]+"
+#: Letters of scripts that don't part words by blanks; each counts as a word.
+_UNPARTED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: A run of capitalised words inside a sentence, and a number with its separators.
 _NAMES = r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)*(?![\p{L}\p{N}])"
 _NUMBER = r"(?<![\p{L}\p{N}])\p{N}+(?:[.,]\p{N}+)*(?![\p{L}\p{N}])"
@@ -38,19 +41,23 @@ _MARK = "\x01"
 _WORD = rf"{_MARK}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)*(?![\p{{L}}\p{{N}}])|{_NUMBER}|[\p{{L}}\p{{N}}]+"
 
 
+def _parted(text: Column) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), _UNPARTED, " $0 ")
+
+
 def words(text: Column) -> Column:
     """The words of a text in lower case, in order; a number with separators and a run of
     names are one word each. None for NULL."""
-    plain = F.translate(F.coalesce(text, F.lit("")), _MARK, " ")
+    plain = F.translate(_parted(text), _MARK, " ")
     found = F.regexp_extract_all(F.regexp_replace(plain, _NAMES, f"{_MARK}$0"), F.lit(_WORD), F.lit(0))
     return F.transform(found, lambda word: F.lower(F.ltrim(word, F.lit(_MARK))))
 
 
 def template_words(text: Column) -> Column:
     """:func:`words` with ``slotname``, ``slotnumber`` and ``slotunit`` for what varies."""
-    numbered = F.regexp_replace(F.regexp_replace(text, _NAMES, "slotname"), _NUMBER, "slotnumber")
+    numbered = F.regexp_replace(F.regexp_replace(_parted(text), _NAMES, "slotname"), _NUMBER, "slotnumber")
     slots = F.regexp_replace(F.lower(numbered), rf"(?<=slotnumber )(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", "slotunit")
-    return F.array_remove(F.split(F.coalesce(slots, F.lit("")), _SEPARATORS), "")
+    return F.array_remove(F.split(slots, _SEPARATORS), "")
 
 
 def _windows(of: Column, length: Column) -> Column:
@@ -59,6 +66,12 @@ def _windows(of: Column, length: Column) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(F.slice(of, at, length)))
 
 
+def _searched(of: Column, length: int) -> Column:
+    """The words in which windows of ``length`` are sought: all, or for a window too short to
+    tell a quotation from a common phrase, those of texts that have no further words."""
+    return of if length >= LEAST_LITERALS else F.when(F.size(of) == length, of)
+
+
 def _is_slot(word: Column) -> Column:
     return word.isin("slotname", "slotnumber", "slotunit")
 
@@ -81,11 +94,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """``(id_col, item_col, matched_words, share, changed_slots)``: documents that hold at
     least ``least_share`` of an item's words in place, and how many slots differ.
 
-    Words may be inserted or left out between parts of an item. NULL or empty texts match
-    nothing. Repeated items are each reported."""
+    Up to ``MAX_INSERTED`` words may be inserted or left out between parts of an item; parts
+    further apart aren't added up. An item of fewer than ``LEAST_LITERALS`` words, such as
+    "Yes", is only found in texts that hold nothing else. NULL or empty texts match nothing.
+    Repeated items are each reported."""
     items = benchmark.select(F.col(item_col).alias("item"), words(F.col(item_text_col)).alias("item_words"),
                              template_words(F.col(item_text_col)).alias("item_template"))
-    wanted = _item_windows(items).persist()
+    wanted = checkpointed(_item_windows(items))
     kinds = sorted((r.length, r.exact) for r in wanted.select("length", "exact").distinct().collect()) or [(WINDOW, False)]
     sought = wanted.select("hash", "item", "item_at", "length", "exact")
     if wanted.count() <= MAX_BROADCAST_WINDOWS:
@@ -93,10 +108,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     cut = texts.select("id", template_words(F.col("text")).alias("template"), *[words(F.col("text")).alias("words")] * any(exact for _, exact in kinds))
     held = reduce(DataFrame.unionByName, [
-        cut.select("id", F.posexplode(_windows(F.col("words" if exact else "template"), F.lit(length))).alias("at", "hash")).withColumns(
+        cut.select("id", F.posexplode(_windows(_searched(F.col("words" if exact else "template"), length), F.lit(length))).alias("at", "hash")).withColumns(
             {"length": F.lit(length), "exact": F.lit(exact)}) for length, exact in kinds])
-    places = held.join(sought, ["hash", "length", "exact"]).select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    places = places.persist()
+    places = checkpointed(held.join(sought, ["hash", "length", "exact"]).select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     # A part too short for a window stands near one that is found.
     in_order = Window.partitionBy("id", "item").orderBy("shift")
     apart = F.coalesce((F.col("shift") - F.lag("shift").over(in_order) > 2 * MAX_INSERTED).cast("int"), F.lit(0))

@@ -15,10 +15,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewmart.llm.tables import drop_ids, read_table
+from reviewmart.llm.tables import read_table
 
 UNDETERMINED = "und"
 N_SLOTS = 1 << 13
@@ -242,9 +243,18 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
-def keep_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose language can't be told because they hold no letter. The
-    model learns from their own labels, where there are any; without labels, none can be told
-    apart and every document with a letter stays."""
-    found = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
-    return drop_ids(docs, found.where((F.col("lang_pred") == UNDETERMINED) & (F.col("score") == 0.0)))
+def keep_known_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` without those whose language can't be told because they hold no letter, and
+    with the predicted language where ``lang_col`` is NULL. The model learns from the labels
+    there are; without any, every document with a letter stays and gets ``und``."""
+    shared = docs.sparkSession.sparkContext.broadcast(train_language_model(docs.where(~is_held_out())))
+    text_at, lang_at = docs.columns.index(text_col), docs.columns.index(lang_col)
+
+    def label(batches):
+        for batch in batches:
+            found, scores = shared.value.predict([t or "" for t in batch.column(text_at).to_pylist()])
+            lang = pc.coalesce(batch.column(lang_at), pa.array(found, pa.string()))
+            told = pa.array([name != UNDETERMINED or score > 0 for name, score in zip(found, scores)], pa.bool_())
+            yield batch.set_column(lang_at, lang_col, lang).filter(told)
+
+    return docs.mapInArrow(label, docs.schema)

@@ -265,3 +265,24 @@ def test_usual_license_texts_and_headers(spark):
 ])
 def test_main_text(html, text):
     assert main_text.main_text(html) == text
+
+
+def test_short_and_unparted_benchmark_items(spark):
+    """Made-up items: a bare answer, and a question in a script without blanks between words."""
+    question = "请问这座桥是在哪一年建成的以及它的长度是多少"
+    items = spark.createDataFrame([(1, "Yes"), (2, question)], "item_id long, text string")
+    docs = documents(spark, ["we said yes to the plan", "Yes.", f"昨天他问我{question}我不知道", "昨天我不知道", None])
+    found = decontamination.benchmark_matches(docs, items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2)}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {0, 3, 4}
+
+
+def test_known_language_fills_missing_labels(spark):
+    english, german = "the house and the garden of the man", "das Haus und der Garten von dem Mann"
+    rows = [(n, english if n % 2 else german, "en" if n % 2 else "de") for n in range(60)]
+    rows += [(60, english, None), (61, german, None), (62, "123 !", "en"), (63, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r for r in language_id.keep_known_language(docs).collect()}
+    assert set(kept) == set(range(62)) and (kept[60].lang, kept[61].lang) == ("en", "de")
+    assert all(kept[n].lang == lang for n, _, lang in rows[:60])
+    assert language_id.keep_known_language(docs.limit(0)).count() == 0
