@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from reviewmart.llm.tables import read_table
+from reviewmart.llm.tables import in_slices, read_table
 
 #: Words, and pieces between white space, that a task remembers before it starts anew.
 MAX_REMEMBERED = 150_000
@@ -176,7 +176,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", k
 
     def encode(batches):
         own = codec(content.value)
-        for batch in (b.slice(start, TEXTS_AT_ONCE) for b in batches for start in range(0, b.num_rows, TEXTS_AT_ONCE)):
+        for batch in in_slices(batches, TEXTS_AT_ONCE):
             ids, counts, id_hashes, text_hashes = [], [], [], []
             for text in batch.column(len(kept)):
                 packed, decoded = own.encode(text.as_py() or "")

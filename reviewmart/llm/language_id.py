@@ -19,12 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewmart.llm.tables import read_table
+from reviewmart.llm.tables import in_slices, read_table
 
 UNDETERMINED = "und"
 N_SLOTS = 1 << 13
 #: Characters handled at a time.
 SLICE = 1 << 18
+#: Texts told apart at a time.
+TEXTS_AT_ONCE = 2000
 
 #: Families of common languages by ISO 639-1 code; any other language is a family of its own.
 FAMILIES = {
@@ -221,7 +223,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
-        for batch in batches:
+        for batch in in_slices(batches, TEXTS_AT_ONCE):
             found, scores = shared.value.predict([t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
@@ -251,7 +253,7 @@ def keep_known_language(docs: DataFrame, text_col: str = "text", lang_col: str =
     text_at, lang_at = docs.columns.index(text_col), docs.columns.index(lang_col)
 
     def label(batches):
-        for batch in batches:
+        for batch in in_slices(batches, TEXTS_AT_ONCE):
             found, scores = shared.value.predict([t or "" for t in batch.column(text_at).to_pylist()])
             lang = pc.coalesce(batch.column(lang_at), pa.array(found, pa.string()))
             told = pa.array([name != UNDETERMINED or score > 0 for name, score in zip(found, scores)], pa.bool_())

@@ -11,9 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from reviewmart.llm.tables import in_slices
+
 SHINGLE_WORDS = 5
 #: Bytes of text hashed at a time; texts are never cut, their words are.
 SLICE_BYTES = 1 << 19
+#: Texts taken from an Arrow stream at a time.
+TEXTS_AT_ONCE = 10_000
 
 _SOLID = np.ones(256, dtype=bool)
 _SOLID[[0x20, *range(0x09, 0x0E)]] = False
@@ -85,7 +89,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 def text_blocks(batches, most_bytes: int = 2 << 20):
     """``(ids, texts)`` of an (id, text) stream in blocks of about ``most_bytes`` of text."""
-    for batch in batches:
+    for batch in in_slices(batches, TEXTS_AT_ONCE):
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
         first = 0
         while first < batch.num_rows:

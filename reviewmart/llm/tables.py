@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +29,14 @@ def keep_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
 def drop_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """Rows whose ``key`` does not occur in ``ids``; see :func:`keep_ids`."""
     return _by_id(rows, ids, key, "left_anti")
+
+
+def in_slices(batches, rows: int):
+    """Up to ``rows`` rows of an Arrow stream at a time. After each batch, memory that Arrow
+    keeps for later use is given back: a Python worker outlives its task, and what it holds
+    would be missing in the next stage."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
