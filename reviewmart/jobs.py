@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.plans import businesses as biz
-from reviewmart.plans import loads, locations, marts, quality, reviews, social
+from reviewmart.plans import competitors, dashboard, enforced, loads, locations, marts, quality, reviews, social, word_of_mouth, words
 from reviewmart.plans.staging import read_staged
 from reviewmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse, counted_users
 from reviewmart.session import checkpoint_root, new_work_dir
@@ -141,15 +141,19 @@ def fact_tip(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).fact_tip
 
 
+def _staged_warehouse(spark: SparkSession, source_dir: str, purpose: str) -> Warehouse:
+    """The warehouse over users and reviews that are staged to Parquet first."""
+    from reviewmart.plans.staging import write_staged
+
+    src = read_sources(spark, source_dir)
+    paths = write_staged(src["users"], src["reviews"], _stable_dir(spark, purpose, source_dir))
+    return Warehouse(src, read_staged(spark, paths))
+
+
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stages users and reviews to Parquet, builds the six warehouse tables from the
     raw businesses and check-ins and the staged tables, and counts their rows."""
-    src = read_sources(spark, source_dir)
-    target = _stable_dir(spark, "build-staged", source_dir)
-    from reviewmart.plans.staging import write_staged
-
-    staged = read_staged(spark, write_staged(src["users"], src["reviews"], target))
-    wh = Warehouse(src, staged)
+    wh = _staged_warehouse(spark, source_dir, "build-staged")
     with _facts_cached(wh):
         rows = loads.table_row_counts(wh.tables(WAREHOUSE_TABLES)).collect()
     # Six counts, one per table.
@@ -163,6 +167,14 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
         return loads.load_warehouse(spark, wh.tables(WAREHOUSE_TABLES), _stable_dir(spark, "warehouse", source_dir))
 
 
+def load_enforced_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads the rows of the six warehouse tables that keep the target schema's constraints,
+    sets the others aside with their reason, and counts both."""
+    wh = _staged_warehouse(spark, source_dir, "enforced-staged")
+    with _facts_cached(wh):
+        return enforced.load_enforced_warehouse(spark, wh.tables(WAREHOUSE_TABLES), _stable_dir(spark, "enforced", source_dir))
+
+
 @contextmanager
 def _facts_cached(wh: Warehouse):
     """Keeps the check-in and review facts cached while an action uses each of them
@@ -756,3 +768,44 @@ def audit_declared_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Declared review counts and mean stars against those of the delivered reviews."""
     src = read_sources(spark, source_dir)
     return quality.audit_declared_ratings(src["businesses"], src["users"], src["reviews"])
+
+
+# The friend graph, places and words ----------------------------------------------------
+
+
+def member_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members by their influence in the friend graph: being listed by influential ones counts more."""
+    wh = _wh(spark, source_dir)
+    return social.member_influence(wh.users, wh.staged["staged_friends"])
+
+
+def word_of_mouth_per_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews of each business, and those written after a friend of the author had reviewed it."""
+    wh = _wh(spark, source_dir)
+    return word_of_mouth.word_of_mouth_per_business(wh.fact_review, wh.staged["staged_friends"], wh.hot_review_users)
+
+
+def nearest_competitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each open business the nearest other one that shares a category."""
+    return competitors.nearest_competitor(read_source(spark, source_dir, "businesses"))
+
+
+def location_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dashboards' table of all location measures, written anew on each run."""
+    wh = _wh(spark, source_dir)
+    table = dashboard.location_dashboard(wh.fact_checkin, wh.fact_review, wh.businesses)
+    return dashboard.write_location_dashboard(spark, table, _stable_dir(spark, "dashboard", source_dir))
+
+
+def category_word_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the reviews that use a word rate the businesses of each category."""
+    wh = _wh(spark, source_dir)
+    return words.category_word_ratings(wh.sources["reviews"], wh.fact_review, wh.businesses, wh.hot_review_businesses)
+
+
+def review_search(spark: SparkSession, source_dir: str, searches=words.SEARCHES) -> DataFrame:
+    """Indexes all review texts by word and answers ``searches`` with ten reviews each."""
+    wh = _wh(spark, source_dir)
+    index_dir = _stable_dir(spark, "word-index", source_dir)
+    words.write_word_index(wh.sources["reviews"], wh.fact_review, index_dir)
+    return words.search_index(spark, index_dir, searches)

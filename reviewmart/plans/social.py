@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmart.operators.graph import connected_components
+from reviewmart.operators.influence import influence
 from reviewmart.operators.joins import attach_counts, hot_keys, skew_safe_join
 
 
@@ -105,3 +106,10 @@ def user_signup_cohorts(dim_user: DataFrame) -> DataFrame:
         F.avg("friend_count").alias("avg_friend_count"),
         (F.count_if(F.col("elite_year_count") > 0) / F.count(F.lit(1))).alias("elite_share"),
     )
+
+
+def member_influence(user_ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """``user_id, influence`` of every member, with a mean of 1; see
+    :mod:`reviewmart.operators.influence`. Members whom nobody lists are included."""
+    links = edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst"))
+    return influence(user_ids, links, "user_id")
