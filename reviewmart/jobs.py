@@ -18,7 +18,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.plans import businesses as biz
-from reviewmart.plans import competitors, dashboard, enforced, loads, locations, marts, quality, reviews, social, word_of_mouth, words
+from reviewmart.plans import (
+    competitors, dashboard, enforced, levels, loads, locations, marts, quality, reviews, sketches, social, word_of_mouth, words,
+)
 from reviewmart.plans.staging import read_staged
 from reviewmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse, counted_users
 from reviewmart.session import checkpoint_root, new_work_dir
@@ -809,3 +811,28 @@ def review_search(spark: SparkSession, source_dir: str, searches=words.SEARCHES)
     index_dir = _stable_dir(spark, "word-index", source_dir)
     words.write_word_index(wh.sources["reviews"], wh.fact_review, index_dir)
     return words.search_index(spark, index_dir, searches)
+
+
+def friend_triangles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each member's friends are friends with each other."""
+    wh = _wh(spark, source_dir)
+    return social.friend_triangles(wh.users, wh.staged["staged_friends"])
+
+
+def category_associations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which categories businesses list together."""
+    return biz.category_associations(read_source(spark, source_dir, "businesses"))
+
+
+def checkin_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a business's visits moved to a lastingly higher or lower level."""
+    return levels.checkin_level_shifts(_wh(spark, source_dir).fact_checkin)
+
+
+def reviewer_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores a summary of each location's reviewers per month and estimates from them the
+    distinct reviewers of every trailing twelve months."""
+    wh = _wh(spark, source_dir)
+    stored = sketches.write_reviewer_sketches(
+        spark, sketches.reviewer_sketches(wh.fact_review, wh.businesses), _stable_dir(spark, "reviewer-sketches", source_dir))
+    return sketches.trailing_reviewers(stored)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reviewmart.functions import clean_tokens
 from reviewmart.operators.aggregates import value_domains
 from reviewmart.plans.locations import business_categories
 from reviewmart.plans.warehouse import distinct_businesses
 from reviewmart.schemas import ATTRIBUTES, WEEKDAYS
+from reviewmart.session import checkpointed
 
 _HOURS = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$"
 
@@ -76,3 +81,31 @@ def category_ratings(businesses: DataFrame, fact_review: DataFrame) -> DataFrame
         F.coalesce(F.sum("reviews"), F.lit(0)).cast("bigint").alias("review_count"),
         (F.sum("stars_sum") / F.sum("stars_n")).alias("avg_stars"),
     )
+
+
+def category_associations(businesses: DataFrame, least_share: float = 0.01, least_count: int = 5) -> DataFrame:
+    """``given_categories, category, business_count, confidence, lift``: for each set of
+    categories that at least ``least_count`` businesses and ``least_share`` of those with any
+    category list together, and each category in it, how often businesses with the others
+    list it too, and how much more often than all businesses do.
+
+    Frequent sets are found with pattern trees, which Spark builds per group of categories, so
+    sets that are rare are never counted."""
+    lists = checkpointed(distinct_businesses(businesses, ["business_id", "categories"]).select(
+        F.array_distinct(clean_tokens("categories")).alias("items")).where(F.size("items") > 0))
+    n = lists.count()
+    least = max(least_count, math.ceil(round(least_share * n, 6)))
+    if n < least:
+        return lists.sparkSession.createDataFrame(
+            [], "given_categories string, category string, business_count bigint, confidence double, lift double")
+    # Half a business below the least count, so that rounding can't move the limit.
+    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / n).fit(lists).freqItemsets
+    sets = checkpointed(found.select(F.array_sort("items").alias("items"), "freq"))
+    rules = sets.where(F.size("items") > 1).select("items", F.col("freq").alias("business_count"), F.explode("items").alias("category")).select(
+        F.array_remove("items", F.col("category")).alias("given"), "category", "business_count")
+    given = sets.select(F.col("items").alias("given"), F.col("freq").alias("given_count"))
+    alone = sets.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("category"), F.col("freq").alias("category_count"))
+    confidence = F.col("business_count") / F.col("given_count")
+    return rules.join(given, "given").join(alone, "category").select(
+        F.array_join("given", ", ").alias("given_categories"), "category", "business_count",
+        confidence.alias("confidence"), (confidence / (F.col("category_count") / n)).alias("lift"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reviewmart.operators.graph import connected_components
 from reviewmart.operators.influence import influence
 from reviewmart.operators.joins import attach_counts, hot_keys, skew_safe_join
+from reviewmart.session import checkpointed
 
 
 def _pairs(edges: DataFrame) -> DataFrame:
@@ -113,3 +114,33 @@ def member_influence(user_ids: DataFrame, edges: DataFrame) -> DataFrame:
     :mod:`reviewmart.operators.influence`. Members whom nobody lists are included."""
     links = edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst"))
     return influence(user_ids, links, "user_id")
+
+
+def friend_triangles(user_ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """``user_id, friend_count, triangle_count, closed_share`` of every member: their friends
+    (either lists the other), the pairs of these who are friends with each other, and the
+    share of all pairs that they are (NULL with fewer than two friends).
+
+    Each friendship points from the member with fewer friends to the one with more. A triangle
+    is then found once, at the member from whom two of its sides leave, and even the most
+    popular member has few sides leaving: at most the root of twice the number of friendships."""
+    users = user_ids.select("user_id").distinct()
+    pairs = _pairs(edges).select("user_a", "user_b")
+    pairs = skew_safe_join(pairs, users.withColumnRenamed("user_id", "user_a"), "user_a", "left_semi")
+    pairs = checkpointed(skew_safe_join(pairs, users.withColumnRenamed("user_id", "user_b"), "user_b", "left_semi"))
+    friends = checkpointed(pairs.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("friend_count")))
+    ranked = pairs
+    for side in ("user_a", "user_b"):
+        rank = friends.select(F.col("user_id").alias(side), F.struct("friend_count", "user_id").alias(f"rank_{side}"))
+        ranked = skew_safe_join(ranked, rank, side)
+    low, high = F.least("rank_user_a", "rank_user_b"), F.greatest("rank_user_a", "rank_user_b")
+    sides = checkpointed(ranked.select(low["user_id"].alias("low"), high.alias("high")))
+    wedges = sides.withColumnRenamed("high", "middle").join(sides, "low").where("middle < high").select(
+        "low", F.col("middle.user_id").alias("middle"), F.col("high.user_id").alias("high"))
+    closed = wedges.join(sides.select(F.col("low").alias("middle"), F.col("high.user_id").alias("high")), ["middle", "high"])
+    triangles = closed.select(F.explode(F.array("low", "middle", "high")).alias("user_id")).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("triangle_count"))
+    all_pairs = F.col("friend_count") * (F.col("friend_count") - 1) / 2
+    return users.join(friends, "user_id", "left").join(triangles, "user_id", "left").fillna(0, ["friend_count", "triangle_count"]).withColumn(
+        "closed_share", F.when(F.col("friend_count") > 1, F.col("triangle_count") / all_pairs))
