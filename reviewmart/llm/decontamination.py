@@ -31,8 +31,11 @@ UNITS = ("mm", "cm", "m", "km", "mg", "g", "kg", "ml", "l", "s", "min", "h", "mp
          "meters", "metres", "kilometers", "kilometres", "grams", "kilograms", "liters", "litres", "degrees")
 
 _SEPARATORS = r"[^\p{L}\p{N}]+"
-#: Letters of scripts that don't part words by blanks; each counts as a word.
-_UNPARTED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Scripts that don't part words by blanks, of which each character counts as a word: Thai,
+#: Lao, Burmese, Khmer, Japanese syllables and Chinese characters.
+_UNPARTED = (r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+             r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]")
+_MAYBE_UNPARTED = r"[\x{0E00}-\x{3FFFF}]"
 #: A run of capitalised words inside a sentence, and a number with its separators.
 _NAMES = r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)*(?![\p{L}\p{N}])"
 _NUMBER = r"(?<![\p{L}\p{N}])\p{N}+(?:[.,]\p{N}+)*(?![\p{L}\p{N}])"
@@ -42,7 +45,8 @@ _WORD = rf"{_MARK}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)*(?![\p{{L}}\p{{N}}])|{
 
 
 def _parted(text: Column) -> Column:
-    return F.regexp_replace(F.coalesce(text, F.lit("")), _UNPARTED, " $0 ")
+    text = F.coalesce(text, F.lit(""))
+    return F.when(text.rlike(_MAYBE_UNPARTED), F.regexp_replace(text, _UNPARTED, " $0 ")).otherwise(text)
 
 
 def words(text: Column) -> Column:

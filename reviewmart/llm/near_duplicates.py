@@ -138,16 +138,26 @@ def _sets(batches):
             ["id", "shingles", "content"])
 
 
+def _to_smallest(links: DataFrame) -> DataFrame:
+    """Fewer ``(src, dst)`` links that join the same ids: each ``src`` and all that it is linked
+    to are linked to the smallest of these. Similar sets have mostly the same partners, so most
+    of these links are repeats."""
+    partners = links.groupBy("src").agg(F.min("dst").alias("dst"), F.collect_set("dst").alias("partners"))
+    return partners.select(F.explode(F.array_append("partners", F.col("src"))).alias("src"), "dst").where("src != dst").distinct()
+
+
 def _candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
-    """``(src, dst)``: each set with the first of those that share one of its rarest shingles."""
+    """``(src, dst)`` links that join each set with the first of those that share one of its
+    rarest shingles."""
     held = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("id").alias("first")).where("holders > 1")
     rarest = F.row_number().over(Window.partitionBy("id").orderBy("holders", "shingle"))
     n_common = F.count(F.lit(1)).over(Window.partitionBy("id"))
     # Shingles of one set alone come first in the order, so they use up places.
     places = F.floor(F.col("size") * (100 - percent) / 100) + 1 - (F.col("size") - F.col("n_common"))
-    return held.join(common, "shingle").select("id", "size", "first", rarest.alias("place"), n_common.alias("n_common")).where(
-        (F.col("place") <= places) & (F.col("id") != F.col("first"))).select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct()
+    firsts = held.join(common, "shingle").select("id", "size", "first", rarest.alias("place"), n_common.alias("n_common"))
+    return _to_smallest(firsts.where((F.col("place") <= places) & (F.col("id") != F.col("first"))).select(
+        F.col("id").alias("src"), F.col("first").alias("dst")))
 
 
 def _tree_links(percent: int):
@@ -307,7 +317,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     edges = checkpointed(_candidate_edges(distinct, percent))
     ends = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
-    links = checkpointed(_links(distinct, connected_components(ends, edges), percent))
+    links = checkpointed(_to_smallest(_links(distinct, connected_components(ends, edges), percent)))
     ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
     components = connected_components(ends, links).select(F.col("id").alias("first"), "component")
 
