@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewmart.plans import businesses as biz
 from reviewmart.plans import (
-    competitors, dashboard, enforced, levels, loads, locations, marts, quality, reviews, sketches, social, word_of_mouth, words,
+    competitors, dashboard, enforced, levels, loads, locations, marts, quality, refresh, reviews, shown_ratings, sketches,
+    social, word_of_mouth, words,
 )
 from reviewmart.plans.staging import read_staged
-from reviewmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse, counted_users
+from reviewmart.plans.warehouse import WAREHOUSE_TABLES, Warehouse, counted_users, known_reviews
 from reviewmart.session import checkpoint_root, new_work_dir
 from reviewmart.sources.files import read_source, read_sources
 
@@ -177,6 +178,17 @@ def load_enforced_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
         return enforced.load_enforced_warehouse(spark, wh.tables(WAREHOUSE_TABLES), _stable_dir(spark, "enforced", source_dir))
 
 
+def refresh_stored_warehouse(spark: SparkSession, sources: dict[str, DataFrame], store_dir: str) -> DataFrame:
+    """Brings the warehouse stored under ``store_dir`` up to date with a new delivery of the
+    sources, and counts what was added, removed and changed. A new store takes all rows."""
+    from reviewmart.plans.staging import write_staged
+
+    paths = write_staged(sources["users"], sources["reviews"], new_work_dir(spark, "refresh-staged"))
+    wh = Warehouse(sources, read_staged(spark, paths))
+    with _facts_cached(wh):
+        return refresh.refresh_warehouse(spark, wh.tables(WAREHOUSE_TABLES), store_dir)
+
+
 @contextmanager
 def _facts_cached(wh: Warehouse):
     """Keeps the check-in and review facts cached while an action uses each of them
@@ -209,6 +221,13 @@ def quarantine_bad_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def rating_shown_to_author(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each review, the rating that its business showed when it was written."""
+    src = read_sources(spark, source_dir)
+    known = known_reviews(src["reviews"], src["businesses"], src["users"], ["review_id", "business_id", "user_id", "stars", "date"])
+    return shown_ratings.rating_shown_to_author(known, read_source(spark, source_dir, "review_feed"))
+
+
 # Location questions --------------------------------------------------------------
 
 

@@ -83,6 +83,9 @@ SOURCE_SCHEMAS = {
     "tips": TIP_SCHEMA,
 }
 
+# Each arrival of a review at the ingest; its own table, read only by what needs arrivals.
+REVIEW_FEED_SCHEMA = T.StructType(_strings(["review_id", "date"]) + [T.StructField("arrived_at", T.TimestampNTZType())])
+
 # Natural key of each keyed source table; lines sharing a key are exact copies.
 NATURAL_KEYS = {"businesses": "business_id", "checkins": "business_id", "users": "user_id", "reviews": "review_id"}
 

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from reviewmart.schemas import SOURCE_SCHEMAS
+from reviewmart.schemas import REVIEW_FEED_SCHEMA, SOURCE_SCHEMAS
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Reads one raw source table (``businesses``, ``checkins``, ``users``, ``reviews``
-    or ``tips``) stored as ``<source_dir>/<name>.<fmt>`` with its explicit schema."""
-    schema = SOURCE_SCHEMAS[name]
+    or ``tips``) or the ``review_feed``, stored as ``<source_dir>/<name>.<fmt>`` with its explicit schema."""
+    schema = REVIEW_FEED_SCHEMA if name == "review_feed" else SOURCE_SCHEMAS[name]
     path = f"{source_dir.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-SOURCE_TABLES = ("businesses", "checkins", "users", "reviews", "tips")
+SOURCE_TABLES = ("businesses", "checkins", "users", "reviews", "tips", "review_feed")
 
 
 def duckdb_connection(source_dir: str):
