@@ -38,6 +38,25 @@ TEXTS_AT_ONCE = 500
 # The white space of Unicode's White_Space property.
 _SOLID = re.compile("[^\t-\r \x85\xa0  -     　]+")
 
+# Letters, digits and capitals of Unicode 16 and 17 as the ``tokenizers`` library takes them, where
+# Python's own tables may be older. Its letters and digits end with Unicode 16, its capitals with 17.
+NEWER_LETTERS = """1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B 1138E
+11390-113B5 113B7 113D1 113D3 11BC0-11BE0 13460-143FA 16100-1611D 16D40-16D6C 18CFF 1E5D0-1E5ED 1E5F0"""
+NEWER_DIGITS = "10D40-10D49 116D0-116E3 11BF0-11BF9 16130-16139 16D70-16D79 1CCF0-1CCF9 1E5F1-1E5FA"
+#: Ranges of capitals, and the small letter of each range's first.
+NEWER_CAPITALS = {"1C89": "1C8A", "A7CB": "264", "A7CC": "A7CD", "A7CE": "A7CF", "A7D2": "A7D3", "A7D4": "A7D5", "A7DA": "A7DB",
+                  "A7DC": "19B", "10D50-10D65": "10D70", "16EA0-16EB8": "16EBB"}
+
+
+def _code_points(ranges: str) -> list[int]:
+    ends = [[int(end, 16) for end in part.split("-")] for part in ranges.split()]
+    return [point for first, *last in ends for point in range(first, (last or [first])[0] + 1)]
+
+
+#: An old letter or digit that stands for each newer one when words are cut.
+_OLDER = dict.fromkeys(_code_points(NEWER_LETTERS), "x") | dict.fromkeys(_code_points(NEWER_DIGITS), "0")
+_SMALL = {point: int(small, 16) + n for capitals, small in NEWER_CAPITALS.items() for n, point in enumerate(_code_points(capitals))}
+
 
 def _byte_letters() -> list[str]:
     """The printable character that stands for each byte: itself where it is printable
@@ -107,11 +126,11 @@ class BpeCodec:
         return [s for s in symbols if s >= 0]
 
     def split(self, piece: str) -> list[str]:
-        """The words of a piece. Characters unknown to this Python's Unicode tables count as
-        symbols, whatever later tables say of them."""
+        """The words of a piece. Characters that neither Python's tables nor those above know
+        count as symbols."""
         if piece.isascii():
             return self.word.findall(piece)
-        shape = "".join(["\u0378" if unicodedata.category(c) == "Cn" else c for c in piece])
+        shape = "".join(["\u0378" if unicodedata.category(c) == "Cn" else c for c in piece.translate(_OLDER)])
         return [piece[slice(*match.span())] for match in self.word.finditer(shape)]
 
     def encode_word(self, word: str) -> tuple[bytes, str]:
@@ -126,7 +145,7 @@ class BpeCodec:
 
     def encode_piece(self, piece: str) -> tuple[bytes, str]:
         """Packed ids and decoded text of a piece without white space."""
-        found = [self.encode_word(word) for word in self.split(piece)]
+        found = [self.encode_word(word) for word in self.split(piece if piece.isascii() else piece.translate(_SMALL))]
         if len(self.pieces) >= MAX_REMEMBERED:
             self.pieces.clear()
         # A piece of one word shares what is remembered of the word.

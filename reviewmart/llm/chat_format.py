@@ -29,20 +29,22 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     System turns belong to every perspective and are nobody's own; so do turns without a
     role, whose user is ``unknown``. Turns without a number follow last. A NULL text is
     empty. Equal turns are ordered by role and text, and repeated rows are kept. ``<|`` inside
-    a text is written ``< |``. A conversation without speakers gives no row."""
+    a text or name is written ``< |``, and a name's line breaks as blanks, so neither can open a turn. A conversation without speakers gives no row."""
     named = turns.select(
         "conv_id", F.coalesce(F.floor(F.col("turn") / TURNS), F.lit(2**62)).cast("long").alias("stretch"), "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"), F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text"))
+    shown_name = F.regexp_replace(F.replace("role", F.lit("<|"), F.lit("< |")), "[\\r\\n]", " ")
+    named = named.withColumn("name", shown_name)
     order = Window.partitionBy("conv_id", "stretch").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     parts = named.withColumn("place", F.row_number().over(order)).withColumn("part", F.floor((F.col("place") - 1) / TURNS)).groupBy(
-        "conv_id", "stretch", "part").agg(F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("messages"))
+        "conv_id", "stretch", "part").agg(F.array_sort(F.collect_list(F.struct("place", "role", "name", "text"))).alias("messages"))
     speakers = turns.where(F.col("role").isNotNull() & (F.col("role") != "system")).select(
         "conv_id", F.col("role").alias("perspective")).distinct()
 
     def written(message):
         own = message["role"] == F.col("perspective")
         head = F.when(own, F.lit("<|assistant|>\n")).when(message["role"] == "system", F.lit("<|system|>\n")).otherwise(
-            F.concat(F.lit("<|user|>"), message["role"], F.lit("\n")))
+            F.concat(F.lit("<|user|>"), message["name"], F.lit("\n")))
         body = F.concat(message["text"], F.lit("<|end|>"))
         return F.struct(own.alias("own"), head.alias("head"), body.alias("body"))
 

@@ -14,7 +14,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,28 +38,79 @@ PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 SIBLINGS = {"p": ("p",), "li": ("li",), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
             "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",)}
 #: Words in class, id or role that name what is no main text.
-ASIDE_WORDS = frozenset("""ad ads adbox advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent
+ASIDE_WORDS = frozenset("""ad ads adbox advert adverts advertisement alert alerts banner breadcrumb breadcrumbs comment comments consent
 cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted
-related reply replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+related reply replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that turn such a name into a remark on the element, as in ``has-sidebar`` or ``ad-free``.
+QUALIFIERS = frozenset("free has no non with without".split())
 SMOOTHING = 1.5
 
-_NAMES = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
+_NAMES = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+
+
+@dataclass(slots=True)
+class _Element:
+    """An open or closed element. ``first`` and ``last`` number its place among all elements and
+    lines of the page, so it holds whatever has a number between them."""
+
+    tag: str
+    first: int
+    last: float = math.inf
+    outer: _Element | None = None  # the block around it
+    named: _Element | None = None  # the innermost element, itself included, that is named like something beside the text
+    outer_named: _Element | None = None  # for named elements, the next one around it
+    left_out: bool = False
+    linked: bool = False
+    size: int = 0  # of its text; only counted for named elements
+    gone: bool = False
+
+    def holds(self, number: int) -> bool:
+        return self.first <= number <= self.last
+
+
+@dataclass(slots=True)
+class _Line:
+    number: int
+    tags: int
+    block: _Element | None
+    pieces: list = field(default_factory=list)  # text, whether it is linked, innermost named element
+    text: str = ""
+    linked: int = 0
+
+
+def _names_an_aside(attrs) -> bool:
+    """Whether a class, id or role has a word for what is no main text. Names like ``has-sidebar``
+    and ``ad-free`` tell what an element goes with or lacks, not what it is."""
+    for name, value in attrs:
+        if name in ("class", "id", "role"):
+            for one in (value or "").split():
+                words = {word.lower() for word in _NAMES.findall(one)}
+                if words & ASIDE_WORDS and not words & QUALIFIERS:
+                    return True
+    return False
 
 
 class _Lines(HTMLParser):
-    """Collects lines as ``[text pieces, tags, path of open elements]``; a piece has its text,
-    whether it is linked, and the open elements that are named like something beside the text."""
+    """Collects the page's lines and elements. Each tag takes constant time on average, however
+    deep the page is nested."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, left out
-        self.lines: list[list] = []
+        self.open: list[_Element] = []
+        self.open_tags: Counter[str] = Counter()
+        self.lines: list[_Line] = []
         self.tags = 0
         self.number = 0
         self.fresh = True
-        self.regions: dict[int, str] = {}
-        self.prose: set[int] = set()
-        self.named: dict[int, bool] = {}  # elements named by ASIDE_WORDS: does it hold an article or main?
+        self.named: list[_Element] = []
+        self.regions: list[_Element] = []
+        self.articles: list[_Element] = []  # regions that may be the page's main text
+
+    def close_from(self, place: int) -> None:
+        for element in self.open[place:]:
+            element.last = self.number
+            self.open_tags[element.tag] -= 1
+        del self.open[place:]
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -63,68 +118,84 @@ class _Lines(HTMLParser):
             self.fresh = True
         if tag in VOID:
             return
-        if tag in SIBLINGS and any(t == s for t, *_ in self.open[-3:] for s in SIBLINGS[tag]):
-            for back in range(1, min(3, len(self.open)) + 1):
-                if self.open[-back][0] in SIBLINGS[tag]:
-                    del self.open[-back:]
-                    break
+        for back in range(1, min(3, len(self.open)) + 1):
+            if self.open[-back].tag in SIBLINGS.get(tag, ()):
+                self.close_from(len(self.open) - back)
+                break
         self.number += 1
-        if tag in PROSE:
-            self.prose.add(self.number)
-        aside = bool(self.open and self.open[-1][2]) or tag in LEFT_OUT
-        if not aside and tag == "header":
-            aside = not any(t in ("article", "main") for t, *_ in self.open)
-        named = any(name in ("class", "id", "role") and value and any(word.lower() in ASIDE_WORDS for word in _NAMES.findall(value))
-                    for name, value in attrs)
+        around = self.open[-1] if self.open else None
+        element = _Element(tag, self.number)
+        if around:
+            element.outer = around if around.tag in BLOCKS else around.outer
+            element.named, element.left_out, element.linked = around.named, around.left_out, around.linked
+        element.linked = element.linked or tag == "a"
+        in_region = self.open_tags["article"] or self.open_tags["main"]
+        element.left_out = element.left_out or tag in LEFT_OUT or (tag == "header" and not in_region)
+        named = _names_an_aside(attrs)
         if tag in ("article", "main"):
-            self.regions[self.number] = tag
+            self.regions.append(element)
             # An article within another, or named like a comment, is no page's main text.
-            if not aside and not named and not any(t == "article" for t, *_ in self.open):
-                self.named.update((n, True) for _, n, _ in self.open if n in self.named)
+            if not element.left_out and not named and not self.open_tags["article"]:
+                self.articles.append(element)
         elif tag not in ("html", "body"):
-            aside = aside or any(name == "hidden" for name, _ in attrs)
-            if named and not aside:
-                self.named[self.number] = False
-        self.open.append((tag, self.number, aside))
+            element.left_out = element.left_out or any(name == "hidden" for name, _ in attrs)
+            if named and not element.left_out:
+                element.outer_named, element.named = element.named, element
+                self.named.append(element)
+        self.open.append(element)
+        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag):
         self.tags += 1
         if tag in BLOCKS:
             self.fresh = True
-        for place in range(len(self.open) - 1, -1, -1):
-            if self.open[place][0] == tag:
-                del self.open[place:]
-                break
+        if self.open_tags[tag]:
+            self.close_from(next(place for place in range(len(self.open) - 1, -1, -1) if self.open[place].tag == tag))
 
     def handle_data(self, data):
-        if self.open and self.open[-1][2]:
+        around = self.open[-1] if self.open else None
+        if around and around.left_out:
             return
         if self.fresh or not self.lines:
             if not data.strip():
                 return
-            self.lines.append([[], self.tags, tuple(n for t, n, _ in self.open if t in BLOCKS)])
+            self.number += 1
+            block = around if around is None or around.tag in BLOCKS else around.outer
+            self.lines.append(_Line(self.number, self.tags, block))
             self.fresh = False
-        self.lines[-1][0].append((data, any(tag == "a" for tag, *_ in self.open), tuple(n for _, n, _ in self.open if n in self.named)))
-
-    def kept_lines(self) -> list[tuple[str, int, int, tuple[int, ...]]]:
-        """``(text, tags, link characters, path)`` of the lines with text, without elements named
-        like something beside it. An element counts as such only if it holds no article or main
-        and, on a page without these, not most of the text."""
-        sizes, total = dict.fromkeys(self.named, 0), 0
-        for pieces, *_ in self.lines:
-            for data, _, named in pieces:
+        self.lines[-1].pieces.append((data, bool(around and around.linked), around.named if around else None))
+
+    def kept_lines(self) -> list[_Line]:
+        """The lines with text, without elements named like something beside it. Such an element
+        stays if it holds the only articles of the page, the largest at least, or, on a page
+        without articles, most of the text."""
+        total = 0
+        for line in self.lines:
+            for data, _, named in line.pieces:
                 size = len(data.strip())
                 total += size
-                for number in named:
-                    sizes[number] += size
-        dropped = {n for n, holds in self.named.items() if not holds and (self.regions or 2 * sizes[n] <= total)}
-        lines = []
-        for pieces, tags, path in self.lines:
-            pieces = [(data, linked) for data, linked, named in pieces if dropped.isdisjoint(named)]
-            text = " ".join("".join(data for data, _ in pieces).split())
-            if text:
-                lines.append((text, tags, sum(len(data) for data, linked in pieces if linked), path))
-        return lines
+                if named:
+                    named.size += size
+        # Inner elements come after the outer ones, so sizes add up from the end.
+        for element in reversed(self.named):
+            if element.outer_named:
+                element.outer_named.size += element.size
+        main = None
+        if self.articles and all(article.named for article in self.articles):
+            numbers = [line.number for line in self.lines]
+            sizes = [0, *accumulate(sum(len(data.strip()) for data, *_ in line.pieces) for line in self.lines)]
+            main = max(self.articles, key=lambda a: sizes[bisect_right(numbers, a.last)] - sizes[bisect_left(numbers, a.first)])
+        for element in self.named:
+            stays = (main and element.holds(main.first)) or (not self.regions and 2 * element.size > total)
+            element.gone = not stays or bool(element.outer_named and element.outer_named.gone)
+        kept = []
+        for line in self.lines:
+            pieces = [(data, linked) for data, linked, named in line.pieces if not (named and named.gone)]
+            line.text = " ".join("".join(data for data, _ in pieces).split())
+            line.linked = sum(len(data) for data, linked in pieces if linked)
+            if line.text:
+                kept.append(line)
+        return kept
 
 
 def _smoothed(values: list[float]) -> list[float]:
@@ -151,45 +222,70 @@ def _threshold(values: list[float]) -> float:
     return cut
 
 
-def _with_surroundings(lines: list[tuple], common: list[int], prose: set[int]) -> list[str]:
-    """The texts in the innermost of the nested elements ``common``, and of what stands beside
+def _with_surroundings(lines: list[_Line], common: list[_Element]) -> list[str]:
+    """The texts in the last of the nested elements ``common``, and of what stands beside
     it in the outer ones all that is mostly text and not links, like an article's other sections."""
+    inner, around = common[-1], {element.first for element in common}
+    outermost: dict[int, _Element] = {}  # by element, the outermost one around it that is not in ``common``
+
+    def part_of(line: _Line) -> _Element | _Line:
+        passed, element = [], line.block
+        while element and element.first not in around:
+            passed.append(element)
+            if element.first in outermost:
+                break
+            element = element.outer
+        if not passed:
+            return line
+        found = outermost.get(passed[-1].first, passed[-1])
+        outermost.update((element.first, found) for element in passed)
+        return found
+
     parts, sizes = [], {}
-    for at, (text, _, linked, path) in enumerate(lines):
-        depth = next((k for k, number in enumerate(common) if number not in path), len(common))
-        beside = next((number for number in path if number not in common[:depth]), -1 - at)
-        part = common[-1] if depth == len(common) else beside
+    for line in lines:
+        part = inner if inner.holds(line.number) else part_of(line)
         parts.append(part)
-        size = sizes.setdefault(part, [0, 0])
-        size[0] += len(text)
-        size[1] += linked
-    return [line[0] for line, part in zip(lines, parts) if part == common[-1] or part in prose or 2 * sizes[part][1] <= sizes[part][0]]
+        size = sizes.setdefault(id(part), [0, 0])
+        size[0] += len(line.text)
+        size[1] += line.linked
+    return [line.text for line, part in zip(lines, parts)
+            if part is inner or (isinstance(part, _Element) and part.tag in PROSE) or 2 * sizes[id(part)][1] <= sizes[id(part)][0]]
 
 
 def main_text(html: str | None) -> str:
-    """The main text: white space inside a block is one blank, blocks are joined by one."""
+    """The main text: white space inside a block is one blank, blocks are joined by one. Of several
+    articles, the one with the longest dense run of lines is returned."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     lines = parser.kept_lines()
     if not lines:
         return ""
-    before = [0, *[tags for _, tags, _, _ in lines[:-1]]]
-    ratios = [max(len(text) - linked, 0) / max(tags - last, 1) for (text, tags, linked, _), last in zip(lines, before)]
+    before = [0, *[line.tags for line in lines[:-1]]]
+    ratios = [max(len(line.text) - line.linked, 0) / max(line.tags - last, 1) for line, last in zip(lines, before)]
     smooth = _smoothed(ratios)
     cut = _threshold(smooth)
     best, run = (0.0, 0, 0), (0.0, 0)
     for at, value in enumerate(smooth):
-        run = (run[0] + len(lines[at][0]), run[1]) if value >= cut else (0.0, at + 1)
+        run = (run[0] + len(lines[at].text), run[1]) if value >= cut else (0.0, at + 1)
         best = max(best, (run[0], run[1], at), key=lambda r: r[0])
     _, first, last = best
-    # The elements that enclose the whole run, the innermost region element first.
-    paths = [path for *_, path in lines[first:last + 1]]
-    common = [number for number in paths[0] if all(number in path for path in paths)]
-    named = [number for number in common if number in parser.regions]
-    if named or not common:
-        return " ".join(text for text, _, _, path in lines if not named or named[-1] in path)
-    return " ".join(_with_surroundings(lines, common, parser.prose))
+    # Smoothing draws links beside the text into the run.
+    while first < last and not ratios[last]:
+        last -= 1
+    while first < last and not ratios[first]:
+        first += 1
+    # The blocks that enclose the whole run, the innermost last.
+    common, element = [], lines[first].block
+    while element:
+        if element.holds(lines[last].number):
+            common.append(element)
+        element = element.outer
+    common.reverse()
+    region = next((element for element in reversed(common) if element.tag in ("article", "main")), None)
+    if region or not common:
+        return " ".join(line.text for line in lines if not region or region.holds(line.number))
+    return " ".join(_with_surroundings(lines, common))
 
 
 def _extract(batches):
