@@ -128,8 +128,9 @@ class BpeCodec:
     def split(self, piece: str) -> list[str]:
         """The words of a piece. Characters that neither Python's tables nor those above know
         count as symbols."""
-        if piece.isascii():
+        if piece.isascii() or "Cn" not in map(unicodedata.category, piece):
             return self.word.findall(piece)
+        piece = piece.translate(_SMALL)
         shape = "".join(["\u0378" if unicodedata.category(c) == "Cn" else c for c in piece.translate(_OLDER)])
         return [piece[slice(*match.span())] for match in self.word.finditer(shape)]
 
@@ -145,7 +146,7 @@ class BpeCodec:
 
     def encode_piece(self, piece: str) -> tuple[bytes, str]:
         """Packed ids and decoded text of a piece without white space."""
-        found = [self.encode_word(word) for word in self.split(piece if piece.isascii() else piece.translate(_SMALL))]
+        found = [self.encode_word(word) for word in self.split(piece)]
         if len(self.pieces) >= MAX_REMEMBERED:
             self.pieces.clear()
         # A piece of one word shares what is remembered of the word.
