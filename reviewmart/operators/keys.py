@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewmart.functions.keys import hash_key
+from reviewmart.session import checkpointed
 
 
 def surrogate_key(df: DataFrame, natural_cols, out: str, method: str = "hash", num_ranges: int | None = None):
@@ -34,11 +35,12 @@ def dense_keys(df: DataFrame, col: str, out: str, num_ranges: int | None = None)
     The values are range-partitioned (Spark samples the bounds), sorted within each
     range, and numbered by position inside the range. The rows per range form a table
     with one row per partition, whose running total gives each range's offset, so no
-    step ever sorts all values in one task.
+    step ever sorts all values in one task. The numbered ranges are checkpointed: they are
+    read twice, and bounds sampled anew the second time would repeat or skip numbers.
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = checkpointed(
         df.select(col)
         .where(F.col(col).isNotNull())
         .distinct()
