@@ -1,10 +1,11 @@
 """Deterministic surrogate keys.
 
-A key is the first 15 hexadecimal digits (60 bits) of the MD5 of the natural key,
-read as a non-negative bigint. It depends on the natural key alone, so it is the
+A key is the first 16 hexadecimal digits (64 bits) of the MD5 of the natural key, read as
+a signed bigint. It depends on the natural key alone, so it is the
 same in every run, partitioning and input order, needs no shuffle, and survives
-appends. At a billion keys a collision becomes likely, and nothing reports it; the
-dense keys in :mod:`reviewmart.operators.keys` cannot collide.
+appends. Among a billion keys two collide with a chance of about 3%; builds and loads look
+for that (:func:`reviewmart.operators.quality.key_collisions`). The dense keys in
+:mod:`reviewmart.operators.keys` cannot collide.
 """
 
 from __future__ import annotations
@@ -26,6 +27,6 @@ def encode_parts(cols) -> Column:
 
 
 def hash_key(*cols) -> Column:
-    """60-bit MD5 key of one string column, or of the encoding of several columns."""
+    """64-bit MD5 key of one string column, or of the encoding of several columns."""
     text = _col(cols[0]) if len(cols) == 1 else encode_parts(cols)
-    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+    return F.conv(F.substring(F.md5(text), 1, 16), 16, -10).cast("bigint")

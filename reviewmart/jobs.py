@@ -157,8 +157,10 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stages users and reviews to Parquet, builds the six warehouse tables from the
     raw businesses and check-ins and the staged tables, and counts their rows."""
     wh = _staged_warehouse(spark, source_dir, "build-staged")
+    tables = wh.tables(WAREHOUSE_TABLES)
     with _facts_cached(wh):
-        rows = loads.table_row_counts(wh.tables(WAREHOUSE_TABLES)).collect()
+        rows = loads.table_row_counts(tables).collect()
+        loads.require_distinct_keys(tables)
     # Six counts, one per table.
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

@@ -22,6 +22,14 @@ def check_primary_key(df: DataFrame, key: str, table_name: str) -> DataFrame:
                       "line_count")
 
 
+def key_collisions(df: DataFrame, key: str, natural_cols, table_name: str) -> DataFrame:
+    """Surrogate keys that stand for two or more natural keys; repeated rows are no collision.
+    Natural keys are told apart by a second hash, so the shuffle carries numbers only."""
+    natural = F.xxhash64(*natural_cols)
+    ends = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(natural).alias("low"), F.max(natural).alias("high"))
+    return ends.where("low <> high").select(F.lit(table_name).alias("table_name"), F.col(key).alias("key_value"))
+
+
 def check_foreign_key(child: DataFrame, col: str, parent: DataFrame, parent_col: str, relation: str,
                       hot=None) -> DataFrame:
     """Referenced values missing from the parent, with the child rows referring to

@@ -1,2 +1,2 @@
 -- Business id to hashed business key.
-SELECT DISTINCT business_id, CAST(('0x' || substring(md5(business_id), 1, 15)) AS BIGINT) AS business_key FROM businesses
+SELECT DISTINCT business_id, CAST(CAST(CAST(('0x' || substring(md5(business_id), 1, 16)) AS UBIGINT) AS BIT) AS BIGINT) AS business_key FROM businesses

@@ -1,3 +1,3 @@
 -- Business dimension: one row per distinct business.
 WITH b AS (SELECT DISTINCT * FROM businesses)
-SELECT CAST(('0x' || substring(md5(business_id), 1, 15)) AS BIGINT) AS business_key, CAST(('0x' || substring(md5(business_id), 1, 15)) AS BIGINT) AS location_key, business_id, name, categories, stars FROM b
+SELECT CAST(CAST(CAST(('0x' || substring(md5(business_id), 1, 16)) AS UBIGINT) AS BIT) AS BIGINT) AS business_key, CAST(CAST(CAST(('0x' || substring(md5(business_id), 1, 16)) AS UBIGINT) AS BIT) AS BIGINT) AS location_key, business_id, name, categories, stars FROM b

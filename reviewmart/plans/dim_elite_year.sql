@@ -11,7 +11,7 @@ elite AS (
   WHERE trim(t.tok) <> ''
 ),
 du AS (
-  SELECT CAST(('0x' || substring(md5(u.user_id), 1, 15)) AS BIGINT) AS user_key, u.user_id, u.name AS first_name, CASE WHEN regexp_matches(trim(u.member_since), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$') THEN CAST(try_strptime(substring(trim(u.member_since), 1, 10), '%Y-%m-%d') AS DATE) WHEN regexp_matches(trim(u.member_since), '^[0-9]{4}$') THEN CAST(try_strptime(trim(u.member_since) || '-01-01', '%Y-%m-%d') AS DATE) END AS created_date,
+  SELECT CAST(CAST(CAST(('0x' || substring(md5(u.user_id), 1, 16)) AS UBIGINT) AS BIT) AS BIGINT) AS user_key, u.user_id, u.name AS first_name, CASE WHEN regexp_matches(trim(u.member_since), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$') THEN CAST(try_strptime(substring(trim(u.member_since), 1, 10), '%Y-%m-%d') AS DATE) WHEN regexp_matches(trim(u.member_since), '^[0-9]{4}$') THEN CAST(try_strptime(trim(u.member_since) || '-01-01', '%Y-%m-%d') AS DATE) END AS created_date,
          u.average_stars, u.review_count, u.fans AS follower_count,
          coalesce(fcount.n, 0) AS friend_count, coalesce(ecount.n, 0) AS elite_year_count,
          CAST(u.compliment_hot + u.compliment_more + u.compliment_profile + u.compliment_cute + u.compliment_list + u.compliment_note + u.compliment_plain + u.compliment_cool + u.compliment_funny + u.compliment_writer + u.compliment_photos AS BIGINT) AS compliment_count,

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmart.operators.joins import hot_keys_by_column, skew_safe_join
+from reviewmart.plans.loads import require_distinct_keys
 from reviewmart.schemas import INT32_MAX, INT32_MIN, INT_RANGE_COLUMNS, TEXT_LENGTH_LIMITS
 
 REASONS = ("null", "limit", "reference")
@@ -67,7 +68,8 @@ def with_reason(df: DataFrame, name: str, loaded: dict[str, DataFrame]) -> DataF
 def load_enforced_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
     """Writes the rows of each table that keep its constraints to ``<target_dir>/loaded/<name>``
     and the others, with their reason, to ``<target_dir>/rejected/<name>``, replacing what an
-    earlier run wrote. Returns per table the rows loaded and those rejected for each reason."""
+    earlier run wrote. Returns per table the rows loaded and those rejected for each reason.
+    Raises an error if a loaded surrogate key stands for two natural keys."""
     loaded, counts = {}, []
     for name in REFERENCES:
         rows = with_reason(tables[name], name, loaded).persist(StorageLevel.MEMORY_AND_DISK)
@@ -83,4 +85,5 @@ def load_enforced_warehouse(spark: SparkSession, tables: dict[str, DataFrame], t
             F.count_if(F.col("reason").isNull()).alias("loaded_count"),
             *[F.count_if(F.col("reason") == reason).alias(f"{reason}_count") for reason in REASONS],
         ).select(F.lit(name).alias("table_name"), "*"))
+    require_distinct_keys(loaded)
     return reduce(DataFrame.unionByName, counts)

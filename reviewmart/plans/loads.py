@@ -8,6 +8,8 @@ folder's contents; appends add files next to earlier ones.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,22 @@ from reviewmart.plans import staging
 from reviewmart.plans.staging import table_row_counts
 from reviewmart.plans.warehouse import WAREHOUSE_TABLES, business_ids, user_ids
 from reviewmart.operators.joins import hot_keys_by_column, keep_known, skew_safe_join
+from reviewmart.operators.quality import key_collisions
 from reviewmart.plans.writes import write_parquet_tables
 from reviewmart.sources.files import scan_csv, write_csv
 from reviewmart.schemas import TIP_SCHEMA
 
+#: The natural key that each table's hashed key stands for.
+HASHED_KEYS = {
+    "dim_location": ("location_key", ["business_id"]),
+    "dim_business": ("business_key", ["business_id"]),
+    "dim_user": ("user_key", ["user_id"]),
+    "fact_checkin": ("checkin_key", ["business_id", "date_key"]),
+    "fact_review": ("review_key", ["review_id"]),
+    "fact_review_with_text": ("review_key", ["review_id"]),
+    "fact_tip": ("tip_key", ["business_id", "user_id", "date_key", "compliment_count", "text"]),
+}
+
 # Load order: every dimension before the facts that refer to it.
 LOAD_ORDER = (
     "dim_location",
@@ -38,6 +52,24 @@ LOAD_ORDER = (
 )
 
 
+class KeyCollisionError(ValueError):
+    """Two natural keys of one table have the same surrogate key."""
+
+
+def require_distinct_keys(tables: dict[str, DataFrame]) -> None:
+    """Raises :class:`KeyCollisionError` if a hashed key of any given table stands for two
+    natural keys. All tables are looked through in one job; tables without their natural
+    key's columns can't be checked and are passed over."""
+    found = [key_collisions(tables[name], key, natural, name) for name, (key, natural) in HASHED_KEYS.items()
+             if name in tables and {key, *natural} <= set(tables[name].columns)]
+    if not found:
+        return
+    first = reduce(DataFrame.unionByName, found).limit(10).collect()
+    if first:
+        raise KeyCollisionError("surrogate keys with several natural keys, at most ten shown: "
+                                + ", ".join(f"{row.table_name} {row.key_value}" for row in first))
+
+
 def stage_sources(spark: SparkSession, users: DataFrame, reviews: DataFrame, target_dir: str) -> DataFrame:
     """Writes the four staged tables under ``target_dir`` (replacing earlier contents)
     and returns the rows each folder holds."""
@@ -50,7 +82,8 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target_dir
     """Writes the chosen tables (all given ones by default) to ``<target_dir>/<name>``,
     dimensions before facts, and returns the rows each written folder holds.
     ``overwrite`` replaces a folder, so a rerun gives the same result; ``append`` keeps
-    earlier rows. Tables not chosen are left untouched."""
+    earlier rows. Tables not chosen are left untouched. Raises :class:`KeyCollisionError` if a
+    key in the written folders, earlier rows included, stands for two natural keys."""
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
     chosen = list(only) if only is not None else list(tables)
@@ -64,7 +97,9 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], target_dir
     write_parquet_tables(dims, paths, mode)
     write_parquet_tables(facts, paths, mode)
     order = [t for t in LOAD_ORDER if t in chosen] + [t for t in chosen if t not in LOAD_ORDER]
-    return table_row_counts({name: spark.read.parquet(paths[name]) for name in order})
+    written = {name: spark.read.parquet(paths[name]) for name in order}
+    require_distinct_keys(written)
+    return table_row_counts(written)
 
 
 def review_batches(reviews: DataFrame, delivery: str, split_year: int = 2020) -> dict[str, DataFrame]:

@@ -84,7 +84,7 @@ def friend_components(user_ids: DataFrame, edges: DataFrame) -> DataFrame:
     e = skew_safe_join(e, users.withColumnRenamed("id", "dst"), "dst", "left_semi", hot_keys(e, "dst"))
     comp = connected_components(users, e)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comp.join(sizes, "component").select(
+    return skew_safe_join(comp, sizes, "component", "inner", hot_keys(comp, "component")).select(
         F.col("id").alias("user_id"), F.col("component").alias("component_id"), "component_size"
     )
 

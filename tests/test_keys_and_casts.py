@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pytest
 from pyspark.sql import functions as F
 
+from reviewmart.functions.keys import hash_key
 from reviewmart.functions.text import lenient_cast
 from reviewmart.operators.keys import dense_keys
+from reviewmart.plans import loads
 
 
 def test_dense_keys_hold_when_the_input_changes_between_reads(spark):
@@ -20,3 +25,18 @@ def test_lenient_cast(spark):
     rows = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string")
     found = [r[0] for r in rows.orderBy("n").select(lenient_cast("t", "int")).collect()]
     assert found == [12, 7, -3, None, None, None, None, None]
+
+
+def test_hashed_keys_use_all_bits(spark):
+    ids = [f"id{n}" for n in range(200)]
+    found = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "id string").select(hash_key("id")).collect()]
+    assert found == [int.from_bytes(hashlib.md5(i.encode()).digest()[:8], "big", signed=True) for i in ids]
+
+
+def test_loads_report_colliding_keys(spark, tmp_path):
+    """Two made-up members share key 7; a repeated row and a NULL key are no collision."""
+    users = spark.createDataFrame([(7, "a"), (7, "a"), (8, "b"), (None, "c"), (None, "d")], "user_key long, user_id string")
+    assert loads.load_warehouse(spark, {"dim_user": users}, str(tmp_path)).collect()[0].row_count == 5
+    more = spark.createDataFrame([(7, "e")], "user_key long, user_id string")
+    with pytest.raises(loads.KeyCollisionError, match="dim_user 7"):
+        loads.load_warehouse(spark, {"dim_user": more}, str(tmp_path), mode="append")
