@@ -1,7 +1,8 @@
 """Exact duplicates by two-pass Bloom filtering.
 
-The first pass turns every text into a digest and counts which positions of a Bloom
-filter more than one row sets. The second pass tests each digest against the filter of
+The first pass turns every text into a digest and finds which positions of a Bloom
+filter more than one row sets. Each task sends only the positions it has seen, two bytes
+each, and no row. The second pass tests each digest against the filter of
 those positions: a row with any position of its own is certainly unique and passes
 straight through; only the rows that may be repeated are shuffled and grouped by digest.
 The filter only decides which rows travel, so a false positive costs time and never
@@ -16,6 +17,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from reviewmart.session import checkpointed
 #: A group of copies with at least this share of the possibly repeated rows is joined
 #: through a broadcast; there are at most 100 such groups.
 HOT_SHARE = 0.01
+#: The filter is put together in segments of this many bits, so that a place in one takes two bytes.
+SEGMENT_BITS = 1 << 16
 
 
 def _digests(batches):
@@ -50,17 +54,31 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def _repeated_positions(digests: DataFrame, n_bits: int) -> np.ndarray:
     """The filter's bits, packed eight to a byte: those that more than one row sets."""
-    position = F.explode(F.array(F.pmod("hash1", F.lit(n_bits)), F.pmod("hash2", F.lit(n_bits)))).alias("position")
-    repeated = digests.select(position).groupBy("position").count().where("count > 1")
-    counted_from_1 = F.col("position") + 1
-    segments = repeated.groupBy(F.bitmap_bucket_number(counted_from_1).alias("segment")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(counted_from_1)).alias("bits")).collect()
-    bits = np.zeros(n_bits // 8, dtype=np.uint8)
-    for segment, part in segments:
-        start = (segment - 1) * len(part)
-        end = min(start + len(part), len(bits))
-        bits[start:end] = np.frombuffer(bytes(part), dtype=np.uint8)[:end - start]
-    return bits
+    def seen(batches):
+        """A task's positions by segment; those set more than once are listed twice."""
+        found = [np.empty(0, dtype=np.int64)]
+        for batch in batches:
+            found += [column.to_numpy() % n_bits for column in batch.columns]
+        positions, counts = np.unique(np.concatenate(found), return_counts=True)
+        positions = np.repeat(positions, np.minimum(counts, 2))
+        segments, starts = np.unique(positions // SEGMENT_BITS, return_index=True)
+        places = np.split((positions % SEGMENT_BITS).astype("<u2"), starts[1:])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(segments, pa.int64()), pa.array([part.tobytes() for part in places[:len(segments)]], pa.binary())],
+            ["segment", "places"])
+
+    def merge(parts):
+        counts = np.bincount(np.frombuffer(b"".join(parts["places"]), dtype="<u2"), minlength=SEGMENT_BITS)
+        bits = np.packbits(counts > 1, bitorder="little").tobytes()
+        return pd.DataFrame({"segment": parts["segment"].iloc[:1], "bits": [bits]})
+
+    segments = digests.select("hash1", "hash2").mapInArrow(seen, "segment long, places binary").groupBy(
+        "segment").applyInPandas(merge, "segment long, bits binary")
+    bits = np.zeros(max(n_bits, SEGMENT_BITS) // 8, dtype=np.uint8)
+    for segment, part in segments.toLocalIterator():
+        start = segment * SEGMENT_BITS // 8
+        bits[start:start + len(part)] = np.frombuffer(part, dtype=np.uint8)
+    return bits[:n_bits // 8]
 
 
 def _test_filter(bits: np.ndarray):

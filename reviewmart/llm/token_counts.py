@@ -14,6 +14,7 @@ once per worker process, in a memory of bounded size.
 from __future__ import annotations
 
 import functools
+import math
 import os
 import re
 
@@ -28,6 +29,8 @@ from reviewmart.llm.tables import read_table
 MAX_REMEMBERED = 300_000
 #: How far an unknown character's score lies below the lowest piece's.
 UNKNOWN_PENALTY = 10.0
+#: A piece of rank r has a probability in proportion to 1 / (RANK_OFFSET + r).
+RANK_OFFSET = 10
 _WORDS = re.compile("▁*[^▁]+|▁+")
 
 
@@ -84,9 +87,21 @@ class UnigramCounter:
 
 
 def read_pieces(model: bytes) -> list[tuple[str, float]]:
-    """The pieces and scores of a SentencePiece model."""
+    """The pieces of a SentencePiece model with their log-probabilities.
+
+    A unigram model stores these. A model of ranked merges has whole numbers instead, minus
+    the rank of each piece by frequency; its probabilities are then taken from the rank by the
+    Zipf-Mandelbrot law. Pieces for bytes and control marks never stand for text, so they get
+    a lower score than any other."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    return [(processor.id_to_piece(i), processor.get_score(i)) for i in range(processor.get_piece_size())]
+    ids = range(processor.get_piece_size())
+    plain = [i for i in ids if not (processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i))]
+    scores = {i: processor.get_score(i) for i in plain}
+    if all(score.is_integer() for score in scores.values()):
+        total = math.log(sum(1 / (RANK_OFFSET - score) for score in scores.values()))
+        scores = {i: -math.log(RANK_OFFSET - score) - total for i, score in scores.items()}
+    lowest = min(scores.values(), default=0.0) - 1
+    return [(processor.id_to_piece(i), scores.get(i, lowest)) for i in ids]
 
 
 @functools.lru_cache(maxsize=1)
