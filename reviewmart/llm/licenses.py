@@ -1,12 +1,12 @@
 """Licences of files: by their own notice, else by the nearest licence file above them.
 
-SPDX lines and the usual headers and texts of licences are looked for in whole files; other
-notices are found line by line. A line and a licence template are compared by the cosine of
-their TF-IDF vectors, with document frequencies taken over the templates. Only lines with a
-telling word are compared, and of these only lines whose words hold enough of a template's
-weight to reach the threshold; both are decided within a file's row. A file without a notice
-takes the licence that a licence file (``LICENSE``, ``LICENCE``, ``COPYING`` or ``NOTICE``)
-states in its directory or the nearest one above.
+Passages of a file are compared with licence templates by the cosine of their TF-IDF vectors,
+with document frequencies taken over the templates. Every line and sentence is compared with
+one-line notices; a source file's opening comment and a licence file's whole text, and each
+of their paragraphs, with titles, usual headers and full texts. Only passages whose words hold
+enough of a template's weight to reach the threshold are counted out, which is decided within
+the file's row. A file without a notice takes the licence that a licence file (``LICENSE``,
+``LICENCE``, ``COPYING`` or ``NOTICE``) states in its directory or the nearest one above.
 """
 
 from __future__ import annotations
@@ -15,144 +15,107 @@ import math
 import re
 from collections import Counter
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.llm.license_templates import NOTICES, TEXTS
 from reviewmart.operators.joins import hot_keys, skew_safe_join
 from reviewmart.session import checkpointed
 
-#: Licence and a notice that declares it.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-)
-_GPL_HEADER = "under the terms of the gnu {} as published by the free software foundation either version {} of the license"
-_BSD = ("redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer")
-#: Licence and the passages of a usual header or of the licence's text, in lower case without punctuation.
-TEXTS = (
-    ("AGPL-3.0", (_GPL_HEADER.format("affero general public license", 3),)),
-    ("AGPL-3.0", ("gnu affero general public license version 3 19 november 2007",)),
-    ("Apache-2.0", ("licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",)),
-    ("Apache-2.0", ("apache license version 2 0 january 2004",)),
-    ("BSD-2-Clause", _BSD),
-    ("BSD-3-Clause", (*_BSD, "may be used to endorse or promote products derived from this software without specific prior written permission")),
-    ("GPL-2.0", (_GPL_HEADER.format("general public license", 2),)),
-    ("GPL-2.0", ("gnu general public license version 2 june 1991",)),
-    ("GPL-3.0", (_GPL_HEADER.format("general public license", 3),)),
-    ("GPL-3.0", ("gnu general public license version 3 29 june 2007",)),
-    ("ISC", ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",)),
-    ("LGPL-2.1", (_GPL_HEADER.format("lesser general public license", "2 1"),)),
-    ("LGPL-2.1", ("gnu lesser general public license version 2 1 february 1999",)),
-    ("LGPL-3.0", (_GPL_HEADER.format("lesser general public license", 3),)),
-    ("LGPL-3.0", ("gnu lesser general public license version 3 29 june 2007",)),
-    ("MIT", ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software "
-             "to deal in the software without restriction",)),
-    ("MPL-2.0", ("mozilla public license version 2 0 1 definitions",)),
-    ("Unlicense", ("this is free and unencumbered software released into the public domain",)),
-)
-#: A line that only names the MIT licence, whose text has no version to tell it by.
-_MIT_HEADING = r"(?m)^[^a-z0-9\n]*(?:the )?mit licen[sc]e(?: \(mit\))?[^a-z0-9\n]*$"
-_SPDX = r"(?i:spdx-license-identifier:)[ \t]*(\(?[A-Za-z0-9.+-]+\)?(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(?[A-Za-z0-9.+-]+\)?)*)"
 _WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 _LICENCE_FILE = r"(?i)^(LICEN[SC]E|COPYING|NOTICE)(\.[a-z]+)?$"
+_BLOCK_COMMENT = r'(?s)^\s*(/\*.*?\*/|<!--.*?-->|""".*?""")'
+#: The start of the first line, after the opening one, that is no comment.
+_CODE = r"(?m)^(?![ \t]*(?:#|//|--|;|%))"
 
 
-def _template_weights(templates) -> tuple[dict[str, float], list[tuple[str, str, float]]]:
-    """The words' inverse document frequencies, and (licence, word, weight) with unit norm per template."""
-    counts = [(name, Counter(re.findall(_WORD, text.lower()))) for name, text in templates]
-    idf = {w: 1 + math.log(len(counts) / sum(w in c for _, c in counts)) for _, c in counts for w in c}
-    weights = []
-    for name, words in counts:
-        norm = math.sqrt(sum((n * idf[w])**2 for w, n in words.items()))
-        weights += [(name, w, n * idf[w] / norm) for w, n in words.items()]
-    return idf, weights
+def _template_weights(templates) -> tuple[dict[str, float], list[dict[str, float]]]:
+    """The words' inverse document frequencies, and each template's word weights with unit norm."""
+    counts = [Counter(re.findall(_WORD, text.lower())) for _, text in templates]
+    idf = {w: 1 + math.log(len(counts) / sum(w in c for c in counts)) for c in counts for w in c}
+    norms = [math.sqrt(sum((n * idf[w])**2 for w, n in words.items())) for words in counts]
+    return idf, [{w: n * idf[w] / norm for w, n in words.items()} for words, norm in zip(counts, norms)]
 
 
-def _telling_words(weights: list[tuple[str, str, float]], threshold: float) -> set[str]:
-    """Words one of which occurs in every line that reaches the threshold with a template.
-    Long words are taken first, since fewer lines hold them."""
+def _telling_words(weights: list[dict[str, float]], threshold: float) -> set[str]:
+    """Words one of which occurs in every passage that reaches the threshold with a template.
+    Long words are taken first, since fewer passages hold them."""
     telling = set()
-    for name in {n for n, *_ in weights}:
+    for template in weights:
         left = 1.0
-        for _, word, weight in sorted((w for w in weights if w[0] == name), key=lambda w: (-len(w[1]), w[1])):
+        for word in sorted(template, key=lambda w: (-len(w), w)):
             if left < threshold**2:
                 break
             telling.add(word)
-            left -= weight**2
+            left -= template[word]**2
     return telling
 
 
-def _can_reach(weights: list[tuple[str, str, float]], threshold: float) -> Column:
-    """True for ``words`` that hold enough of some template's weight: a line's cosine with a
+def _can_reach(weights: list[dict[str, float]], threshold: float) -> Column:
+    """True for ``words`` that hold enough of some template's weight: a passage's cosine with a
     template is at most the root of the squared weights of the words they share."""
-    shared = {}
-    for name, word, weight in weights:
-        held = F.when(F.array_contains("words", word), weight**2).otherwise(0.0)
-        shared[name] = shared[name] + held if name in shared else held
-    return reduce(or_, [total >= threshold**2 - 1e-9 for total in shared.values()])
+    def shared(template):
+        squares = F.create_map(*[F.lit(x) for word, weight in template.items() for x in (word, weight**2)])
+        common = F.array_intersect("words", F.array(*map(F.lit, template)))
+        return F.aggregate(common, F.lit(0.0), lambda total, word: total + squares[word])
 
+    return reduce(or_, [shared(template) >= threshold**2 - 1e-9 for template in weights])
 
-def stated_licenses(files: DataFrame, texts=TEXTS) -> DataFrame:
-    """``(path, license, similarity)`` of files with an SPDX line, else with a licence's usual
-    header or text, wherever its lines break and whatever marks them as comments. Of several
-    texts, the one with most words found counts, as some licences contain another's text."""
-    lower = F.lower("text")
-    likely = files.where(reduce(or_, [F.contains(lower, F.lit(word)) for word in ("license", "licence", "permission", "redistribution", "public domain")]))
-    plain = likely.select("path", "text", F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " ").alias("plain"))
-    identifier = F.regexp_replace(F.regexp_extract("text", _SPDX, 1), r"(?:-only|-or-later|\+)(?![A-Za-z0-9.-])", "")
-    found = [F.when(F.rlike(F.lower("text"), F.lit(_MIT_HEADING)), F.struct(F.lit(1).alias("words"), F.lit("MIT").alias("license")))]
-    for name, passages in texts:
-        held = reduce(and_, [F.contains("plain", F.lit(passage)) for passage in passages])
-        found.append(F.when(held, F.struct(F.lit(sum(len(passage.split()) for passage in passages)).alias("words"), F.lit(name).alias("license"))))
-    license = F.when(identifier != "", identifier).otherwise(F.array_max(F.array(*found))["license"])
-    return plain.select("path", license.alias("license"), F.lit(1.0).alias("similarity")).where("license IS NOT NULL")
-
-
-def own_licenses(files: DataFrame, templates=TEMPLATES, threshold: float = 0.7) -> DataFrame:
-    """``(path, license, similarity)`` of files that state a licence, see :func:`stated_licenses`,
-    or else have a line like a template; of several the most similar, then the first by name."""
-    spark = files.sparkSession
+
+def similar_passages(passages: DataFrame, templates, threshold: float) -> DataFrame:
+    """``(path, license, similarity)`` for each of ``(path, passages)``' lower-case passages and
+    each template whose cosine reaches the threshold."""
+    spark = passages.sparkSession
     idf, weights = _template_weights(templates)
     telling = "|".join(sorted(map(re.escape, _telling_words(weights, threshold))))
     has_telling = F.lit(rf"(?<![a-z0-9])(?:{telling})(?![a-z0-9])")
-    likely = F.filter(F.split(F.lower("text"), r"[\n\r]+|(?<=[.;]) "), lambda line: F.rlike(line, has_telling))
+    likely = F.filter("passages", lambda passage: F.rlike(passage, has_telling))
     # The outer form, because Spark filters the plain one by the array's size and so makes each array twice.
-    lines = files.select("path", F.posexplode_outer(F.transform(
-        likely, lambda line: F.regexp_extract_all(line, F.lit(f"({_WORD})")))).alias("number", "words")).where(_can_reach(weights, threshold))
-    words = lines.select("path", "number", F.explode("words").alias("word")).groupBy("path", "number", "word").count()
+    cut = passages.select("path", F.posexplode_outer(F.transform(
+        likely, lambda passage: F.regexp_extract_all(passage, F.lit(f"({_WORD})")))).alias("number", "words")).where(_can_reach(weights, threshold))
+    words = cut.select("path", "number", F.explode("words").alias("word")).groupBy("path", "number", "word").count()
     frequency = F.broadcast(spark.createDataFrame(list(idf.items()), "word string, idf double"))
     rare = 1 + math.log(len(templates))
     weighted = words.join(frequency, "word", "left").withColumn("weight", F.col("count") * F.coalesce("idf", F.lit(rare)))
     norms = weighted.groupBy("path", "number").agg(
         F.sqrt(F.sum(F.col("weight")**2)).alias("norm"), F.collect_list(F.when(F.col("idf").isNotNull(), F.struct("word", "weight"))).alias("known"))
-    template = F.broadcast(spark.createDataFrame(weights, "license string, word string, share double"))
+    shares = [(n, templates[n][0], word, weight) for n, template in enumerate(weights) for word, weight in template.items()]
+    template = F.broadcast(spark.createDataFrame(shares, "template int, license string, word string, share double"))
     scored = norms.select("path", "number", "norm", F.explode("known").alias("known")).select("path", "number", "norm", "known.*").join(
-        template, "word").groupBy("path", "number", "license").agg((F.sum(F.col("weight") * F.col("share")) / F.first("norm")).alias("similarity"))
-    best = F.min(F.struct((-F.col("similarity")).alias("low"), "license")).alias("best")
-    noticed = scored.where(F.col("similarity") >= threshold).groupBy("path").agg(best).select(
-        "path", F.col("best.license").alias("license"), (-F.col("best.low")).alias("similarity"))
-    stated = checkpointed(stated_licenses(files))
-    return stated.unionByName(noticed.join(stated, "path", "left_anti"))
+        template, "word").groupBy("path", "number", "template", "license").agg((F.sum(F.col("weight") * F.col("share")) / F.first("norm")).alias("similarity"))
+    return scored.where(F.col("similarity") >= threshold).select("path", "license", "similarity")
+
+
+def _is_licence_file() -> Column:
+    return F.rlike(F.regexp_extract("path", r"[^/]*$", 0), F.lit(_LICENCE_FILE))
+
+
+def own_licenses(files: DataFrame, notices=NOTICES, texts=TEXTS, threshold: float = 0.7) -> DataFrame:
+    """``(path, license, similarity)`` of files that declare a licence; of several the most
+    similar, then the first by name."""
+    lower = F.lower("text")
+    lines = files.select("path", F.split(lower, r"[\n\r]+|(?<=[.;]) ").alias("passages"))
+    block = F.regexp_extract(lower, _BLOCK_COMMENT, 1)
+    top = F.when(_is_licence_file(), lower).when(block != "", block).otherwise(F.split(lower, _CODE, 2)[0])
+    paragraphs = F.split("top", r"\n[^a-z0-9\n]*\n")
+    tops = files.select("path", top.alias("top")).select("path", F.array_distinct(F.concat(F.array("top"), paragraphs)).alias("passages"))
+    found = similar_passages(lines, notices, threshold).unionByName(similar_passages(tops, texts, threshold))
+    best = F.min(F.struct((-F.round("similarity", 9)).alias("low"), "license")).alias("best")
+    return found.groupBy("path").agg(best).select("path", F.col("best.license").alias("license"), (-F.col("best.low")).alias("similarity"))
 
 
-def file_licenses(files: DataFrame, templates=TEMPLATES, threshold: float = 0.7) -> DataFrame:
+def file_licenses(files: DataFrame, notices=NOTICES, texts=TEXTS, threshold: float = 0.7) -> DataFrame:
     """``(path, license, similarity, licensed_by)`` per file of ``(path, text)``.
 
     ``licensed_by`` is the path itself for a file's own notice, else the directory whose
     licence file decides; all three are NULL where no licence is known. Of several licence
     files in one directory, the first licence by name counts. Paths must be unique; a NULL
     path or text has no licence, and further columns are ignored."""
-    own = checkpointed(own_licenses(files, templates, threshold))
+    own = checkpointed(own_licenses(files, notices, texts, threshold))
     directory = F.regexp_replace("path", r"[^/]*$", "")
-    stated = own.where(F.rlike(F.regexp_extract("path", r"[^/]*$", 0), F.lit(_LICENCE_FILE))).groupBy(
+    stated = own.where(_is_licence_file()).groupBy(
         directory.alias("above")).agg(F.min("license").alias("inherited"))
     placed = files.select("path", directory.alias("directory"))
     directories = placed.select("directory").distinct()

@@ -7,13 +7,14 @@ import os
 import random
 import re
 import struct
+import textwrap
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reviewmart.llm import (
-    bpe, chat_format, decontamination, exact_dedup, language_id, licenses, main_text, near_duplicates, token_counts, url_rules,
+    bpe, chat_format, decontamination, exact_dedup, language_id, license_templates, licenses, main_text, near_duplicates, token_counts, url_rules,
 )
 from reviewmart.llm.signature_tree import linked_groups
 
@@ -233,23 +234,28 @@ def test_licenses(spark):
 
 
 def test_usual_license_texts_and_headers(spark):
-    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
-           "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n")
-    files = {
-        "MIT": "MIT License\n\nCopyright (c) 2020 A. Name\n",
-        "MIT ": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
-                "in the Software without restriction, including",
-        "BSD-2-Clause": bsd,
-        "BSD-3-Clause": bsd + "3. Neither the name of the holder nor the names of its contributors may be used to endorse or promote products derived from\n"
-                              "   this software without specific prior written permission.",
-        "GPL-3.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n",
-        "GPL-2.0": "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n",
-        "Apache-2.0": "// SPDX-License-Identifier: Apache-2.0\ncode",
-        "GPL-3.0 ": "/* SPDX-License-Identifier: GPL-3.0-or-later */",
-        "MIT OR Apache-2.0": "# SPDX-License-Identifier: MIT OR Apache-2.0\n",
+    """Texts as licence files and source files hold them: with a made-up owner, other line breaks and comment marks."""
+    full = {(name, len(text)): text for name, text in license_templates.TEXTS if len(text) > 150}
+    files = {}
+    for (name, size), text in full.items():
+        lines = textwrap.wrap(text, 60)
+        files[f"{name}/{size}/LICENSE"] = "\n".join(["Copyright (c) 2020 A. Name", "", *lines])
+        files[f"{name}/{size}/a.py"] = "\n".join(["# Copyright (c) 2020 A. Name", "#", *(f"# {line}" for line in lines), "import os", "x = 1"])
+        files[f"{name}/{size}/a.c"] = "\n".join(["/*", " * Copyright (c) 2020 A. Name", *(f" * {line}" for line in lines), " */", "int x;"])
+    files |= {
+        "MIT/COPYING": "MIT License\n\nCopyright (c) 2020 A. Name\n",
+        "GPL-3.0/COPYING": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Everyone is permitted to copy",
+        "Apache-2.0/b.c": "// SPDX-License-Identifier: Apache-2.0\ncode",
+        "GPL-3.0/b.c": "/* SPDX-License-Identifier: GPL-3.0-or-later */",
+        "MIT OR Apache-2.0/b.rs": "# SPDX-License-Identifier: MIT OR Apache-2.0\n",
+        "MIT/setup.cfg": "name = x\nLicense: MIT\n",
+        "none/quoted": "The text opens with the words permission is hereby granted, free of charge, to any person obtaining a copy of this software, "
+                       "and my lawyer likes them.",
+        "none/other": "# SPDX-License-Identifier: Unheard-1.0\n",
     }
     rows = licenses.own_licenses(spark.createDataFrame(list(files.items()), "path string, text string")).collect()
-    assert {r.path: r.license for r in rows} == {path: path.strip() for path in files}
+    assert {r.path: r.license for r in rows} == {path: path.split("/")[0] for path in files if not path.startswith("none")}
+    assert all(0.7 <= r.similarity <= 1 for r in rows)
 
 
 @pytest.mark.parametrize("html, text", [
