@@ -3,9 +3,9 @@
 Passages of a file are compared with licence templates by the cosine of their TF-IDF vectors,
 with document frequencies taken over the templates. Every line and sentence is compared with
 one-line notices; a source file's opening comment and a licence file's whole text, and each
-of their paragraphs, with titles, usual headers and full texts. Only passages whose words hold
-enough of a template's weight to reach the threshold are counted out, which is decided within
-the file's row. A file without a notice takes the licence that a licence file (``LICENSE``,
+of their paragraphs, with titles, usual headers and full texts. Only passages that speak of a
+licence or permission are compared. Words are counted only in passages that hold enough of a
+template's weight to reach the threshold, which is decided within the file's row. A file without a notice takes the licence that a licence file (``LICENSE``,
 ``LICENCE``, ``COPYING`` or ``NOTICE``) states in its directory or the nearest one above.
 """
 
@@ -24,6 +24,8 @@ from reviewmart.llm.license_templates import NOTICES, TEXTS
 from reviewmart.operators.joins import hot_keys, skew_safe_join
 from reviewmart.session import checkpointed
 
+#: A passage without any of these declares no licence, even if it has the name of one, such as MIT.
+_GRANTS = "licen[sc]e|permission|permitted|unencumbered"
 _WORD = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 _LICENCE_FILE = r"(?i)^(LICEN[SC]E|COPYING|NOTICE)(\.[a-z]+)?$"
 _BLOCK_COMMENT = r'(?s)^\s*(/\*.*?\*/|<!--.*?-->|""".*?""")'
@@ -39,20 +41,6 @@ def _template_weights(templates) -> tuple[dict[str, float], list[dict[str, float
     return idf, [{w: n * idf[w] / norm for w, n in words.items()} for words, norm in zip(counts, norms)]
 
 
-def _telling_words(weights: list[dict[str, float]], threshold: float) -> set[str]:
-    """Words one of which occurs in every passage that reaches the threshold with a template.
-    Long words are taken first, since fewer passages hold them."""
-    telling = set()
-    for template in weights:
-        left = 1.0
-        for word in sorted(template, key=lambda w: (-len(w), w)):
-            if left < threshold**2:
-                break
-            telling.add(word)
-            left -= template[word]**2
-    return telling
-
-
 def _can_reach(weights: list[dict[str, float]], threshold: float) -> Column:
     """True for ``words`` that hold enough of some template's weight: a passage's cosine with a
     template is at most the root of the squared weights of the words they share."""
@@ -69,9 +57,7 @@ def similar_passages(passages: DataFrame, templates, threshold: float) -> DataFr
     each template whose cosine reaches the threshold."""
     spark = passages.sparkSession
     idf, weights = _template_weights(templates)
-    telling = "|".join(sorted(map(re.escape, _telling_words(weights, threshold))))
-    has_telling = F.lit(rf"(?<![a-z0-9])(?:{telling})(?![a-z0-9])")
-    likely = F.filter("passages", lambda passage: F.rlike(passage, has_telling))
+    likely = F.filter("passages", lambda passage: F.rlike(passage, F.lit(_GRANTS)))
     # The outer form, because Spark filters the plain one by the array's size and so makes each array twice.
     cut = passages.select("path", F.posexplode_outer(F.transform(
         likely, lambda passage: F.regexp_extract_all(passage, F.lit(f"({_WORD})")))).alias("number", "words")).where(_can_reach(weights, threshold))
@@ -96,6 +82,7 @@ def own_licenses(files: DataFrame, notices=NOTICES, texts=TEXTS, threshold: floa
     """``(path, license, similarity)`` of files that declare a licence; of several the most
     similar, then the first by name."""
     lower = F.lower("text")
+    files = files.where(F.rlike(lower, F.lit(_GRANTS)))
     lines = files.select("path", F.split(lower, r"[\n\r]+|(?<=[.;]) ").alias("passages"))
     block = F.regexp_extract(lower, _BLOCK_COMMENT, 1)
     top = F.when(_is_licence_file(), lower).when(block != "", block).otherwise(F.split(lower, _CODE, 2)[0])

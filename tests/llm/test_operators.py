@@ -251,8 +251,10 @@ def test_usual_license_texts_and_headers(spark):
         "MIT/setup.cfg": "name = x\nLicense: MIT\n",
         "none/quoted": "The text opens with the words permission is hereby granted, free of charge, to any person obtaining a copy of this software, "
                        "and my lawyer likes them.",
+        "none/names": "She went to\nMIT\nand he to\nISC\n",
         "none/other": "# SPDX-License-Identifier: Unheard-1.0\n",
     }
+    assert all(re.search(licenses._GRANTS, text.lower()) for _, text in license_templates.NOTICES + license_templates.TEXTS)
     rows = licenses.own_licenses(spark.createDataFrame(list(files.items()), "path string, text string")).collect()
     assert {r.path: r.license for r in rows} == {path: path.split("/")[0] for path in files if not path.startswith("none")}
     assert all(0.7 <= r.similarity <= 1 for r in rows)
