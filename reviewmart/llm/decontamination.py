@@ -36,12 +36,17 @@ _SEPARATORS = r"[^\p{L}\p{N}]+"
 _UNPARTED = (r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
              r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]")
 _MAYBE_UNPARTED = r"[\x{0E00}-\x{3FFFF}]"
+#: The end of a word, and a run of capitalised ones. What repeats is possessive (``*+``): for any
+#: other repeated group Java's matcher calls itself once per repetition, and a text that lists
+#: thousands of names overflows its stack, which ends the executor.
+_END = r"(?![\p{L}\p{N}])"
+_CAPITALISED = rf"\p{{Lu}}\p{{Ll}}++{_END}(?: \p{{Lu}}\p{{Ll}}++{_END})*+"
 #: A run of capitalised words inside a sentence, and a number with its separators.
-_NAMES = r"(?<=[\p{Ll}\p{N},;] )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)*(?![\p{L}\p{N}])"
+_NAMES = rf"(?<=[\p{{Ll}}\p{{N}},;] ){_CAPITALISED}"
 _NUMBER = r"(?<![\p{L}\p{N}])\p{N}+(?:[.,]\p{N}+)*(?![\p{L}\p{N}])"
 #: Stands before a run of names while a text is cut into words.
 _MARK = "\x01"
-_WORD = rf"{_MARK}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)*(?![\p{{L}}\p{{N}}])|{_NUMBER}|[\p{{L}}\p{{N}}]+"
+_WORD = rf"{_MARK}{_CAPITALISED}|{_NUMBER}|[\p{{L}}\p{{N}}]+"
 
 
 def _parted(text: Column) -> Column:

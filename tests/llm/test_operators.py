@@ -294,3 +294,9 @@ def test_known_language_fills_missing_labels(spark):
     assert set(kept) == set(range(62)) and (kept[60].lang, kept[61].lang) == ("en", "de")
     assert all(kept[n].lang == lang for n, _, lang in rows[:60])
     assert language_id.keep_known_language(docs.limit(0)).count() == 0
+
+
+def test_long_lists_of_names_are_one_word(spark):
+    lists = spark.createDataFrame([("by " + "Anna Maria " * 50_000 + "McDonald",)], "text string")  # made up for the test
+    row = lists.select(decontamination.words(F.col("text")).alias("words"), decontamination.template_words(F.col("text")).alias("template")).first()
+    assert row.words == ["by", "anna maria " * 49_999 + "anna maria", "mcdonald"] and row.template == ["by", "slotname", "mcdonald"]
