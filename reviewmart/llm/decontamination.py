@@ -43,7 +43,7 @@ _END = r"(?![\p{L}\p{N}])"
 _CAPITALISED = rf"\p{{Lu}}\p{{Ll}}++{_END}(?: \p{{Lu}}\p{{Ll}}++{_END})*+"
 #: A run of capitalised words inside a sentence, and a number with its separators.
 _NAMES = rf"(?<=[\p{{Ll}}\p{{N}},;] ){_CAPITALISED}"
-_NUMBER = r"(?<![\p{L}\p{N}])\p{N}+(?:[.,]\p{N}+)*(?![\p{L}\p{N}])"
+_NUMBER = rf"(?<![\p{{L}}\p{{N}}])\p{{N}}++{_END}(?:[.,]\p{{N}}++{_END})*+"
 #: Stands before a run of names while a text is cut into words.
 _MARK = "\x01"
 _WORD = rf"{_MARK}{_CAPITALISED}|{_NUMBER}|[\p{{L}}\p{{N}}]+"

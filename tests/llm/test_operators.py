@@ -300,3 +300,9 @@ def test_long_lists_of_names_are_one_word(spark):
     lists = spark.createDataFrame([("by " + "Anna Maria " * 50_000 + "McDonald",)], "text string")  # made up for the test
     row = lists.select(decontamination.words(F.col("text")).alias("words"), decontamination.template_words(F.col("text")).alias("template")).first()
     assert row.words == ["by", "anna maria " * 49_999 + "anna maria", "mcdonald"] and row.template == ["by", "slotname", "mcdonald"]
+
+
+def test_long_lists_of_numbers_are_one_word(spark):
+    lists = spark.createDataFrame([("in " + "12,5." * 50_000 + "7,8x",)], "text string")  # made up for the test
+    row = lists.select(decontamination.words(F.col("text")).alias("words"), decontamination.template_words(F.col("text")).alias("template")).first()
+    assert row.words == ["in", "12,5." * 50_000 + "7", "8x"] and row.template == ["in", "slotnumber", "8x"]
