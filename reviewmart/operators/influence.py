@@ -12,10 +12,11 @@ later changes add up to less than ``x`` times what the equation itself makes of
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.session import checkpointed
+from reviewmart.operators.blocks import edge_blocks, edge_key, out_degrees, passed_on, update_blocks, vertex_blocks, vertex_keys
 
 DAMPING = 0.85
 
@@ -25,27 +26,31 @@ def influence(vertices: DataFrame, edges: DataFrame, vertex: str = "id", toleran
     of the exact value. ``edges`` holds ``(src, dst)``; repeated edges count once, and edges
     from a vertex to itself or to an unknown one not at all.
 
-    A vertex's edges are one row, with the list of those that it names. That table and the
-    values are both kept partitioned by vertex, so a round shuffles only what the vertices
-    pass on, summed per receiver inside each task first."""
-    n_parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    known = vertices.select(F.col(vertex).alias("id")).where(F.col(vertex).isNotNull()).distinct()
-    valid = edges.select("src", "dst").where("src != dst").distinct()
-    # Vertices named by very many others make no hot key here: the edges are joined where
-    # repeated and unknown names have been dropped, and adaptive execution splits the rest.
-    valid = valid.join(known.withColumnRenamed("id", "dst"), "dst", "left_semi")
-    named = valid.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("names"))
-    lists = checkpointed(known.join(named, "id", "left").repartition(n_parts, "id"))
-    values = checkpointed(lists.select("id", F.col("names").isNull().alias("names_nobody"), F.lit(1.0).alias("value")))
-    n, idle = values.agg(F.count(F.lit(1)), F.sum(F.when(F.col("names_nobody"), F.col("value")).otherwise(0.0))).first()
-    change = 1.0
+    The graph is held in blocks (:mod:`reviewmart.operators.blocks`), so that a round shuffles
+    no ids and nothing for each edge."""
+    keyed = vertex_keys(vertices, vertex)
+    blocks = vertex_blocks(keyed)
+    links = edge_blocks(blocks, edges.select(edge_key("src").alias("src"), edge_key("dst").alias("dst")))
+    schema = "block int, keys array<long>, n_blocks int, named array<double>, value array<double>, passed array<double>, change double, idle double"
+
+    def state(row, value, change):
+        """What a vertex passes on to each one that it names, and the influence of those that name nobody."""
+        names_somebody = row["named"] > 0
+        return {"value": value, "passed": np.divide(value, row["named"], out=np.zeros(len(value)), where=names_somebody),
+                "change": float(change), "idle": float(value[~names_somebody].sum())}
+
+    def begin(row, named):
+        row = row | {"named": np.zeros(len(row["keys"])) if named is None else named}
+        return {"named": row["named"]} | state(row, np.ones(len(row["keys"])), 1.0)
+
+    values = update_blocks(blocks, out_degrees(links), np.add, begin, schema)
+    n = keyed.count()
+    change, idle = values.agg(F.max("change"), F.sum("idle")).first()
     while n and change > tolerance * (1 - DAMPING):
-        passed = lists.where("names IS NOT NULL").join(values, "id").select(
-            (F.col("value") / F.size("names")).alias("share"), F.explode("names").alias("id"))
-        received = passed.groupBy("id").agg(F.sum("share").alias("received"))
-        new = F.lit(1 - DAMPING) + DAMPING * (F.coalesce("received", F.lit(0.0)) + idle / n)
-        values = checkpointed(values.join(received, "id", "left").select(
-            "id", "names_nobody", new.alias("value"), F.abs(new - F.col("value")).alias("change")))
-        change, idle = values.agg(F.max("change"), F.sum(F.when(F.col("names_nobody"), F.col("value")).otherwise(0.0))).first()
-        values = values.drop("change")
-    return values.select(F.col("id").alias(vertex), F.col("value").alias("influence"))
+        def receive(row, received, shared=idle / n):
+            value = (1 - DAMPING) + DAMPING * ((0.0 if received is None else received) + shared + np.zeros(len(row["keys"])))
+            return state(row, value, np.abs(value - row["value"]).max())
+        values = update_blocks(values, passed_on(links, values, np.add, 0.0, "double"), np.add, receive, schema)
+        change, idle = values.agg(F.max("change"), F.sum("idle")).first()
+    found = values.select(F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("value").alias("influence"))))
+    return keyed.join(found, "key").select(F.col("id").alias(vertex), "influence")

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+from reviewmart.operators.blocks import edge_blocks, edge_key, vertex_blocks, vertex_keys
 from reviewmart.operators.influence import influence
 from reviewmart.plans import enforced, words
 from reviewmart.plans.competitors import nearest_competitor
@@ -127,3 +128,12 @@ def test_rejections_cascade(spark, tmp_path):
                       "fact_checkin": (1, 1, 0, 2), "fact_review": (1, 1, 0, 2)}
     rejected = spark.read.parquet(f"{tmp_path}/rejected/fact_review").collect()
     assert {(r.business_key, r.user_key, r.reason) for r in rejected} == {(2, 7, "reference"), (1, 9, "reference"), (1, 7, "null")}
+
+
+def test_edges_of_a_graph_are_a_few_rows(spark):
+    rng = random.Random(5)
+    people = vertex_keys(spark.createDataFrame([(f"u{v}",) for v in range(300)], "id string"))
+    edges = {(rng.randrange(300), rng.randrange(310)) for _ in range(6000)}  # some end at unknown ones
+    links = spark.createDataFrame([(f"u{a}", f"u{b}") for a, b in [*edges, *list(edges)[:50]]], "src string, dst string")
+    packed = edge_blocks(vertex_blocks(people), links.select(edge_key("src").alias("src"), edge_key("dst").alias("dst"))).collect()
+    assert len(packed) <= 64 and sum(len(r.src) for r in packed) == sum(a != b and b < 300 for a, b in edges)
