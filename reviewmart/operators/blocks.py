@@ -122,3 +122,19 @@ def update_blocks(numbers: DataFrame, received: DataFrame, combine: np.ufunc, ch
         return pa.table({c: pa.array([v], pa.list_(pa.from_numpy_dtype(v.dtype))) if isinstance(v, np.ndarray) else pa.array([v], held.schema.field(c).type if c in held.column_names else None)
                          for c, v in new.items()})
     return checkpointed(received.groupBy("block").cogroup(numbers.groupBy("block")).applyInArrow(update, schema))
+
+
+def differing_ends(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Distinct ``(src, dst)`` pairs of different numbers ``passed`` at the two ends of an edge."""
+    def compare(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                src, dst, begins, ends = (batch.column(k)[row].values.to_numpy() for k in range(4))
+                pairs = np.stack([begins[src], ends[dst]])
+                pairs = np.unique(pairs[:, pairs[0] != pairs[1]], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["src", "dst"])
+
+    others = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    begins = numbers.select(F.col("block").alias("from_block"), others.alias("to_block"), F.col("passed").alias("begins"))
+    ends = numbers.select(others.alias("from_block"), F.col("block").alias("to_block"), F.col("passed").alias("ends"))
+    return edges.join(begins, PAIR).join(ends, PAIR).select("src", "dst", "begins", "ends").mapInArrow(compare, "src long, dst long").distinct()

@@ -13,9 +13,11 @@ writes under ``spark.checkpoint.dir``) so it does not grow round by round.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.operators.blocks import differing_ends, edge_blocks, edge_key, passed_on, update_blocks, vertex_blocks, vertex_keys
 from reviewmart.operators.joins import skew_safe_join
 from reviewmart.session import checkpointed as _checkpointed
 from reviewmart.session import ensure_checkpoint_dir
@@ -69,3 +71,39 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "i
             "id", F.least("label", F.coalesce("plabel", "label")).alias("label")
         ))
     return labels.select("id", F.col("label").alias("component"))
+
+
+#: Rounds in which labels are passed along all edges before the rest is joined by labels.
+PASSED_ROUNDS = 6
+
+
+def grouped_vertices(vertices: DataFrame, edges: DataFrame, vertex: str = "id") -> DataFrame:
+    """``(id, group)`` for every distinct vertex of a graph with far more edges than vertices:
+    a number that those of one component have in common. Direction is ignored, as are edges
+    to unknown vertices.
+
+    Labels are first passed along the edges of the graph in blocks. Most graphs of people are
+    done after a few rounds. Where long chains are left, only edges between different labels
+    go on to :func:`connected_components`."""
+    keyed = vertex_keys(vertices, vertex)
+    blocks = vertex_blocks(keyed)
+    ends = edges.select(edge_key("src").alias("src"), edge_key("dst").alias("dst"))
+    links = edge_blocks(blocks, ends.unionByName(ends.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+
+    def smallest(row, received):
+        label = row["passed"] if received is None else np.minimum(row["passed"], received)
+        return {"passed": label, "changed": bool((label != row["passed"]).any())}
+
+    labels = blocks.select("*", F.col("keys").alias("passed"), F.lit(True).alias("changed"))
+    for _ in range(PASSED_ROUNDS):
+        received = passed_on(links, labels, np.minimum, np.iinfo(np.int64).max, "long")
+        labels = update_blocks(labels, received, np.minimum, smallest, "block int, keys array<long>, n_blocks int, passed array<long>, changed boolean")
+        if not labels.where("changed").limit(1).count():
+            break
+    found = keyed.join(labels.select(F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("passed").alias("label")))), "key")
+    apart = _checkpointed(differing_ends(links, labels))
+    if apart.limit(1).count():
+        joined = connected_components(apart.select(F.col("src").alias("id")).union(apart.select("dst")), apart)
+        joined = joined.select(F.col("id").alias("label"), "component")
+        found = skew_safe_join(found, joined, "label", "left", _large_groups(found, "label")).withColumn("label", F.coalesce("component", "label"))
+    return found.select("id", F.col("label").alias("group"))

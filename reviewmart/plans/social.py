@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmart.operators.graph import connected_components
+from reviewmart.operators.graph import grouped_vertices
 from reviewmart.operators.influence import influence
 from reviewmart.operators.joins import attach_counts, hot_keys, skew_safe_join
 from reviewmart.session import checkpointed
@@ -78,14 +78,10 @@ def friend_components(user_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Each user's community in the undirected friend graph: the smallest user id of
     its connected component and the component's size. Edges to unknown users are
     ignored; a user without edges is alone."""
-    users = user_ids.select(F.col("user_id").alias("id")).distinct()
-    e = edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst"))
-    e = e.join(users.withColumnRenamed("id", "src"), "src", "left_semi")
-    e = skew_safe_join(e, users.withColumnRenamed("id", "dst"), "dst", "left_semi", hot_keys(e, "dst"))
-    comp = connected_components(users, e)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return skew_safe_join(comp, sizes, "component", "inner", hot_keys(comp, "component")).select(
-        F.col("id").alias("user_id"), F.col("component").alias("component_id"), "component_size"
+    comp = checkpointed(grouped_vertices(user_ids, edges.select(F.col("user_id").alias("src"), F.col("friend_id").alias("dst")), "user_id"))
+    sizes = comp.groupBy("group").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("component_size"))
+    return skew_safe_join(comp, sizes, "group", "inner", hot_keys(comp, "group")).select(
+        F.col("id").alias("user_id"), "component_id", "component_size"
     )
 
 

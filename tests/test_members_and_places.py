@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+from reviewmart.operators import graph
 from reviewmart.operators.blocks import edge_blocks, edge_key, vertex_blocks, vertex_keys
 from reviewmart.operators.influence import influence
 from reviewmart.plans import enforced, words
@@ -137,3 +138,15 @@ def test_edges_of_a_graph_are_a_few_rows(spark):
     links = spark.createDataFrame([(f"u{a}", f"u{b}") for a, b in [*edges, *list(edges)[:50]]], "src string, dst string")
     packed = edge_blocks(vertex_blocks(people), links.select(edge_key("src").alias("src"), edge_key("dst").alias("dst"))).collect()
     assert len(packed) <= 64 and sum(len(r.src) for r in packed) == sum(a != b and b < 300 for a, b in edges)
+
+
+def test_groups_of_friends_need_no_search_by_edge(spark, monkeypatch):
+    def fail(*_):
+        raise AssertionError("edges were joined one by one")
+    monkeypatch.setattr(graph, "connected_components", fail)
+    people = spark.createDataFrame([(f"u{v}",) for v in range(90)], "id string")
+    links = spark.createDataFrame([(f"u{a}", f"u{(a * k) % 40 if a < 40 else 40 + (a * k) % 50}") for a in range(90) for k in range(12)], "src string, dst string")
+    groups = {}
+    for row in graph.grouped_vertices(people, links).collect():
+        groups.setdefault(row.group, set()).add(int(row.id[1:]))
+    assert sorted(map(len, groups.values())) == [40, 50] and set(range(40)) in groups.values()
