@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewmart.operators.blocks import edge_key, vertex_keys
 from reviewmart.operators.graph import grouped_vertices
 from reviewmart.operators.influence import influence
 from reviewmart.operators.joins import attach_counts, hot_keys, skew_safe_join
@@ -119,9 +120,11 @@ def friend_triangles(user_ids: DataFrame, edges: DataFrame) -> DataFrame:
 
     Each friendship points from the member with fewer friends to the one with more. A triangle
     is then found once, at the member from whom two of its sides leave, and even the most
-    popular member has few sides leaving: at most the root of twice the number of friendships."""
-    users = user_ids.select("user_id").distinct()
-    pairs = _pairs(edges).select("user_a", "user_b")
+    popular member has few sides leaving: at most the root of twice the number of friendships.
+    Members are 64-bit keys until the end, and what a member asks of a friend is one list."""
+    keyed = vertex_keys(user_ids, "user_id")
+    users = keyed.select(F.col("key").alias("user_id"))
+    pairs = checkpointed(_pairs(edges.select(edge_key("user_id").alias("user_id"), edge_key("friend_id").alias("friend_id"))).select("user_a", "user_b"))
     pairs = skew_safe_join(pairs, users.withColumnRenamed("user_id", "user_a"), "user_a", "left_semi")
     pairs = checkpointed(skew_safe_join(pairs, users.withColumnRenamed("user_id", "user_b"), "user_b", "left_semi"))
     friends = checkpointed(pairs.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).groupBy("user_id").agg(
@@ -129,14 +132,18 @@ def friend_triangles(user_ids: DataFrame, edges: DataFrame) -> DataFrame:
     ranked = pairs
     for side in ("user_a", "user_b"):
         rank = friends.select(F.col("user_id").alias(side), F.struct("friend_count", "user_id").alias(f"rank_{side}"))
-        ranked = skew_safe_join(ranked, rank, side)
+        ranked = checkpointed(skew_safe_join(ranked, rank, side))
     low, high = F.least("rank_user_a", "rank_user_b"), F.greatest("rank_user_a", "rank_user_b")
-    sides = checkpointed(ranked.select(low["user_id"].alias("low"), high.alias("high")))
-    wedges = sides.withColumnRenamed("high", "middle").join(sides, "low").where("middle < high").select(
-        "low", F.col("middle.user_id").alias("middle"), F.col("high.user_id").alias("high"))
-    closed = wedges.join(sides.select(F.col("low").alias("middle"), F.col("high.user_id").alias("high")), ["middle", "high"])
-    triangles = closed.select(F.explode(F.array("low", "middle", "high")).alias("user_id")).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("triangle_count"))
+    ranks = ranked.select(low["user_id"].alias("low"), high.alias("high")).groupBy("low").agg(F.sort_array(F.collect_list("high")).alias("highs"))
+    sides = checkpointed(ranks.select("low", F.col("highs.user_id").alias("highs")))
+    asked = sides.select("low", "highs", F.posexplode("highs").alias("at", "middle")).where(F.col("at") + 1 < F.size("highs")).select(
+        "low", "middle", F.slice("highs", F.col("at") + 2, F.size("highs")).alias("highs"))
+    closed = asked.join(sides.select(F.col("low").alias("middle"), F.col("highs").alias("own")), "middle").select(
+        "low", "middle", F.array_intersect("highs", "own").alias("highs")).where(F.size("highs") > 0)
+    corners = F.concat(F.array(*[F.struct(F.col(c).alias("user_id"), F.size("highs").alias("n")) for c in ("low", "middle")]),
+                       F.transform("highs", lambda high: F.struct(high.alias("user_id"), F.lit(1).alias("n"))))
+    triangles = closed.select(F.inline(corners)).groupBy("user_id").agg(F.sum("n").alias("triangle_count"))
     all_pairs = F.col("friend_count") * (F.col("friend_count") - 1) / 2
-    return users.join(friends, "user_id", "left").join(triangles, "user_id", "left").fillna(0, ["friend_count", "triangle_count"]).withColumn(
+    counted = users.join(friends, "user_id", "left").join(triangles, "user_id", "left").fillna(0, ["friend_count", "triangle_count"]).withColumn(
         "closed_share", F.when(F.col("friend_count") > 1, F.col("triangle_count") / all_pairs))
+    return counted.withColumnRenamed("user_id", "key").join(keyed, "key").select(F.col("id").alias("user_id"), "friend_count", "triangle_count", "closed_share")

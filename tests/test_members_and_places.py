@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -14,7 +15,9 @@ from reviewmart.operators.blocks import edge_blocks, edge_key, vertex_blocks, ve
 from reviewmart.operators.influence import influence
 from reviewmart.plans import enforced, words
 from reviewmart.plans.competitors import nearest_competitor
+from reviewmart.plans.social import friend_triangles
 from reviewmart.plans.word_of_mouth import word_of_mouth_per_business
+from tests.test_plans import physical_plan
 
 
 def test_influence_equals_a_direct_solution(spark):
@@ -150,3 +153,12 @@ def test_groups_of_friends_need_no_search_by_edge(spark, monkeypatch):
     for row in graph.grouped_vertices(people, links).collect():
         groups.setdefault(row.group, set()).add(int(row.id[1:]))
     assert sorted(map(len, groups.values())) == [40, 50] and set(range(40)) in groups.values()
+
+
+def test_triangles_ask_for_a_list_of_friends_at_once(spark):
+    names = ["ann", "bob", "cat", "dan", "eve"]
+    users = spark.createDataFrame([(u,) for u in names], "user_id string")
+    edges = spark.createDataFrame([(a, b) for a in names[:4] for b in names[:4]] + [("eve", "ann")], "user_id string, friend_id string")
+    found = friend_triangles(users, edges)
+    assert {tuple(r) for r in found.collect()} == {("ann", 4, 3, 0.5), ("bob", 3, 3, 1.0), ("cat", 3, 3, 1.0), ("dan", 3, 3, 1.0), ("eve", 1, 0, None)}
+    assert not re.search(r"hashpartitioning\(middle#\w+, high", physical_plan(found))
