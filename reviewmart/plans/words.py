@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reviewmart.functions import clean_tokens
+from reviewmart.functions.keys import hash_key
 from reviewmart.operators.joins import skew_safe_join
 from reviewmart.plans.warehouse import distinct_businesses
 
@@ -57,17 +58,22 @@ def _part(word) -> Column:
 def write_word_index(reviews: DataFrame, fact_review: DataFrame, index_dir: str) -> None:
     """Writes the index of all reviews in ``fact_review`` that have a text, replacing an earlier
     one: ``postings`` with a row per word and review (how often, and the review's length),
-    in ``INDEX_PARTS`` folders and sorted by word, and ``totals`` with the number of reviews
-    and of all their words."""
-    words = reviews.where(F.col("text").isNotNull()).select("review_id", text_words("text").alias("words"))
-    words = words.groupBy("review_id").agg(F.first("words").alias("words")).join(fact_review.select("review_id"), "review_id", "left_semi")
+    in ``INDEX_PARTS`` folders and sorted by word, ``reviews`` with the id behind each review's
+    64-bit key, and ``totals`` with the number of reviews and of all their words."""
+    known = fact_review.select("review_id")
+    texts = reviews.where(F.col("text").isNotNull())
+    words = texts.select("review_id", text_words("text").alias("words")).groupBy("review_id").agg(F.first("words").alias("words")).join(known, "review_id", "left_semi")
     held = words.select("review_id", F.size("words").alias("length"), F.explode("words").alias("word"))
     # A review's words are in one task already, so counting them needs no shuffle.
-    postings = held.groupBy("review_id", "word", "length").agg(F.count(F.lit(1)).alias("times")).withColumn("part", _part("word"))
+    postings = held.groupBy("review_id", "word", "length").agg(F.count(F.lit(1)).alias("times")).select(
+        "word", "length", F.col("times").cast("int").alias("times"), hash_key("review_id").alias("review_key"), _part("word").alias("part"))
     # Common words have very many reviews: a folder is written by several tasks.
-    spread = postings.repartition("part", F.pmod(F.xxhash64("review_id"), F.lit(8)))
+    spread = postings.repartition("part", F.pmod("review_key", F.lit(8)))
     spread.sortWithinPartitions("part", "word").write.mode("overwrite").partitionBy("part").parquet(f"{index_dir}/postings")
-    words.agg(F.count(F.lit(1)).alias("reviews"), F.sum(F.size("words")).alias("words")).write.mode("overwrite").parquet(f"{index_dir}/totals")
+    lengths = texts.select("review_id", F.size(text_words("text")).alias("length")).distinct().join(known, "review_id", "left_semi")
+    lengths.select("review_id", hash_key("review_id").alias("review_key"), "length").write.mode("overwrite").parquet(f"{index_dir}/reviews")
+    lengths = reviews.sparkSession.read.parquet(f"{index_dir}/reviews")
+    lengths.agg(F.count(F.lit(1)).alias("reviews"), F.sum("length").alias("words")).write.mode("overwrite").parquet(f"{index_dir}/totals")
 
 
 def search_index(spark: SparkSession, index_dir: str, searches=SEARCHES, k: int = 10) -> DataFrame:
@@ -85,7 +91,8 @@ def search_index(spark: SparkSession, index_dir: str, searches=SEARCHES, k: int
     asked = F.broadcast(asked.join(holders, "word").select("search", "word", rarity.alias("rarity")))
     mean_length = (n_words or 0) / max(n_reviews, 1) or 1.0
     held_back = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length)
-    scores = postings.join(asked, "word").groupBy("search", "review_id").agg(
+    scores = postings.join(asked, "word").groupBy("search", "review_key").agg(
         F.sum(F.col("rarity") * F.col("times") * (SATURATION + 1) / (F.col("times") + held_back)).alias("score"))
+    scores = scores.join(spark.read.parquet(f"{index_dir}/reviews").select("review_key", "review_id"), "review_key")
     best = Window.partitionBy("search").orderBy(F.round("score", 6).desc(), "review_id")
     return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("search", "rank", "review_id", "score")

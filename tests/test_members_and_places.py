@@ -162,3 +162,12 @@ def test_triangles_ask_for_a_list_of_friends_at_once(spark):
     found = friend_triangles(users, edges)
     assert {tuple(r) for r in found.collect()} == {("ann", 4, 3, 0.5), ("bob", 3, 3, 1.0), ("cat", 3, 3, 1.0), ("dan", 3, 3, 1.0), ("eve", 1, 0, None)}
     assert not re.search(r"hashpartitioning\(middle#\w+, high", physical_plan(found))
+
+
+def test_word_index_names_reviews_by_number(spark, tmp_path):
+    reviews = spark.createDataFrame([("r1", "good good tea"), ("r2", "tea"), ("r2", "tea"), ("r3", "..."), ("r4", "no author")], "review_id string, text string")
+    words.write_word_index(reviews, reviews.where("review_id != 'r4'").select("review_id").distinct(), str(tmp_path))
+    postings = spark.read.parquet(f"{tmp_path}/postings")
+    assert "review_id" not in postings.columns and tuple(spark.read.parquet(f"{tmp_path}/totals").first()) == (3, 4)
+    found = postings.join(spark.read.parquet(f"{tmp_path}/reviews").drop("length"), "review_key").select("review_id", "word", "times", "length")
+    assert {tuple(r) for r in found.collect()} == {("r1", "good", 2, 3), ("r1", "tea", 1, 3), ("r2", "tea", 1, 1)}
