@@ -171,3 +171,10 @@ def test_word_index_names_reviews_by_number(spark, tmp_path):
     assert "review_id" not in postings.columns and tuple(spark.read.parquet(f"{tmp_path}/totals").first()) == (3, 4)
     found = postings.join(spark.read.parquet(f"{tmp_path}/reviews").drop("length"), "review_key").select("review_id", "word", "times", "length")
     assert {tuple(r) for r in found.collect()} == {("r1", "good", 2, 3), ("r1", "tea", 1, 3), ("r2", "tea", 1, 1)}
+
+
+def test_friends_reviews_are_looked_up_by_number(spark):
+    fact = spark.createDataFrame([("b1", "ann", 20200101)], "business_id string, user_id string, date_key int")
+    plan = physical_plan(word_of_mouth_per_business(fact, spark.createDataFrame([("bob", "ann")], "user_id string, friend_id string"), []))
+    friends = re.findall(r"hashpartitioning\([^)]*friend_id#\d+(L?)", plan)
+    assert friends and all(friends)  # L marks 64-bit numbers
