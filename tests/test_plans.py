@@ -11,6 +11,7 @@ import re
 import pytest
 
 from reviewmart import jobs
+from reviewmart.sources.files import read_sources
 from tests.conftest import data_dir
 
 # Jobs that write or train run actions while they are built; the rest are lazy plans.
@@ -63,8 +64,11 @@ def physical_plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
-def test_plan_uses_scalable_operators(spark, name):
-    plan = physical_plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+def test_plan_uses_scalable_operators(spark, name, tmp_path):
+    folder = data_dir("sf0.001")
+    # This job takes the tables of a delivery and the folder of the stored warehouse.
+    given = (read_sources(spark, folder), str(tmp_path)) if name == "refresh_stored_warehouse" else (folder,)
+    plan = physical_plan(getattr(jobs, name)(spark, *given))
     for op in FORBIDDEN:
         assert op not in plan, f"{name} plans {op}"
     if name not in BOUNDED_GLOBAL_WINDOWS:
