@@ -36,8 +36,8 @@ from reviewmart.session import checkpointed
 
 #: Sets in a block; a task compares two blocks at most.
 BLOCK = 2000
-#: Memory for the bitmaps of all blocks together.
-BITMAP_BYTES = 64 << 20
+#: Memory for the bitmaps of all blocks together, at most, and bits for each shingle of a block.
+BITMAP_BYTES, SHINGLE_BITS = 64 << 20, 16
 #: Text whose shingle hashes one task holds and sorts, at most.
 RANGE_BYTES = 128 << 20
 
@@ -199,12 +199,16 @@ def _bits(shingles: np.ndarray, n_bits: int) -> np.ndarray:
     return (shingles.view(np.uint64) >> np.uint64(20)) % np.uint64(n_bits)
 
 
-def _summaries(n_bits: int):
-    """Per block its least and largest set size and a bitmap of all its shingles."""
+def _summaries(most_bits: int):
+    """Per block its least and largest set size and a bitmap of all its shingles. The bitmap is
+    as long as the block's distinct shingles need: all bitmaps pass through the driver, and
+    blocks of near copies have few."""
     def summarise(batches):
         for batch in batches:
             for row in range(batch.num_rows):
                 sizes, shingles = (batch.column(k)[row].values.to_numpy() for k in (4, 5))
+                shingles = np.unique(shingles)
+                n_bits = min(most_bits, max(8, 1 << (SHINGLE_BITS * len(shingles) - 1).bit_length()))
                 held = np.zeros(n_bits, dtype=bool)
                 held[_bits(shingles, n_bits)] = True
                 yield pa.RecordBatch.from_arrays(
@@ -220,20 +224,23 @@ def _may_link(sizes: np.ndarray, common: np.ndarray, least: int, largest: int, p
     return (smallest <= largest) & (100 * sizes >= percent * least) & ((100 + percent) * common >= percent * (sizes + smallest))
 
 
-def _pair_up(blocks: dict[int, list], n_bits: int, percent: int):
+def _pair_up(blocks: dict[int, list], percent: int):
     """For each pair of blocks of a group, the sets of either that can have a link in the other."""
     def pair(batches):
         for batch in batches:
             for row in range(batch.num_rows):
                 own, component, joined = (batch.column(k)[row].as_py() for k in range(3))
                 ids, sizes, shingles = (batch.column(k)[row].values.to_numpy() for k in (3, 4, 5))
-                bits, starts = _bits(shingles, n_bits), np.append(0, np.cumsum(sizes)[:-1])
-                byte, bit = bits >> np.uint64(3), (np.uint64(7) - (bits & np.uint64(7))).astype(np.uint8)
+                starts, places = np.append(0, np.cumsum(sizes)[:-1]), {}
                 for other, other_joined, least, largest, bitmap in blocks[component]:
                     if joined and other_joined:
                         continue
                     fits = np.ones(len(ids), dtype=bool)
                     if other != own:
+                        if len(bitmap) not in places:
+                            bits = _bits(shingles, 8 * len(bitmap))
+                            places[len(bitmap)] = bits >> np.uint64(3), (np.uint64(7) - (bits & np.uint64(7))).astype(np.uint8)
+                        byte, bit = places[len(bitmap)]
                         found = (np.frombuffer(bitmap, dtype=np.uint8)[byte] >> bit) & np.uint8(1)
                         fits = _may_link(sizes, np.add.reduceat(found, starts, dtype=np.int64), least, largest, percent)
                     if fits.any():
@@ -270,11 +277,11 @@ def _links_in_blocks(members: DataFrame, n_members: int, percent: int) -> DataFr
     ranged = members.select("component", "joined", "id", "shingles").repartitionByRange(-(-n_members // BLOCK), *order).sortWithinPartitions(*order)
     blocks = checkpointed(ranged.mapInArrow(
         _cut_blocks(BLOCK), "block long, component long, joined boolean, ids array<long>, sizes array<long>, shingles array<long>"))
-    n_bits = 1 << min(22, max(10, int(np.log2(8 * BITMAP_BYTES / max(blocks.count(), 1)))))
+    most_bits = 1 << min(22, max(10, int(np.log2(8 * BITMAP_BYTES / max(blocks.count(), 1)))))
     known = {}
-    for r in blocks.mapInArrow(_summaries(n_bits), "block long, component long, joined boolean, least long, largest long, bitmap binary").collect():
+    for r in blocks.mapInArrow(_summaries(most_bits), "block long, component long, joined boolean, least long, largest long, bitmap binary").collect():
         known.setdefault(r.component, []).append((r.block, r.joined, r.least, r.largest, bytes(r.bitmap)))
-    pairs = blocks.mapInArrow(_pair_up(known, n_bits, percent), "first long, second long, joined boolean, ids array<long>, sizes array<long>, shingles array<long>")
+    pairs = blocks.mapInArrow(_pair_up(known, percent), "first long, second long, joined boolean, ids array<long>, sizes array<long>, shingles array<long>")
     return pairs.groupBy("first", "second").applyInArrow(_pair_links(percent), "src long, dst long")
 
 

@@ -10,6 +10,7 @@ import struct
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,17 @@ def test_tasks_of_a_large_group_hold_two_blocks_at_most(spark, monkeypatch):
     assert {tuple(sorted(link)) for link in links} == {(n, n + 1) for n in range(0, 80, 2)}
 
 
+def test_bitmaps_are_as_long_as_the_shingles_of_a_block_need():
+    lists = pa.list_(pa.int64())
+    copies = pa.RecordBatch.from_arrays(
+        [pa.array([1]), pa.array([1]), pa.array([True]), pa.array([range(40)], lists), pa.array([[50] * 40], lists),
+         pa.array([[*range(0, 50 << 20, 1 << 20)] * 40], lists)], ["block", "component", "joined", "ids", "sizes", "shingles"])
+    for most_bits, n_bytes in ((1 << 22, 128), (256, 32)):
+        (found,) = near_duplicates._summaries(most_bits)([copies])
+        bitmap = np.unpackbits(np.frombuffer(found["bitmap"][0].as_py(), dtype=np.uint8))
+        assert len(bitmap) == 8 * n_bytes and bitmap.sum() == 50
+
+
 def test_hash_ranges_grow_with_the_text(spark, monkeypatch):
     rng = random.Random(8)
     docs = documents(spark, [sentence(rng, 40) for _ in range(30)] * 2).select(F.col("doc_id").alias("id"), "text")
