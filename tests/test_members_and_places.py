@@ -13,7 +13,7 @@ import pytest
 from reviewmart.operators import graph
 from reviewmart.operators.blocks import edge_blocks, edge_key, vertex_blocks, vertex_keys
 from reviewmart.operators.influence import influence
-from reviewmart.plans import enforced, words
+from reviewmart.plans import competitors, enforced, words
 from reviewmart.plans.competitors import nearest_competitor
 from reviewmart.plans.social import friend_triangles
 from reviewmart.plans.word_of_mouth import word_of_mouth_per_business
@@ -83,6 +83,23 @@ def test_competitors_equal_all_pairs(spark):
     assert (found["west"].competitor_id, found["west"].distance_km) == ("east", 0.0)
 
 
+def test_only_few_searches_are_sent_to_every_executor(spark, monkeypatch):
+    joins, within_reach = [], competitors._within_reach
+
+    def planned(*args):
+        found = within_reach(*args)
+        joins.append("BroadcastHashJoin" in physical_plan(found))
+        return found
+
+    monkeypatch.setattr(competitors, "_within_reach", planned)
+    monkeypatch.setattr(competitors, "MAX_BROADCAST_SEARCHES", 3)
+    shops = spark.createDataFrame([("a", 1, 5.0, 5.0, "A"), ("b", 1, 5.0, 5.0001, "A"), ("c", 1, 5.0, 9.0, "A"), ("d", 1, 80.0, 9.0, "A"), ("e", 1, 1.0, 1.0, None)],
+                                  "business_id string, is_open long, latitude double, longitude double, categories string")
+    found = {r.business_id: r.competitor_id for r in nearest_competitor(shops).collect()}
+    assert found == {"a": "b", "b": "a", "c": "b", "d": "c", "e": None}
+    assert joins[0] is False and all(joins[1:]) and len(joins) > 2
+
+
 def test_words_of_texts(spark):
     (row,) = spark.createDataFrame([("Don't say ÉTÉ2été, ラーメン!", None)], "text string, none string").select(
         words.text_words("text").alias("found"), words.text_words("none").alias("none")).collect()
